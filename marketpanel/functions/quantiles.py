@@ -1,13 +1,16 @@
 """Exact quantiles without gathering a column into one task.
 
 ``percentile`` keeps every value of a group in one aggregation buffer, which
-does not survive a column of billions of rows.  ``exact_quantiles`` instead
-narrows each wanted order statistic with equal-width histograms: every pass
-is one distributed ``groupBy(bucket).count()`` whose result (a few thousand
-counts) is all that reaches the driver.  Once the bucket holding a wanted
-rank has few enough values, those values and their counts are fetched and the
-exact order statistic is read off.  Quantiles interpolate linearly between
-neighbouring order statistics, as pandas and NumPy do by default.
+does not survive a column of billions of rows.  Here a column is first
+reduced to a value-count table (a partial-then-final ``groupBy``, so repeated
+values -- one VIX per date repeated on every bar -- collapse before the
+shuffle).  Each wanted order statistic is then narrowed with equal-width
+histograms: every pass is one distributed ``groupBy(bucket)`` whose few
+thousand sums are all that reach the driver.  Once the bucket holding a
+wanted rank has few enough distinct values, those values and their counts
+are fetched and the exact order statistic is read off.  Quantiles
+interpolate linearly between neighbouring order statistics, as pandas and
+NumPy do by default.
 """
 
 from __future__ import annotations
@@ -28,95 +31,52 @@ def _bucket(v: Column, lo: float, hi: float, buckets: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))
 
 
-def order_statistics(values: DataFrame, ranks: list[int], column: str = "v") -> dict[int, float]:
-    """Values at the given 0-based ranks of the ascending non-NULL ``column``."""
-    v = F.col(column)
-    data = values.select(v.alias("v")).where(F.col("v").isNotNull())
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _select(data, sorted(set(ranks)))
-    finally:
-        data.unpersist()
-
-
-def _select(data: DataFrame, ranks: list[int]) -> dict[int, float]:
-    v = F.col("v")
-    stats = data.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+def _select(counts: DataFrame, ranks: list[int], n: int, lo: float, hi: float) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of a value-count table ``(v, w)`` holding ``n`` rows in all."""
+    v, w = F.col("v"), F.col("w")
     out: dict[int, float] = {}
-    if not n:
-        return out
-    # Each pending search: (restriction predicate, lo, hi, values below the region, ranks wanted).
-    pending = [(F.lit(True), lo, hi, 0, n, ranks)]
+    # Each pending search: (restriction predicate, lo, hi, rows below the region, distinct values, ranks).
+    distinct = counts.count()
+    pending = [(F.lit(True), lo, hi, 0, distinct, ranks)]
     while pending:
         nxt = []
-        for cond, a, b, below, count, wanted in pending:
+        for cond, a, b, below, size, wanted in pending:
             if a == b:
                 out.update({r: a for r in wanted})
                 continue
-            region = data.where(cond)
-            if count <= FETCH_LIMIT:
-                rows = region.groupBy("v").count().collect()
-                rows.sort(key=lambda r: r["v"])
-                pos = below
-                it = iter(rows)
-                cur = next(it)
-                end = pos + cur["count"]
+            region = counts.where(cond)
+            if size <= FETCH_LIMIT:
+                rows = sorted(region.collect(), key=lambda r: r["v"])
+                pos, idx = below, 0
+                end = pos + rows[0]["w"]
                 for r in wanted:
                     while r >= end:
-                        cur = next(it)
-                        pos, end = end, end + cur["count"]
-                    out[r] = cur["v"]
+                        idx += 1
+                        pos, end = end, end + rows[idx]["w"]
+                    out[r] = rows[idx]["v"]
                 continue
             bexpr = _bucket(v, a, b, BUCKETS)
-            agg = region.groupBy(bexpr.alias("b")).agg(
-                F.count(v).alias("count"), F.min(v).alias("lo"), F.max(v).alias("hi")
+            hist = region.groupBy(bexpr.alias("b")).agg(
+                F.sum(w).alias("w"), F.count(F.lit(1)).alias("k"), F.min(v).alias("lo"), F.max(v).alias("hi")
             )
-            rows_by_bucket = {r["b"]: r for r in agg.collect()}
-            hist = {b_: r["count"] for b_, r in rows_by_bucket.items()}
             acc = below
-            groups: dict[int, list[int]] = {}
-            starts: dict[int, int] = {}
             remaining = list(wanted)
-            for bucket in sorted(hist):
-                c = hist[bucket]
-                hits = [r for r in remaining if acc <= r < acc + c]
+            for row in sorted(hist.collect(), key=lambda r: r["b"]):
+                hits = [r for r in remaining if acc <= r < acc + row["w"]]
                 if hits:
-                    groups[bucket] = hits
-                    starts[bucket] = acc
                     remaining = [r for r in remaining if r not in hits]
-                acc += c
-            for bucket, hits in groups.items():
-                sub_cond = cond & (bexpr == F.lit(bucket))
-                # Bounds only steer the next split; membership is decided by the bucket id.
-                sub_lo, sub_hi = rows_by_bucket[bucket]["lo"], rows_by_bucket[bucket]["hi"]
-                nxt.append((sub_cond, sub_lo, sub_hi, starts[bucket], hist[bucket], hits))
+                    # Membership is decided by the bucket id; the bounds only steer the next split.
+                    nxt.append((cond & (bexpr == F.lit(row["b"])), row["lo"], row["hi"], acc, row["k"], hits))
+                acc += row["w"]
         pending = nxt
     return out
 
 
-def exact_quantiles(values: DataFrame, probs: list[float], column: str = "v") -> list[float | None]:
-    """Linear-interpolation quantiles of the non-NULL ``column`` (NULL for no values)."""
-    v = F.col(column)
-    data = values.select(v.alias("v")).where(F.col("v").isNotNull())
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = data.count()
-        if n == 0:
-            return [None for _ in probs]
-        positions = [(n - 1) * p for p in probs]
-        ranks = set()
-        for h in positions:
-            ranks.add(int(math.floor(h)))
-            ranks.add(min(int(math.floor(h)) + 1, n - 1))
-        stats = _select(data, sorted(ranks))
-    finally:
-        data.unpersist()
+def _interpolate(stats: dict[int, float], positions: list[float], n: int) -> list[float]:
     result = []
     for h in positions:
         k = int(math.floor(h))
-        lo = stats[k]
-        hi = stats[min(k + 1, n - 1)]
+        lo, hi = stats[k], stats[min(k + 1, n - 1)]
         frac = h - k
         # NumPy's interpolation form, so results agree to the last bit.
         if not frac:
@@ -128,5 +88,81 @@ def exact_quantiles(values: DataFrame, probs: list[float], column: str = "v") ->
     return result
 
 
+def weighted_quantiles(counts: DataFrame, probs: list[float]) -> list[float | None]:
+    """Quantiles of a value-count table with columns ``v`` (double) and ``w`` (row count)."""
+    counts = counts.where(F.col("v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = counts.agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        n = row["n"] or 0
+        if n == 0:
+            return [None for _ in probs]
+        positions = [(n - 1) * p for p in probs]
+        ranks = sorted({int(math.floor(h)) for h in positions} | {min(int(math.floor(h)) + 1, n - 1) for h in positions})
+        stats = _select(counts, ranks, n, row["lo"], row["hi"])
+    finally:
+        counts.unpersist()
+    return _interpolate(stats, positions, n)
+
+
+def exact_quantiles(values: DataFrame, probs: list[float], column: str = "v") -> list[float | None]:
+    """Linear-interpolation quantiles of the non-NULL ``column`` (NULL when it has no values)."""
+    return column_quantiles(values.select(F.col(column).alias("v")), ["v"], probs)["v"]
+
+
+def _local_quantiles(rows: list, probs: list[float]) -> list[float | None]:
+    """Quantiles from fetched ``(v, w)`` rows of one column."""
+    rows = sorted(rows, key=lambda r: r[0])
+    n = sum(r[1] for r in rows)
+    if n == 0:
+        return [None for _ in probs]
+    positions = [(n - 1) * p for p in probs]
+    ranks = sorted({int(math.floor(h)) for h in positions} | {min(int(math.floor(h)) + 1, n - 1) for h in positions})
+    stats, pos, idx = {}, 0, 0
+    end = rows[0][1]
+    for r in ranks:
+        while r >= end:
+            idx += 1
+            pos, end = end, end + rows[idx][1]
+        stats[r] = rows[idx][0]
+    return _interpolate(stats, positions, n)
+
+
+def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Quantiles of several columns from one scan of ``df``.
+
+    All columns are unpivoted into one ``(name, value)`` stream and reduced
+    to value counts in a single aggregation.  Columns with few distinct
+    values are finished from one fetch of their counts; the others go
+    through the histogram refinement on their slice of the count table.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])
+    counts = (
+        df.select(F.inline(pairs))
+        .where(F.col("v").isNotNull())
+        .groupBy("name", "v")
+        .agg(F.count(F.lit(1)).alias("w"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        sizes = {r["name"]: r["k"] for r in counts.groupBy("name").agg(F.count(F.lit(1)).alias("k")).collect()}
+        small, budget = [], FETCH_LIMIT
+        for c in cols:
+            k = sizes.get(c, 0)
+            if k <= budget:
+                small.append(c)
+                budget -= k
+        fetched: dict[str, list] = {c: [] for c in small}
+        if small:
+            for r in counts.where(F.col("name").isin(small)).collect():
+                fetched[r["name"]].append((r["v"], r["w"]))
+        out = {c: _local_quantiles(fetched[c], probs) for c in small}
+        for c in cols:
+            if c not in out:
+                out[c] = weighted_quantiles(counts.where(F.col("name") == c).select("v", "w"), probs)
+        return out
+    finally:
+        counts.unpersist()
+
+
 def exact_median(values: DataFrame, column: str = "v") -> float | None:
     return exact_quantiles(values, [0.5], column)[0]

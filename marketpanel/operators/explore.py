@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.binning import adjusted_range, edge, equal_width_bin
 from marketpanel.functions.columns import clip, correlation
-from marketpanel.functions.quantiles import exact_quantiles
+from marketpanel.functions.quantiles import column_quantiles, exact_quantiles
 
 
 def dataset_overview(panel: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
             F.max(c).cast("double").alias(f"{c}__max"),
         ]
     moments = df.agg(*aggs)
-    quart = {c: exact_quantiles(df.select(F.col(c).cast("double").alias("v")), [0.25, 0.5, 0.75]) for c in cols}
+    quart = column_quantiles(df, cols, [0.25, 0.5, 0.75])
     rows = []
     for c in cols:
         q = quart[c]

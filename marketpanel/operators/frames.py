@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.functions.quantiles import exact_quantiles
+from marketpanel.functions.quantiles import column_quantiles, exact_quantiles
 from marketpanel.functions.windows import series
 from marketpanel.operators import indicators as ind
 from marketpanel.operators.panel import encode_category, impute_median
@@ -45,8 +47,6 @@ def date_quantile(df: DataFrame, q: float) -> F.Column:
     v = exact_quantiles(df.select(F.unix_date("date").cast("double").alias("v")), [q])[0]
     if v is None:
         return F.lit(None).cast("date")
-    import math
-
     return F.date_from_unix_date(F.lit(int(math.floor(v))))
 
 
@@ -138,11 +138,8 @@ def model_frame(panel: DataFrame, fit_before: str | None = None) -> DataFrame:
     df = df.withColumn("regime_gmm", F.col("regime_gmm").cast("double"))
     if fit_before:
         src = df.where(F.col("date") < F.lit(fit_before).cast("date"))
-        fills = {}
-        for c in ("vix", "yield_spread", "regime_gmm"):
-            med = exact_quantiles(src.select(F.col(c).alias("v")), [0.5])[0]
-            fills[c] = F.coalesce(F.col(c), F.lit(med).cast("double"))
-        df = df.withColumns(fills)
+        medians = column_quantiles(src, ["vix", "yield_spread", "regime_gmm"], [0.5])
+        df = df.withColumns({c: F.coalesce(F.col(c), F.lit(m[0]).cast("double")) for c, m in medians.items()})
     else:
         df = impute_median(df, ["vix", "yield_spread", "regime_gmm"])
     df = df.withColumns(

@@ -282,13 +282,13 @@ def relative_volume(df: DataFrame, window: int = 20, spec=None) -> DataFrame:
 # ---------------------------------------------------------------- recursive (exponential) averages
 
 
-def _ewm(values: pd.Series, alpha: float) -> pd.Series:
-    # adjust=False with absolute-position weights: a value arriving g rows after the
-    # previous one gives y = (q*y + a*x) / (q + a), q = (1-a)^g; NULL rows repeat y.
-    return values.ewm(alpha=alpha, adjust=False, ignore_na=False).mean()
-
-
 def _recursive_kernel(price, volume, vol_spans, rsi_periods, macd_spans, order):
+    # The kernel refers only to NumPy and pandas, so executors need nothing from this package.
+    def _ewm(values: pd.Series, alpha: float) -> pd.Series:
+        # adjust=False with absolute-position weights: a value arriving g rows after the
+        # previous one gives y = (q*y + a*x) / (q + a), q = (1-a)^g; NULL rows repeat y.
+        return values.ewm(alpha=alpha, adjust=False, ignore_na=False).mean()
+
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
         new = {}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.columns import blank_to, change, finite, positive_log, vendor_symbol
 from marketpanel.functions.joins import broadcast_if_small, scalar_row
-from marketpanel.functions.quantiles import exact_quantiles
+from marketpanel.functions.quantiles import column_quantiles
 from marketpanel.functions.windows import carried_forward, rolling_mean, rolling_std, series
 from marketpanel.operators.prepare import PRICE_COLUMNS, null_non_finite
 
@@ -195,11 +195,10 @@ def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
     The medians are computed before any train/test split, over rows (not
     distinct dates); filled columns become double.
     """
-    fills = {}
-    for c in cols:
-        med = exact_quantiles(df.select(F.col(c).cast("double").alias("v")), [0.5])[0]
-        fills[c] = F.coalesce(F.col(c).cast("double"), F.lit(med).cast("double"))
-    return df.withColumns(fills)
+    medians = column_quantiles(df, cols, [0.5])
+    return df.withColumns(
+        {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c][0]).cast("double")) for c in cols}
+    )
 
 
 def impute_constant(df: DataFrame, values: dict) -> DataFrame:
