@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketpanel.operators import evaluate as ev
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import output_path, write_table
+from marketpanel.plans.sql_fragments import RULE_PREDICTIONS
 
 RULE_MODELS = ["always_up", "market", "momentum"]
 
@@ -73,3 +74,32 @@ def model_sector_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.sector_lift_summary(ev.best_model_by_sector(sector_scorecard_frame(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+RULE_PREDICTIONS_SQL = f"WITH {RULE_PREDICTIONS} SELECT model, date, ticker, sector, label, prediction FROM preds"
+
+CONFUSION_MATRIX_SQL = f"""WITH {RULE_PREDICTIONS},
+cells AS (SELECT m.model, l.label, p.prediction FROM (SELECT DISTINCT model FROM preds) m,
+          (VALUES (0), (1)) l(label), (VALUES (0), (1)) p(prediction))
+SELECT c.model, c.label, c.prediction, count(x.model) AS n
+FROM cells c LEFT JOIN preds x ON x.model = c.model AND x.label = c.label AND x.prediction = c.prediction
+GROUP BY 1, 2, 3"""
+
+SECTOR_SCORECARD_SQL = f"""WITH {RULE_PREDICTIONS},
+s AS (SELECT model, sector, count(*) AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy,
+        avg(CASE WHEN prediction = 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 0) AS down_recall,
+        avg(CASE WHEN prediction = 1 THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 1) AS up_recall,
+        avg(label) AS p
+      FROM preds GROUP BY model, sector)
+SELECT model, sector, n, accuracy,
+  (coalesce(down_recall, 0) + coalesce(up_recall, 0)) /
+    ((CASE WHEN down_recall IS NULL THEN 0 ELSE 1 END) + (CASE WHEN up_recall IS NULL THEN 0 ELSE 1 END)) AS balanced_accuracy,
+  down_recall, up_recall, greatest(p, 1 - p) AS sector_baseline, accuracy - greatest(p, 1 - p) AS delta
+FROM s"""
+
+BASELINE_SCOREBOARD_RULES_SQL = f"""WITH {RULE_PREDICTIONS}
+SELECT model, count(*) AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM preds GROUP BY model"""

@@ -13,6 +13,7 @@ from marketpanel.operators import panel as pn
 from marketpanel.operators.frames import basic_features, time_split
 from marketpanel.operators.prepare import PRICE_COLUMNS
 from marketpanel.plans.inputs import Inputs
+from marketpanel.plans.sql_fragments import COMPANY_DIMENSION, LABELLED_BARS
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +81,44 @@ def volume_volatility_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     df = ind.simple_returns(df, horizons=(1,), spec=w)
     df = ind.rolling_return_stats(df, windows=(20,), spec=w)
     return ex.volume_volatility_grid(df, "vol_norm", "vol_ret_20", (0.0, 10.0), 20)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+COVERAGE_BY_DAY_SQL = "SELECT date, count(*) AS rows, count(DISTINCT ticker) AS tickers FROM bars GROUP BY date"
+
+DATASET_OVERVIEW_SQL = f"""WITH {COMPANY_DIMENSION}
+SELECT count(*) AS rows, min(b.date) AS first_date, max(b.date) AS last_date, count(DISTINCT b.ticker) AS tickers,
+       count(DISTINCT coalesce(c.sector, 'Unknown')) AS sectors
+FROM bars b LEFT JOIN company c ON c.symbol = b.ticker"""
+
+GROUP_RETURN_STATS_SQL = f"""WITH {LABELLED_BARS}, {COMPANY_DIMENSION}
+SELECT coalesce(c.sector, 'Unknown') AS sector, avg(l.daily_return) AS mean, stddev_samp(l.daily_return) AS std,
+       count(l.daily_return) AS count
+FROM labelled l LEFT JOIN company c ON c.symbol = l.ticker GROUP BY 1"""
+
+CLASS_BALANCE_SQL = f"""WITH {LABELLED_BARS},
+t AS (SELECT CASE WHEN date < DATE '2023-01-01' THEN 'train' ELSE 'test' END AS split,
+             CASE WHEN next_return > 0 THEN 1 ELSE 0 END AS target FROM labelled),
+s AS (SELECT 'all' AS scope, count(*) AS rows, avg(target) AS up_rate FROM t
+      UNION ALL SELECT split, count(*), avg(target) FROM t GROUP BY split)
+SELECT scope, rows, rows / (SELECT count(*) FROM t) AS share, up_rate, 1 - up_rate AS down_rate FROM s"""
+
+_PROFILE_COLUMNS = [
+    "symbol", "exchange", "shortname", "longname", "sector", "industry", "city", "state", "country",
+    "currentprice", "marketcap", "ebitda", "revenuegrowth", "fulltimeemployees", "weight",
+    "longbusinesssummary", "as_of",
+]
+_DOUBLE_COLUMNS = {"currentprice", "marketcap", "ebitda", "revenuegrowth", "fulltimeemployees", "weight"}
+
+MISSINGNESS_SQL = (
+    "WITH m AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", 100.0 * count(*) FILTER (WHERE {c} IS NULL"
+        + (f" OR isnan({c})" if c in _DOUBLE_COLUMNS else "")
+        + ") / count(*) AS pct FROM company_profiles"
+        for c in _PROFILE_COLUMNS
+    )
+    + ') SELECT CAST(row_number() OVER (ORDER BY pct DESC, "column") AS INTEGER) AS rank, "column", pct FROM m WHERE pct > 0'
+)

@@ -62,3 +62,9 @@ def build_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_extended_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.extended_model_frame(news_panel(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+TIME_SPLIT_SQL = """SELECT date, ticker, CASE WHEN date < DATE '2023-01-01' THEN 'train' ELSE 'test' END AS split
+FROM bars"""

@@ -16,6 +16,7 @@ from marketpanel.operators.frames import basic_features
 from marketpanel.operators.prepare import filter_date_range
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import output_path, write_table
+from marketpanel.plans.sql_fragments import CLEAN_BARS, LABELLED_BARS, MARKET_RETURN
 
 INDICATOR_START = "2020-01-01"
 INDICATOR_END = "2025-12-31"
@@ -178,3 +179,64 @@ def build_indicator_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     df = indicator_frame(spark, data_dir)
     path = out_dir or output_path(spark, "indicators", data_dir)
     return write_table(df, path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+_W = "PARTITION BY ticker ORDER BY date"
+_H = (1, 2, 3, 5, 10, 14, 20, 30, 60)
+
+SIMPLE_RETURNS_SQL = (
+    f"WITH {CLEAN_BARS} SELECT date, ticker, "
+    + ", ".join(
+        f"CASE WHEN lag(adj_close, {h}) OVER ({_W}) <> 0 THEN adj_close / lag(adj_close, {h}) OVER ({_W}) - 1 END AS ret_{h}"
+        for h in _H
+    )
+    + " FROM clean_bars"
+)
+
+LOG_RETURNS_SQL = (
+    f"WITH {CLEAN_BARS} SELECT date, ticker, "
+    + ", ".join(
+        f"CASE WHEN adj_close > 0 AND lag(adj_close, {h}) OVER ({_W}) > 0 "
+        f"THEN ln(adj_close) - ln(lag(adj_close, {h}) OVER ({_W})) END AS logret_{h}"
+        for h in _H
+    )
+    + " FROM clean_bars"
+)
+
+BAR_SHAPE_SQL = f"""WITH {CLEAN_BARS}
+SELECT date, ticker,
+  CASE WHEN close <> 0 THEN (high - low) / close END AS hl_range,
+  CASE WHEN lag(close) OVER ({_W}) <> 0 THEN (open - lag(close) OVER ({_W})) / lag(close) OVER ({_W}) END AS oc_gap,
+  CASE WHEN open <> 0 THEN (close - open) / open END AS co_move
+FROM clean_bars"""
+
+VOLUME_CHANGE_SQL = f"""WITH {CLEAN_BARS}
+SELECT date, ticker,
+  CASE WHEN lag(volume) OVER ({_W}) <> 0 THEN volume / lag(volume) OVER ({_W}) - 1 END AS vol_chg,
+  close * volume AS dollar_vol
+FROM clean_bars"""
+
+ROLLING_PRICE_STATS_SQL = f"""WITH {CLEAN_BARS}
+SELECT date, ticker,
+  CASE WHEN count(adj_close) OVER w = 20 THEN avg(adj_close) OVER w END AS rolling_mean_20,
+  CASE WHEN count(adj_close) OVER w = 20 THEN stddev_samp(adj_close) OVER w END AS rolling_std_20
+FROM clean_bars
+WINDOW w AS ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+PADDED_RETURNS_SQL = f"""WITH {CLEAN_BARS},
+filled AS (
+  SELECT *, last_value(adj_close IGNORE NULLS) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+  FROM clean_bars)
+SELECT date, ticker,
+  CASE WHEN lag(f, 1) OVER ({_W}) <> 0 THEN f / lag(f, 1) OVER ({_W}) - 1 END AS daily_return,
+  CASE WHEN lag(f, 5) OVER ({_W}) <> 0 THEN f / lag(f, 5) OVER ({_W}) - 1 END AS cum_return_5,
+  CASE WHEN lag(f, 10) OVER ({_W}) <> 0 THEN f / lag(f, 10) OVER ({_W}) - 1 END AS cum_return_10
+FROM filled"""
+
+DIRECTION_LABEL_SQL = f"""WITH {LABELLED_BARS}
+SELECT date, ticker, next_return, CASE WHEN next_return > 0 THEN 1 ELSE 0 END AS target FROM labelled"""
+
+MARKET_RETURN_SQL = f"WITH {MARKET_RETURN} SELECT date, market_ret FROM market"

@@ -9,6 +9,7 @@ from marketpanel.operators.frames import CUTOFF
 from marketpanel.operators.explore import news_coverage as coverage
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import output_path, write_table
+from marketpanel.plans.sql_fragments import SCORED_HEADLINES
 
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,26 @@ def news_coverage(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> D
 
 def top_news_tickers(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     return news.top_news_tickers(Inputs(spark, data_dir).headlines, k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+STAND_IN_SCORES_SQL = f"WITH {SCORED_HEADLINES} SELECT date, ticker, headline, label, confidence FROM scored_conf"
+
+DAILY_SENTIMENT_SQL = f"""WITH {SCORED_HEADLINES},
+signed AS (SELECT *, confidence * CASE label WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS score
+           FROM scored_conf WHERE ticker IS NOT NULL)
+SELECT date, ticker, count(*) AS news_count, avg(score) AS sentiment_mean, sum(score) AS sentiment_sum,
+  count(*) FILTER (WHERE label = 'positive') AS positive_count,
+  count(*) FILTER (WHERE label = 'negative') AS negative_count,
+  count(*) FILTER (WHERE label = 'neutral') AS neutral_count,
+  (count(*) FILTER (WHERE label = 'positive') - count(*) FILTER (WHERE label = 'negative')) / count(*) AS sentiment_ratio
+FROM signed GROUP BY date, ticker"""
+
+NEWS_VOLUME_BY_DAY_SQL = f"""WITH {SCORED_HEADLINES}
+SELECT date, count(*) AS articles, count(DISTINCT ticker) AS tickers FROM cleaned GROUP BY date"""
+
+TOP_NEWS_TICKERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY articles DESC, stock) AS INTEGER) AS rank, stock, articles
+FROM (SELECT stock, count(*) AS articles FROM headlines WHERE stock IS NOT NULL GROUP BY stock)
+ORDER BY articles DESC, stock LIMIT 12"""

@@ -17,6 +17,7 @@ from marketpanel.operators.news import SENTIMENT_COLUMNS, join_sentiment
 from marketpanel.operators.prepare import BAR_COLUMNS, null_non_finite, require_columns
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import REQUIRED, audit_input, output_path, write_table
+from marketpanel.plans.sql_fragments import COMPANY_DIMENSION
 
 log = logging.getLogger("marketpanel")
 
@@ -137,3 +138,59 @@ def build_merged_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
     panel = merged_panel_frame(spark, data_dir).withColumn("year", F.year("date"))
     path = out_dir or output_path(spark, "merged_panel", data_dir)
     return write_table(panel, path, partition_by=["year"]).drop("year")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+JOIN_INDEX_SQL = """SELECT b.date, b.ticker, b.adj_close, i.level AS index_level
+FROM bars b LEFT JOIN index_levels i ON i.date = b.date"""
+
+JOIN_REGIMES_SQL = """SELECT b.date, b.ticker, b.adj_close, m.vix, m.yield_spread, m.regime_gmm, m.regime_label
+FROM bars b LEFT JOIN macro_daily m ON m.date = b.date"""
+
+RESTRICT_TO_SPAN_SQL = """SELECT * FROM bars
+WHERE date BETWEEN (SELECT min(date) FROM macro_daily) AND (SELECT max(date) FROM macro_daily)"""
+
+OUTER_JOIN_VENUES_SQL = """WITH p AS (SELECT * FROM venue_bars WHERE feed = 'primary'),
+a AS (SELECT * FROM venue_bars WHERE feed = 'alt')
+SELECT coalesce(p.date, a.date) AS date, coalesce(p.ticker, a.ticker) AS ticker,
+  p.open AS open_primary, p.high AS high_primary, p.low AS low_primary, p.close AS close_primary,
+  a.open AS open_alt, a.high AS high_alt, a.low AS low_alt, a.close AS close_alt
+FROM p FULL OUTER JOIN a ON p.date = a.date AND p.ticker = a.ticker"""
+
+JOIN_VENUE_PRICES_SQL = """SELECT b.date, b.ticker, b.close, v.open AS open_nr, v.high AS high_nr, v.low AS low_nr, v.close AS close_nr
+FROM bars b LEFT JOIN (SELECT * FROM venue_bars WHERE feed = 'primary') v ON v.date = b.date AND v.ticker = b.ticker"""
+
+EXTRACT_COMPANY_DIMENSION_SQL = f"WITH {COMPANY_DIMENSION} SELECT * FROM company"
+
+JOIN_COMPANY_SQL = f"""WITH {COMPANY_DIMENSION}
+SELECT b.date, b.ticker, b.adj_close, coalesce(c.sector, 'Unknown') AS sector, c.industry, c.log_marketcap,
+       c.revenuegrowth, c.weight
+FROM bars b LEFT JOIN company c ON c.symbol = b.ticker"""
+
+ENCODE_SECTOR_SQL = """WITH latest AS (
+  SELECT symbol, sector FROM company_profiles
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY as_of DESC) = 1),
+codes AS (SELECT sector, CAST(row_number() OVER (ORDER BY sector) - 1 AS INTEGER) AS sector_code
+          FROM (SELECT DISTINCT sector FROM latest WHERE sector IS NOT NULL))
+SELECT l.symbol, l.sector, coalesce(c.sector_code, -1) AS sector_code
+FROM latest l LEFT JOIN codes c ON c.sector = l.sector"""
+
+MAP_SYMBOLS_SQL = """WITH members AS (
+  SELECT replace(symbol, '.', '-') AS vendor, min(symbol) AS member_symbol FROM constituents GROUP BY 1),
+stocks AS (SELECT DISTINCT stock FROM headlines WHERE stock IS NOT NULL)
+SELECT s.stock, replace(s.stock, '.', '-') AS vendor_symbol, m.member_symbol IS NOT NULL AS member,
+       coalesce(m.member_symbol, s.stock) AS member_symbol
+FROM stocks s LEFT JOIN members m ON m.vendor = replace(s.stock, '.', '-')"""
+
+DENSIFY_CALENDAR_SQL = """WITH grid AS (
+  SELECT s.session_date AS date, u.ticker
+  FROM (SELECT session_date FROM sessions WHERE session_date BETWEEN DATE '2016-02-10' AND DATE '2026-02-09') s,
+       (SELECT DISTINCT replace(symbol, '.', '-') AS ticker FROM constituents) u)
+SELECT g.date, g.ticker,
+  CASE WHEN isfinite(b.open) THEN b.open END AS open, CASE WHEN isfinite(b.high) THEN b.high END AS high,
+  CASE WHEN isfinite(b.low) THEN b.low END AS low, CASE WHEN isfinite(b.close) THEN b.close END AS close,
+  CASE WHEN isfinite(b.adj_close) THEN b.adj_close END AS adj_close,
+  CASE WHEN isfinite(b.volume) THEN b.volume END AS volume
+FROM grid g LEFT JOIN bars b ON b.date = g.date AND b.ticker = g.ticker"""
