@@ -39,6 +39,9 @@ KEYS = ["date", "ticker", "sector"]
 # ---------------------------------------------------------------- data preparation
 
 
+ROWS_PER_PARTITION = 250_000
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Cut lineage: checkpoint to the shared checkpoint folder if configured, else cache."""
     if df.sparkSession.sparkContext.getCheckpointDir():
@@ -46,6 +49,20 @@ def persist(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
+def training_layout(df: DataFrame) -> DataFrame:
+    """Persist a model frame with partitions sized to its row count.
+
+    Iterative learners run one Spark job per tree level or optimiser step;
+    each job pays per-task overhead, so a frame of a few thousand rows spread
+    over hundreds of partitions spends its time scheduling.  Sizing
+    partitions to about ``ROWS_PER_PARTITION`` rows keeps tasks busy at any
+    scale.
+    """
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    return persist(df.repartition(parts))
+
+
 def assemble(frame: DataFrame, features: list[str], label: str = "target") -> DataFrame:
     """``features`` vector and double ``label`` next to the keys."""
     vec = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(

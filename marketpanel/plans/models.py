@@ -7,6 +7,8 @@ date: earlier rows train, later rows test.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,52 +25,72 @@ TREE_DEPTHS = list(range(2, 40))
 TOP_FEATURES = 12
 
 
+# Fitted models and prepared frames, kept per Spark application and input folder so
+# that jobs sharing a model (benchmark, sector evaluation, importances, attributions)
+# fit it once.
+_STORE: dict[tuple, object] = {}
+
+MODELS = {
+    "decision_tree": lambda train: md.decision_tree(19),
+    "logistic": lambda train: md.logistic(LOGISTIC_C, train.count()),
+    "random_forest": lambda train: md.random_forest(),
+    "histogram_boosting": lambda train: md.histogram_boosting(),
+    "sampled_boosting": lambda train: md.sampled_boosting(),
+}
+SCALED = {"logistic"}
+
+
+def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), *parts)
+
+
 def prepared(spark: SparkSession, data_dir: str, scaled: bool = False):
     """``(train, test)`` assembled model frames, lineage cut so every fit rescans nothing upstream."""
-    frame = model_frame(study_panel(spark, data_dir))
-    if scaled:
-        frame = md.standardized(frame, STANDARD_FEATURES, CUTOFF)
-    data = md.persist(md.assemble(frame, STANDARD_FEATURES))
-    return md.split_frame(data, CUTOFF)
+    key = _key(spark, data_dir, "frame", scaled)
+    if key not in _STORE:
+        frame = model_frame(study_panel(spark, data_dir))
+        if scaled:
+            frame = md.standardized(frame, STANDARD_FEATURES, CUTOFF)
+        data = md.training_layout(md.assemble(frame, STANDARD_FEATURES))
+        _STORE[key] = md.split_frame(data, CUTOFF)
+    return _STORE[key]
+
 
+def fitted(spark: SparkSession, data_dir: str, name: str):
+    """The named classifier fitted on the training rows, fitted once per application and folder."""
+    key = _key(spark, data_dir, "model", name)
+    if key not in _STORE:
+        train, _ = prepared(spark, data_dir, name in SCALED)
+        _STORE[key] = MODELS[name](train).fit(train)
+    return _STORE[key]
 
-def _fit_predict(spark, data_dir, name, make, scaled=False) -> DataFrame:
-    train, test = prepared(spark, data_dir, scaled)
-    model = make(train).fit(train)
-    return md.predictions(model, test, name)
+
+def model_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    _, test = prepared(spark, data_dir, name in SCALED)
+    return md.predictions(fitted(spark, data_dir, name), test, name)
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_predict(spark, data_dir, "decision_tree", lambda t: md.decision_tree(19))
+    return model_predictions(spark, data_dir, "decision_tree")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_predict(spark, data_dir, "logistic", lambda t: md.logistic(LOGISTIC_C, t.count()), scaled=True)
+    return model_predictions(spark, data_dir, "logistic")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_predict(spark, data_dir, "random_forest", lambda t: md.random_forest())
+    return model_predictions(spark, data_dir, "random_forest")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = prepared(spark, data_dir)
-    hist = md.histogram_boosting().fit(train)
-    sampled = md.sampled_boosting().fit(train)
-    return md.predictions(hist, test, "histogram_boosting").unionByName(md.predictions(sampled, test, "sampled_boosting"))
+    return model_predictions(spark, data_dir, "histogram_boosting").unionByName(
+        model_predictions(spark, data_dir, "sampled_boosting")
+    )
 
 
 def benchmark_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the five classifiers, one long table."""
-    train, test = prepared(spark, data_dir)
-    s_train, s_test = prepared(spark, data_dir, scaled=True)
-    fitted = [
-        ("decision_tree", md.decision_tree(19).fit(train), test),
-        ("logistic", md.logistic(LOGISTIC_C, s_train.count()).fit(s_train), s_test),
-        ("random_forest", md.random_forest().fit(train), test),
-        ("histogram_boosting", md.histogram_boosting().fit(train), test),
-        ("sampled_boosting", md.sampled_boosting().fit(train), test),
-    ]
-    preds = [md.predictions(m, t, name) for name, m, t in fitted]
+    preds = [model_predictions(spark, data_dir, name) for name in MODELS]
     out = preds[0]
     for p in preds[1:]:
         out = out.unionByName(p)
@@ -129,8 +151,7 @@ def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, _ = prepared(spark, data_dir, scaled=True)
-    model = md.logistic(LOGISTIC_C, train.count()).fit(train)
+    model = fitted(spark, data_dir, "logistic")
     coefs = [(f, float(c), abs(float(c))) for f, c in zip(STANDARD_FEATURES, model.coefficients.toArray())]
     df = spark.createDataFrame(coefs, "feature string, coefficient double, magnitude double")
     return df.orderBy(F.col("magnitude").desc(), F.col("feature").asc())
@@ -150,10 +171,9 @@ def early_stopped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of the tree models and split statistics of the boosted ones, top 12 each."""
-    train, _ = prepared(spark, data_dir)
-    tree = md.decision_tree(19).fit(train)
-    forest = md.random_forest().fit(train)
-    boosted = md.sampled_boosting().fit(train)
+    tree = fitted(spark, data_dir, "decision_tree")
+    forest = fitted(spark, data_dir, "random_forest")
+    boosted = fitted(spark, data_dir, "sampled_boosting")
     rows = []
     for name, m in (("decision_tree", tree), ("random_forest", forest), ("sampled_boosting", boosted)):
         for f, v in zip(STANDARD_FEATURES, m.featureImportances.toArray()):
@@ -171,7 +191,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_attribution(spark: SparkSession, data_dir: str, n: int = 10_000, permutations: int = 8) -> DataFrame:
     """Per-row contributions on a reproducible sample, with each feature's mean absolute value."""
     train, test = prepared(spark, data_dir)
-    model = md.sampled_boosting().fit(train)
+    model = fitted(spark, data_dir, "sampled_boosting")
     sample = sample_rows(test.unionByName(train), n, 42)
     background = sample_rows(train, 100, 7)
     contrib = md.shapley_values(model, sample, background, STANDARD_FEATURES, permutations)
