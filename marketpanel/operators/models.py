@@ -159,17 +159,71 @@ def expanding_fold_frames(train: DataFrame, k: int = 5):
         yield b["fold"], fit, val
 
 
-def tune_tree_depth(train: DataFrame, depths: list[int], k: int = 5) -> DataFrame:
-    """Mean train and validation accuracy per depth over expanding time folds."""
+def node_table(model, workdir: str) -> DataFrame:
+    """A fitted decision tree's nodes as a DataFrame read from MLlib's saved model.
+
+    Columns: ``id, prediction, feature, threshold, left, right`` (children
+    are -1 at a leaf).  Node 0 is the root.
+    """
+    path = os.path.join(workdir, f"tree-{uuid.uuid4().hex}")
+    model.write().save(path)
+    spark = SparkSession.getActiveSession()
+    data = spark.read.parquet(os.path.join(path, "data"))
+    return data.select(
+        F.col("id").cast("int").alias("id"),
+        F.col("prediction"),
+        F.col("split.featureIndex").cast("int").alias("feature"),
+        F.try_element_at("split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
+        F.col("leftChild").cast("int").alias("left"),
+        F.col("rightChild").cast("int").alias("right"),
+    )
+
+
+def truncated_accuracy(model, df: DataFrame, depths: list[int], workdir: str) -> dict[int, float]:
+    """Accuracy of the tree cut at each depth, from one fitted deep tree.
+
+    A tree grown greedily level by level chooses each node's split from the
+    node's rows alone, so the tree fitted with ``maxDepth = d`` is the deep
+    tree cut at depth ``d``, every node predicting its majority class.  Rows
+    walk the deep tree one level per broadcast join against its node table;
+    the node reached at each depth gives that depth's prediction, and one
+    aggregate scores all depths.
+    """
+    nodes = F.broadcast(node_table(model, workdir))
+    rows = df.select(vector_to_array("features").alias("_x"), F.col("label"), F.lit(0).alias("_node"))
+    preds = []
+    for d in range(max(depths) + 1):
+        n = nodes.select(
+            F.col("id").alias("_node"), F.col("prediction").alias(f"_p{d}"), F.col("feature").alias("_f"),
+            F.col("threshold").alias("_t"), F.col("left").alias("_l"), F.col("right").alias("_r"),
+        )
+        rows = rows.join(n, "_node", "left")
+        step = F.when(F.col("_l") < 0, F.col("_node")).when(
+            F.try_element_at("_x", F.col("_f") + 1) <= F.col("_t"), F.col("_l")
+        ).otherwise(F.col("_r"))
+        rows = rows.withColumn("_node", step).drop("_f", "_t", "_l", "_r")
+        preds.append(f"_p{d}")
+    aggs = [F.avg((F.col(f"_p{d}") == F.col("label")).cast("double")).alias(f"a{d}") for d in depths]
+    row = rows.agg(*aggs).first()
+    return {d: float(row[f"a{d}"]) for d in depths}
+
+
+def tune_tree_depth(train: DataFrame, depths: list[int], k: int = 5, workdir: str | None = None) -> DataFrame:
+    """Mean train and validation accuracy per depth over expanding time folds.
+
+    Each fold fits one tree at the deepest depth and scores every shallower
+    depth by cutting it (see ``truncated_accuracy``).
+    """
     spark = train.sparkSession
+    workdir = workdir or scratch_dir(spark)
     rows = []
     depths = sorted({min(d, 30) for d in depths})
     for fold, fit, val in expanding_fold_frames(train, k):
         fit = persist(fit)
-        est = decision_tree()
-        maps = [{est.maxDepth: d} for d in depths]
-        for idx, model in est.fitMultiple(fit, maps):
-            rows.append((depths[idx], fold, accuracy(model, fit), accuracy(model, val)))
+        model = decision_tree(max(depths)).fit(fit)
+        on_fit = truncated_accuracy(model, fit, depths, workdir)
+        on_val = truncated_accuracy(model, val, depths, workdir)
+        rows += [(d, fold, on_fit[d], on_val[d]) for d in depths]
     df = spark.createDataFrame(rows, "depth int, fold int, train_acc double, valid_acc double")
     return df.groupBy("depth").agg(
         F.avg("train_acc").alias("train_accuracy"), F.avg("valid_acc").alias("valid_accuracy"),

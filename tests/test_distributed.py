@@ -118,3 +118,11 @@ def test_daily_sentiment_ignores_null_tickers(spark):
     rows = [(None, None, "positive", 0.9)]
     df = spark.createDataFrame(rows, "date date, ticker string, label string, confidence double")
     assert news.daily_sentiment(df).count() == 0
+
+
+def test_cut_deep_tree_scores_like_shallow_fits(spark):
+    train = _frame(spark, 3000, False, 11).withColumn("label", (F.col("a") + 0.5 * F.col("b") > F.col("c")).cast("double"))
+    deep = md.decision_tree(8).fit(train)
+    cut = md.truncated_accuracy(deep, train, [1, 2, 4, 8], md.scratch_dir(spark))
+    for d in (1, 2, 4, 8):
+        assert cut[d] == pytest.approx(md.accuracy(md.decision_tree(d).fit(train), train), abs=1e-12)
