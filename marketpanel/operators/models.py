@@ -298,6 +298,8 @@ def early_stopped_boosting(fit: DataFrame, val: DataFrame, rounds: int = 1000, p
         if stop is not None or budget >= rounds:
             break
         budget = min(budget * 2, rounds)
+    if stop is not None:
+        curve = curve[: stop + 1]
     best_round = best_i + 1
     refit = histogram_boosting(rounds=best_round, **kw).fit(fit)
     return best_round, curve, refit
@@ -340,18 +342,23 @@ def tree_nodes(model, features: list[str], workdir: str) -> list[dict]:
     return sorted(out, key=lambda r: r["node"])
 
 
-def split_importance(model, features: list[str], workdir: str) -> list[tuple]:
-    """Per feature over all trees: split count, mean gain and mean cover (rows at the split)."""
-    stats: dict[str, list] = {}
-    for i, tree in enumerate(model.trees):
-        for n in tree_nodes(tree, features, os.path.join(workdir, f"t{i}")):
-            if n["leaf"]:
-                continue
-            s = stats.setdefault(n["feature"], [0, 0.0, 0.0])
-            s[0] += 1
-            s[1] += n["gain"]
-            s[2] += n["rows"]
-    return [(f, c, g / c, cov / c) for f, (c, g, cov) in stats.items()]
+def split_importance(model, features: list[str], workdir: str) -> DataFrame:
+    """Per feature over all trees of an ensemble: split count, mean gain and mean cover.
+
+    The ensemble is saved once; its node table (one row per tree and node)
+    is aggregated by Spark, so nothing per tree passes through Python.
+    Cover is the number of training rows reaching the split.
+    """
+    path = os.path.join(workdir, f"ensemble-{uuid.uuid4().hex}")
+    model.write().save(path)
+    spark = SparkSession.getActiveSession()
+    nodes = spark.read.parquet(os.path.join(path, "data")).select("treeID", "nodeData.*")
+    splits = nodes.where(F.col("leftChild") >= 0)
+    names = F.create_map(*[v for i, f in enumerate(features) for v in (F.lit(i), F.lit(f))])
+    cover = F.coalesce(F.col("rawCount").cast("double"), F.aggregate("impurityStats", F.lit(0.0), lambda a, x: a + x))
+    return splits.groupBy(F.element_at(names, F.col("split.featureIndex")).alias("feature")).agg(
+        F.count(F.lit(1)).alias("splits"), F.avg("gain").alias("mean_gain"), F.avg(cover).alias("mean_cover")
+    )
 
 
 def scratch_dir(spark: SparkSession) -> str:

@@ -170,20 +170,21 @@ def early_stopped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of the tree models and split statistics of the boosted ones, top 12 each."""
-    tree = fitted(spark, data_dir, "decision_tree")
-    forest = fitted(spark, data_dir, "random_forest")
-    boosted = fitted(spark, data_dir, "sampled_boosting")
+    """Impurity importance of the tree models and split gain of the boosted one, top 12 per model and kind."""
     rows = []
-    for name, m in (("decision_tree", tree), ("random_forest", forest), ("sampled_boosting", boosted)):
-        for f, v in zip(STANDARD_FEATURES, m.featureImportances.toArray()):
+    for name in ("decision_tree", "random_forest", "sampled_boosting"):
+        model = fitted(spark, data_dir, name)
+        for f, v in zip(STANDARD_FEATURES, model.featureImportances.toArray()):
             rows.append((name, "impurity", f, float(v), None, None))
-    scratch = md.scratch_dir(spark)
-    for f, count, gain, cover in md.split_importance(boosted, STANDARD_FEATURES, scratch):
-        rows.append(("sampled_boosting", "split_gain", f, float(gain), int(count), float(cover)))
-    df = spark.createDataFrame(
+    impurity = spark.createDataFrame(
         rows, "model string, kind string, feature string, importance double, splits long, mean_cover double"
     )
+    gain = md.split_importance(fitted(spark, data_dir, "sampled_boosting"), STANDARD_FEATURES, md.scratch_dir(spark))
+    gain = gain.select(
+        F.lit("sampled_boosting").alias("model"), F.lit("split_gain").alias("kind"), "feature",
+        F.col("mean_gain").alias("importance"), "splits", "mean_cover",
+    )
+    df = impurity.unionByName(gain)
     w = Window.partitionBy("model", "kind").orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_FEATURES)
 
