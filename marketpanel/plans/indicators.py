@@ -240,3 +240,137 @@ DIRECTION_LABEL_SQL = f"""WITH {LABELLED_BARS}
 SELECT date, ticker, next_return, CASE WHEN next_return > 0 THEN 1 ELSE 0 END AS target FROM labelled"""
 
 MARKET_RETURN_SQL = f"WITH {MARKET_RETURN} SELECT date, market_ret FROM market"
+
+
+def _rows(n: int) -> str:
+    return f"{_W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
+
+
+def _guarded_sql(agg: str, x: str, n: int, need: int | None = None) -> str:
+    return f"CASE WHEN count({x}) OVER ({_rows(n)}) >= {need or n} THEN {agg}({x}) OVER ({_rows(n)}) END"
+
+
+def _zscore_sql(x: str, n: int) -> str:
+    std = _guarded_sql("stddev_samp", x, n)
+    return f"CASE WHEN ({std}) <> 0 THEN ({x} - {_guarded_sql('avg', x, n)}) / ({std}) END"
+
+
+# One-day simple and log returns and the bar shape, the inputs of the trailing statistics.
+_DAILY = f"""{CLEAN_BARS},
+daily AS (
+  SELECT *,
+    CASE WHEN lag(adj_close) OVER ({_W}) <> 0 THEN adj_close / lag(adj_close) OVER ({_W}) - 1 END AS ret_1,
+    CASE WHEN adj_close > 0 AND lag(adj_close) OVER ({_W}) > 0
+         THEN ln(adj_close) - ln(lag(adj_close) OVER ({_W})) END AS logret_1,
+    CASE WHEN close <> 0 THEN (high - low) / close END AS hl_range,
+    greatest(high - low, abs(high - lag(close) OVER ({_W})), abs(low - lag(close) OVER ({_W}))) AS tr,
+    close * volume AS dollar_vol
+  FROM clean_bars)"""
+
+ROLLING_RETURN_STATS_SQL = (
+    f"WITH {_DAILY} SELECT date, ticker, "
+    + ", ".join(
+        f"{_guarded_sql('avg', 'ret_1', n)} AS mean_ret_{n}, {_guarded_sql('stddev_samp', 'ret_1', n)} AS vol_ret_{n}"
+        for n in ind.STAT_WINDOWS
+    )
+    + " FROM daily"
+)
+
+REALIZED_VOLATILITY_SQL = (
+    f"WITH {_DAILY} SELECT date, ticker, "
+    + ", ".join(f"({_guarded_sql('stddev_samp', 'logret_1', n)}) * sqrt(252) AS rv_{n}" for n in ind.STAT_WINDOWS)
+    + f", ({_guarded_sql('stddev_samp', 'logret_1', 20, 5)}) * sqrt(252) AS rv20_min5 FROM daily"
+)
+
+AVERAGE_TRUE_RANGE_SQL = (
+    f"WITH {_DAILY} SELECT date, ticker, tr, "
+    + ", ".join(f"{_guarded_sql('avg', 'tr', n)} AS atr_{n}" for n in ind.RANGE_WINDOWS)
+    + " FROM daily"
+)
+
+RANGE_STATS_SQL = (
+    f"WITH {_DAILY} SELECT date, ticker, "
+    + ", ".join(
+        f"{_guarded_sql('avg', 'hl_range', n)} AS hl_mean_{n}, {_guarded_sql('stddev_samp', 'hl_range', n)} AS hl_std_{n}"
+        for n in ind.RANGE_WINDOWS
+    )
+    + " FROM daily"
+)
+
+VOLUME_ZSCORES_SQL = (
+    f"WITH {_DAILY} SELECT date, ticker, "
+    + ", ".join(f"{_zscore_sql('volume', n)} AS vol_z_{n}" for n in ind.VOLUME_WINDOWS)
+    + ", "
+    + ", ".join(f"{_zscore_sql('dollar_vol', n)} AS dvol_z_{n}" for n in ind.VOLUME_WINDOWS)
+    + " FROM daily"
+)
+
+PRICE_ZSCORES_SQL = (
+    f"WITH {_DAILY} SELECT date, ticker, "
+    + ", ".join(f"{_zscore_sql('adj_close', n)} AS px_z_{n}" for n in ind.ZSCORE_WINDOWS)
+    + ", "
+    + ", ".join(f"{_zscore_sql('ret_1', n)} AS ret_z_{n}" for n in ind.ZSCORE_WINDOWS)
+    + " FROM daily"
+)
+
+BOLLINGER_BANDS_SQL = f"""WITH {CLEAN_BARS},
+mid AS (
+  SELECT date, ticker, adj_close,
+    {_guarded_sql('avg', 'adj_close', 20)} AS bb_mid,
+    {_guarded_sql('stddev_samp', 'adj_close', 20)} AS s
+  FROM clean_bars),
+bands AS (SELECT *, bb_mid + 2 * s AS bb_up, bb_mid - 2 * s AS bb_dn FROM mid)
+SELECT date, ticker, bb_mid, bb_up, bb_dn,
+  CASE WHEN bb_mid <> 0 THEN (bb_up - bb_dn) / bb_mid END AS bb_width,
+  CASE WHEN bb_up - bb_dn <> 0 THEN (adj_close - bb_dn) / (bb_up - bb_dn) END AS bb_pos
+FROM bands"""
+
+# Sixty-row beta, alpha and correlation against the session-calendar market return.
+_BETA = f"""{_DAILY},
+{MARKET_RETURN},
+pairs AS (
+  SELECT d.date, d.ticker, d.ret_1, m.market_ret,
+    CASE WHEN d.ret_1 IS NOT NULL AND m.market_ret IS NOT NULL THEN d.ret_1 END AS r,
+    CASE WHEN d.ret_1 IS NOT NULL AND m.market_ret IS NOT NULL THEN m.market_ret END AS mk
+  FROM daily d LEFT JOIN market m ON m.date = d.date),
+stats AS (
+  SELECT date, ticker, ret_1, market_ret,
+    count(r) OVER ({_rows(60)}) AS n,
+    covar_samp(r, mk) OVER ({_rows(60)}) AS cv,
+    var_samp(mk) OVER ({_rows(60)}) AS vm,
+    stddev_samp(r) OVER ({_rows(60)}) AS sr,
+    stddev_samp(mk) OVER ({_rows(60)}) AS sm
+  FROM pairs),
+beta AS (
+  SELECT *,
+    CASE WHEN n = 60 AND vm <> 0 THEN cv / vm END AS beta_60,
+    CASE WHEN n = 60 AND sr * sm <> 0 THEN cv / (sr * sm) END AS corr_60
+  FROM stats)"""
+
+ROLLING_BETA_SQL = f"WITH {_BETA} SELECT date, ticker, beta_60, ret_1 - beta_60 * market_ret AS alpha_60 FROM beta"
+
+ROLLING_CORRELATION_SQL = f"WITH {_BETA} SELECT date, ticker, corr_60 FROM beta"
+
+FORWARD_RETURN_SQL = f"""WITH {CLEAN_BARS},
+filled AS (
+  SELECT *, last_value(adj_close IGNORE NULLS) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+  FROM clean_bars),
+fwd AS (SELECT date, ticker, CASE WHEN f <> 0 THEN lead(f, 5) OVER ({_W}) / f - 1 END AS fwd_ret FROM filled)
+SELECT date, ticker, fwd_ret, CAST(fwd_ret > 0 AS INTEGER) AS fwd_up FROM fwd"""
+
+MODEL_FEATURES_BASIC_SQL = f"""WITH {LABELLED_BARS},
+feats AS (
+  SELECT date, ticker,
+    daily_return AS lag_return_1,
+    lag(daily_return, 1) OVER ({_W}) AS lag_return_2,
+    lag(daily_return, 4) OVER ({_W}) AS lag_return_5,
+    close, volume, {_guarded_sql('avg', 'adj_close', 20)} AS ma20,
+    avg(volume) OVER ({_rows(20)}) AS vol_mean,
+    CASE WHEN close <> 0 THEN (high - low) / close END AS hl_range,
+    CASE WHEN lag(close) OVER ({_W}) <> 0 THEN (open - lag(close) OVER ({_W})) / lag(close) OVER ({_W}) END AS oc_gap
+  FROM labelled)
+SELECT date, ticker, lag_return_1, lag_return_2, lag_return_5,
+  CASE WHEN ma20 <> 0 THEN close / ma20 - 1 END AS price_to_ma20,
+  CASE WHEN volume IS NOT NULL AND vol_mean <> 0 THEN least(greatest(volume / vol_mean, 0), 10) END AS vol_norm,
+  hl_range, oc_gap
+FROM feats"""

@@ -99,3 +99,42 @@ SELECT date, count(*) AS articles, count(DISTINCT ticker) AS tickers FROM cleane
 TOP_NEWS_TICKERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY articles DESC, stock) AS INTEGER) AS rank, stock, articles
 FROM (SELECT stock, count(*) AS articles FROM headlines WHERE stock IS NOT NULL GROUP BY stock)
 ORDER BY articles DESC, stock LIMIT 12"""
+
+_STAMP = "'\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}'"
+
+PARSE_EVENT_DATE_SQL = f"""WITH stamped AS (
+  SELECT article_id,
+    CASE WHEN regexp_full_match(date, {_STAMP}) THEN try_strptime(date, '%Y-%m-%d %H:%M:%S%z') END AS event_ts
+  FROM headlines)
+SELECT article_id, event_ts,
+  DATE '1970-01-01' + CAST(floor(epoch(event_ts) / 86400) AS INTEGER) AS event_date
+FROM stamped"""
+
+CLEAN_HEADLINES_SQL = f"WITH {SCORED_HEADLINES} SELECT date, ticker, headline FROM cleaned"
+
+AUDIT_LABELS_SQL = f"""WITH {SCORED_HEADLINES},
+mix AS (
+  SELECT count(*) AS total,
+    100.0 * count(*) FILTER (WHERE label = 'positive') / count(*) AS positive_pct,
+    100.0 * count(*) FILTER (WHERE label = 'negative') / count(*) AS negative_pct,
+    100.0 * count(*) FILTER (WHERE label = 'neutral') / count(*) AS neutral_pct
+  FROM scored_conf)
+SELECT *,
+  CASE WHEN greatest(positive_pct, negative_pct, neutral_pct) > 90 THEN 'skewed'
+       WHEN least(positive_pct, negative_pct) < 1 THEN 'degenerate' ELSE 'ok' END AS status
+FROM mix"""
+
+NEWS_COVERAGE_SQL = f"""WITH {SCORED_HEADLINES},
+daily AS (SELECT DISTINCT date, ticker FROM scored_conf WHERE ticker IS NOT NULL),
+joined AS (
+  SELECT b.date, d.ticker IS NOT NULL AS has_news
+  FROM bars b LEFT JOIN daily d ON d.date = b.date AND d.ticker = b.ticker),
+scoped AS (
+  SELECT 'all' AS scope, has_news FROM joined
+  UNION ALL SELECT 'train', has_news FROM joined WHERE date < DATE '{CUTOFF}'
+  UNION ALL SELECT 'test', has_news FROM joined WHERE date >= DATE '{CUTOFF}'),
+scopes AS (SELECT * FROM (VALUES ('all'), ('train'), ('test')) AS s(scope))
+SELECT s.scope, count(x.scope) AS rows, count(x.scope) FILTER (WHERE x.has_news) AS with_news,
+  CASE WHEN count(x.scope) > 0 THEN count(x.scope) FILTER (WHERE x.has_news) / count(x.scope) END AS share
+FROM scopes s LEFT JOIN scoped x ON x.scope = s.scope
+GROUP BY s.scope"""

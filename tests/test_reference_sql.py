@@ -22,6 +22,17 @@ CASES = [
     ("rolling_price_stats", indicators.rolling_price_stats, indicators.ROLLING_PRICE_STATS_SQL, ["date", "ticker"]),
     ("padded_returns", indicators.padded_returns, indicators.PADDED_RETURNS_SQL, ["date", "ticker"]),
     ("direction_label", indicators.direction_label, indicators.DIRECTION_LABEL_SQL, ["date", "ticker"]),
+    ("rolling_return_stats", indicators.rolling_return_stats, indicators.ROLLING_RETURN_STATS_SQL, ["date", "ticker"]),
+    ("realized_volatility", indicators.realized_volatility, indicators.REALIZED_VOLATILITY_SQL, ["date", "ticker"]),
+    ("average_true_range", indicators.average_true_range, indicators.AVERAGE_TRUE_RANGE_SQL, ["date", "ticker"]),
+    ("range_stats", indicators.range_stats, indicators.RANGE_STATS_SQL, ["date", "ticker"]),
+    ("volume_zscores", indicators.volume_zscores, indicators.VOLUME_ZSCORES_SQL, ["date", "ticker"]),
+    ("price_zscores", indicators.price_zscores, indicators.PRICE_ZSCORES_SQL, ["date", "ticker"]),
+    ("bollinger_bands", indicators.bollinger_bands, indicators.BOLLINGER_BANDS_SQL, ["date", "ticker"]),
+    ("rolling_beta", indicators.rolling_beta, indicators.ROLLING_BETA_SQL, ["date", "ticker"]),
+    ("rolling_correlation", indicators.rolling_correlation, indicators.ROLLING_CORRELATION_SQL, ["date", "ticker"]),
+    ("forward_return", indicators.forward_return, indicators.FORWARD_RETURN_SQL, ["date", "ticker"]),
+    ("model_features_basic", indicators.model_features_basic, indicators.MODEL_FEATURES_BASIC_SQL, ["date", "ticker"]),
     ("market_return", indicators.market_return, indicators.MARKET_RETURN_SQL, ["date"]),
     ("join_index", panel.join_index, panel.JOIN_INDEX_SQL, ["date", "ticker"]),
     ("join_regimes", panel.join_regimes, panel.JOIN_REGIMES_SQL, ["date", "ticker"]),
@@ -35,6 +46,10 @@ CASES = [
     ("densify_calendar", panel.densify_calendar, panel.DENSIFY_CALENDAR_SQL, ["date", "ticker"]),
     ("stand_in_scores", news.stand_in_scores, news.STAND_IN_SCORES_SQL, None),
     ("daily_sentiment", news.daily_sentiment, news.DAILY_SENTIMENT_SQL, ["date", "ticker"]),
+    ("parse_event_date", news.parse_event_date, news.PARSE_EVENT_DATE_SQL, ["article_id", "event_ts"]),
+    ("clean_headlines", news.clean_headlines, news.CLEAN_HEADLINES_SQL, ["date", "ticker", "headline"]),
+    ("audit_labels", news.audit_labels, news.AUDIT_LABELS_SQL, None),
+    ("news_coverage", news.news_coverage, news.NEWS_COVERAGE_SQL, ["scope"]),
     ("news_volume_by_day", news.news_volume_by_day, news.NEWS_VOLUME_BY_DAY_SQL, ["date"]),
     ("top_news_tickers", news.top_news_tickers, news.TOP_NEWS_TICKERS_SQL, ["rank"]),
     ("coverage_by_day", explore.coverage_by_day, explore.COVERAGE_BY_DAY_SQL, ["date"]),
@@ -62,7 +77,7 @@ def normalise(df: pd.DataFrame, cols, keys):
     for c in cols:
         if str(df[c].dtype).startswith("datetime64"):
             df[c] = df[c].dt.tz_localize(None) if getattr(df[c].dt, "tz", None) is not None else df[c]
-            df[c] = df[c].astype("datetime64[us]").astype(str)
+            df[c] = df[c].astype("datetime64[us]").astype(str).replace("NaT", None)
         elif df[c].dtype == object:
             df[c] = df[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v))
     order = keys or cols
