@@ -60,6 +60,14 @@ CASES = [
     ("time_split", frames.time_split, frames.TIME_SPLIT_SQL, ["date", "ticker"]),
     ("rule_predictions", evaluate.rule_predictions, evaluate.RULE_PREDICTIONS_SQL, ["model", "date", "ticker"]),
     ("confusion_matrix", evaluate.confusion_matrix, evaluate.CONFUSION_MATRIX_SQL, ["model", "label", "prediction"]),
+    ("classification_report", evaluate.classification_report, evaluate.CLASSIFICATION_REPORT_SQL, ["model", "class"]),
+    ("model_leaderboard", evaluate.model_leaderboard, evaluate.MODEL_LEADERBOARD_SQL, ["model"]),
+    ("conditional_accuracy", evaluate.conditional_accuracy, evaluate.CONDITIONAL_ACCURACY_SQL, ["model"]),
+    ("best_model_by_sector", evaluate.best_model_by_sector, evaluate.BEST_MODEL_BY_SECTOR_SQL, ["sector"]),
+    ("metric_matrix", evaluate.metric_matrix, evaluate.METRIC_MATRIX_SQL, ["sector"]),
+    ("model_sector_means", evaluate.model_sector_means, evaluate.MODEL_SECTOR_MEANS_SQL, ["model"]),
+    ("sector_lift_summary", evaluate.sector_lift_summary, evaluate.SECTOR_LIFT_SUMMARY_SQL, None),
+    ("rolling_accuracy", evaluate.rolling_accuracy, evaluate.ROLLING_ACCURACY_SQL, ["model", "date"]),
     ("sector_scorecard", evaluate.sector_scorecard_frame, evaluate.SECTOR_SCORECARD_SQL, ["model", "sector"]),
 ]
 
