@@ -13,7 +13,7 @@ from marketpanel.operators import panel as pn
 from marketpanel.operators.frames import basic_features, time_split
 from marketpanel.operators.prepare import PRICE_COLUMNS
 from marketpanel.plans.inputs import Inputs
-from marketpanel.plans.sql_fragments import COMPANY_DIMENSION, LABELLED_BARS
+from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION, LABELLED_BARS
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +122,74 @@ MISSINGNESS_SQL = (
     )
     + ') SELECT CAST(row_number() OVER (ORDER BY pct DESC, "column") AS INTEGER) AS rank, "column", pct FROM m WHERE pct > 0'
 )
+
+_W = "PARTITION BY ticker ORDER BY date"
+
+
+def _histogram_sql(values: str, group: str, bins: int) -> str:
+    """Equal-width bins over each group's min and max with NumPy's edges: bin i holds lo <= x < hi, the last
+    bin also its upper edge.  ``values`` names a table of ``(g, x)``."""
+    return f"""span AS (SELECT g, min(x) AS mn, max(x) AS mx, count(*) AS n FROM {values} GROUP BY g),
+edges AS (
+  SELECT s.g, CAST(i.bin AS INTEGER) AS bin, s.n,
+    s.mn + i.bin * ((s.mx - s.mn) / {bins}) AS lo,
+    CASE WHEN i.bin = {bins - 1} THEN s.mx ELSE s.mn + (i.bin + 1) * ((s.mx - s.mn) / {bins}) END AS hi
+  FROM span s, range({bins}) i(bin)),
+counted AS (
+  SELECT e.g, e.bin, e.lo, e.hi, e.n, count(v.x) AS count
+  FROM edges e LEFT JOIN {values} v
+    ON v.g IS NOT DISTINCT FROM e.g AND v.x >= e.lo AND (v.x < e.hi OR (e.bin = {bins - 1} AND v.x <= e.hi))
+  GROUP BY e.g, e.bin, e.lo, e.hi, e.n)"""
+
+
+CLIPPED_HISTOGRAM_SQL = f"""WITH {LABELLED_BARS},
+vals AS (SELECT 0 AS g, least(greatest(daily_return, -0.2), 0.2) AS x FROM returns WHERE daily_return IS NOT NULL),
+{_histogram_sql("vals", "g", 100)}
+SELECT bin, lo, hi, count FROM counted"""
+
+GROUPED_DENSITY_SQL = f"""WITH {LABELLED_BARS},
+vals AS (
+  SELECT m.regime_label AS g, least(greatest(r.daily_return, -0.1), 0.1) AS x
+  FROM returns r JOIN macro_daily m ON m.date = r.date
+  WHERE r.daily_return IS NOT NULL AND m.regime_label IS NOT NULL),
+{_histogram_sql("vals", "g", 80)}
+SELECT g AS regime_label, bin, lo, hi, count / (n * (hi - lo)) AS density FROM counted"""
+
+DAILY_MARKET_SUMMARY_SQL = f"""WITH {LABELLED_BARS},
+daily AS (SELECT date, avg(daily_return) AS mean_return FROM returns GROUP BY date)
+SELECT d.date, d.mean_return, m.vix, m.yield_spread, i.level AS index_level
+FROM daily d JOIN macro_daily m ON m.date = d.date JOIN index_levels i ON i.date = d.date
+WHERE d.mean_return IS NOT NULL AND m.vix IS NOT NULL AND m.yield_spread IS NOT NULL AND i.level IS NOT NULL"""
+
+DESCRIBE_COLUMNS_SQL = f"WITH {CLEAN_BARS} " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min,
+  quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c}) AS max
+FROM clean_bars"""
+    for c in PRICE_COLUMNS
+)
+
+CORRELATION_MATRIX_SQL = f"""WITH {LABELLED_BARS},
+stats AS (
+  SELECT *,
+    CASE WHEN count(adj_close) OVER w20 = 20 THEN avg(adj_close) OVER w20 END AS ma20,
+    CASE WHEN count(adj_close) OVER w20 = 20 THEN stddev_samp(adj_close) OVER w20 END AS rolling_std_20,
+    avg(volume) OVER w20 AS vol_mean,
+    CASE WHEN close <> 0 THEN (high - low) / close END AS hl_range,
+    CASE WHEN lag(close) OVER ({_W}) <> 0 THEN (open - lag(close) OVER ({_W})) / lag(close) OVER ({_W}) END AS oc_gap,
+    CASE WHEN lag(volume) OVER ({_W}) <> 0 THEN volume / lag(volume) OVER ({_W}) - 1 END AS vol_chg
+  FROM labelled
+  WINDOW w20 AS ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+feats AS (
+  SELECT daily_return, hl_range, oc_gap, vol_chg, rolling_std_20,
+    CASE WHEN ma20 <> 0 THEN close / ma20 - 1 END AS price_to_ma20,
+    CASE WHEN volume IS NOT NULL AND vol_mean <> 0 THEN least(greatest(volume / vol_mean, 0), 10) END AS vol_norm
+  FROM stats)
+""" + " UNION ALL ".join(
+    f"""SELECT '{a}' AS a, '{b}' AS b,
+  CASE WHEN stddev_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) * stddev_samp(CASE WHEN {a} IS NOT NULL THEN {b} END) <> 0
+       THEN covar_samp({a}, {b}) / (stddev_samp(CASE WHEN {b} IS NOT NULL THEN {a} END)
+                                   * stddev_samp(CASE WHEN {a} IS NOT NULL THEN {b} END)) END AS corr
+FROM feats"""
+    for a in CORRELATION_FEATURES
+    for b in CORRELATION_FEATURES
+)

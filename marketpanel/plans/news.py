@@ -138,3 +138,8 @@ SELECT s.scope, count(x.scope) AS rows, count(x.scope) FILTER (WHERE x.has_news)
   CASE WHEN count(x.scope) > 0 THEN count(x.scope) FILTER (WHERE x.has_news) / count(x.scope) END AS share
 FROM scopes s LEFT JOIN scoped x ON x.scope = s.scope
 GROUP BY s.scope"""
+
+JOIN_SENTIMENT_SQL = f"""WITH daily AS ({DAILY_SENTIMENT_SQL})
+SELECT b.date, b.ticker, b.adj_close, d.news_count, d.sentiment_mean, d.sentiment_sum, d.positive_count,
+  d.negative_count, d.neutral_count, d.sentiment_ratio, CASE WHEN d.ticker IS NULL THEN 0 ELSE 1 END AS has_news
+FROM bars b LEFT JOIN daily d ON d.date = b.date AND d.ticker = b.ticker"""

@@ -17,7 +17,7 @@ from marketpanel.operators.news import SENTIMENT_COLUMNS, join_sentiment
 from marketpanel.operators.prepare import BAR_COLUMNS, null_non_finite, require_columns
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import REQUIRED, audit_input, output_path, write_table
-from marketpanel.plans.sql_fragments import COMPANY_DIMENSION
+from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION
 
 log = logging.getLogger("marketpanel")
 
@@ -194,3 +194,29 @@ SELECT g.date, g.ticker,
   CASE WHEN isfinite(b.adj_close) THEN b.adj_close END AS adj_close,
   CASE WHEN isfinite(b.volume) THEN b.volume END AS volume
 FROM grid g LEFT JOIN bars b ON b.date = g.date AND b.ticker = g.ticker"""
+
+INGEST_BARS_SQL = f"WITH {CLEAN_BARS} SELECT * FROM clean_bars"
+
+_PW = "PARTITION BY ticker ORDER BY date"
+
+BUILD_BASE_PANEL_SQL = f"""WITH dense AS ({DENSIFY_CALENDAR_SQL}),
+filled AS (
+  SELECT *, last_value(adj_close IGNORE NULLS) OVER ({_PW} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+  FROM dense),
+ratios AS (
+  SELECT *, CASE WHEN lag(f) OVER ({_PW}) <> 0 THEN f / lag(f) OVER ({_PW}) END AS r,
+    CASE WHEN count(adj_close) OVER w20 = 20 THEN avg(adj_close) OVER w20 END AS rolling_mean_20,
+    CASE WHEN count(adj_close) OVER w20 = 20 THEN stddev_samp(adj_close) OVER w20 END AS rolling_std_20
+  FROM filled
+  WINDOW w20 AS ({_PW} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT date, ticker, open, high, low, close, adj_close, volume, r - 1 AS daily_return,
+  CASE WHEN r > 0 THEN ln(r) END AS log_return, rolling_mean_20, rolling_std_20
+FROM ratios"""
+
+IMPUTE_MACRO_MEDIAN_SQL = """WITH joined AS (
+  SELECT b.date, b.ticker, m.vix, m.yield_spread, CAST(m.regime_gmm AS DOUBLE) AS regime_gmm
+  FROM bars b LEFT JOIN macro_daily m ON m.date = b.date),
+med AS (SELECT median(vix) AS vix, median(yield_spread) AS ys, median(regime_gmm) AS rg FROM joined)
+SELECT j.date, j.ticker, coalesce(j.vix, med.vix) AS vix, coalesce(j.yield_spread, med.ys) AS yield_spread,
+  coalesce(j.regime_gmm, med.rg) AS regime_gmm
+FROM joined j, med"""

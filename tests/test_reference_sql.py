@@ -34,6 +34,9 @@ CASES = [
     ("forward_return", indicators.forward_return, indicators.FORWARD_RETURN_SQL, ["date", "ticker"]),
     ("model_features_basic", indicators.model_features_basic, indicators.MODEL_FEATURES_BASIC_SQL, ["date", "ticker"]),
     ("market_return", indicators.market_return, indicators.MARKET_RETURN_SQL, ["date"]),
+    ("ingest_bars", panel.ingest_bars, panel.INGEST_BARS_SQL, ["date", "ticker"]),
+    ("build_base_panel", panel.build_base_panel, panel.BUILD_BASE_PANEL_SQL, ["date", "ticker"]),
+    ("impute_macro_median", panel.impute_macro_median, panel.IMPUTE_MACRO_MEDIAN_SQL, ["date", "ticker"]),
     ("join_index", panel.join_index, panel.JOIN_INDEX_SQL, ["date", "ticker"]),
     ("join_regimes", panel.join_regimes, panel.JOIN_REGIMES_SQL, ["date", "ticker"]),
     ("restrict_to_span", panel.restrict_to_span, panel.RESTRICT_TO_SPAN_SQL, ["date", "ticker"]),
@@ -50,8 +53,14 @@ CASES = [
     ("clean_headlines", news.clean_headlines, news.CLEAN_HEADLINES_SQL, ["date", "ticker", "headline"]),
     ("audit_labels", news.audit_labels, news.AUDIT_LABELS_SQL, None),
     ("news_coverage", news.news_coverage, news.NEWS_COVERAGE_SQL, ["scope"]),
+    ("join_sentiment", news.join_sentiment, news.JOIN_SENTIMENT_SQL, ["date", "ticker"]),
     ("news_volume_by_day", news.news_volume_by_day, news.NEWS_VOLUME_BY_DAY_SQL, ["date"]),
     ("top_news_tickers", news.top_news_tickers, news.TOP_NEWS_TICKERS_SQL, ["rank"]),
+    ("clipped_histogram", explore.clipped_histogram, explore.CLIPPED_HISTOGRAM_SQL, ["bin"]),
+    ("grouped_density", explore.grouped_density, explore.GROUPED_DENSITY_SQL, ["regime_label", "bin"]),
+    ("daily_market_summary", explore.daily_market_summary, explore.DAILY_MARKET_SUMMARY_SQL, ["date"]),
+    ("describe_columns", explore.describe_columns, explore.DESCRIBE_COLUMNS_SQL, ["column"]),
+    ("correlation_matrix", explore.correlation_matrix, explore.CORRELATION_MATRIX_SQL, ["a", "b"]),
     ("coverage_by_day", explore.coverage_by_day, explore.COVERAGE_BY_DAY_SQL, ["date"]),
     ("dataset_overview", explore.dataset_overview, explore.DATASET_OVERVIEW_SQL, None),
     ("group_return_stats", explore.group_return_stats, explore.GROUP_RETURN_STATS_SQL, ["sector"]),
