@@ -111,10 +111,16 @@ def same(a, b) -> bool:
     return str(a) == str(b)
 
 
+# sf0.01, and a small copy of the tables with NULLs, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, name, job, sql, keys):
-    got = job(spark, sf001).toPandas()
-    want = duck(sf001).execute(sql).df()
+def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, keys):
+    data_dir = os.path.join(data_root, folder)
+    got = job(spark, data_dir).toPandas()
+    want = duck(data_dir).execute(sql).df()
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns)
     assert len(got) == len(want)
