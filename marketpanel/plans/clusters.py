@@ -10,6 +10,7 @@ from marketpanel.operators import news
 from marketpanel.operators import panel as pn
 from marketpanel.operators.frames import basic_features
 from marketpanel.plans.inputs import Inputs
+from marketpanel.plans.sql_fragments import COMPANY_DIMENSION, FEATURE_ROWS, SENTIMENT_BY_DAY
 
 STAND_IN_CLUSTERS = 4
 
@@ -122,3 +123,50 @@ def mixture_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     macro = Inputs(spark, data_dir).macro_daily
     fitted = cl.mixture_regimes(macro, ["vix", "yield_spread", "sp500_return"])
     return fitted.join(macro.select("date", "regime_label"), "date", "left")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+TICKER_PROFILES_SQL = f"""WITH {FEATURE_ROWS},
+{SENTIMENT_BY_DAY},
+{COMPANY_DIMENSION},
+rows AS (
+  SELECT f.ticker, f.daily_return, f.target, f.hl_range, f.vol_norm, f.price_to_ma20,
+    coalesce(d.sentiment_mean, 0) AS sentiment, c.marketcap, c.revenuegrowth, c.weight,
+    coalesce(c.sector, 'Unknown') AS sector
+  FROM features f
+  LEFT JOIN daily d ON d.date = f.date AND d.ticker = f.ticker
+  LEFT JOIN company c ON c.symbol = f.ticker),
+prof AS (
+  SELECT ticker, avg(daily_return) AS ret_mean, stddev_samp(daily_return) AS ret_std,
+    avg(hl_range) AS hl_mean, avg(vol_norm) AS vol_norm_mean, avg(price_to_ma20) AS pma_mean,
+    avg(sentiment) AS sentiment, avg(target) AS up_rate, ln(1 + median(marketcap)) AS log_cap,
+    median(revenuegrowth) AS growth, max(weight) AS weight, max(sector) AS sector
+  FROM rows GROUP BY ticker)
+SELECT ticker, ret_mean, ret_std, ret_mean / (ret_std + 1e-9) AS sharpe, hl_mean, vol_norm_mean, pma_mean,
+  sentiment, up_rate, log_cap, growth, weight, sector
+FROM prof
+WHERE ret_mean IS NOT NULL AND ret_std IS NOT NULL AND hl_mean IS NOT NULL AND vol_norm_mean IS NOT NULL
+  AND pma_mean IS NOT NULL AND sentiment IS NOT NULL AND up_rate IS NOT NULL AND log_cap IS NOT NULL
+  AND growth IS NOT NULL AND weight IS NOT NULL AND sector IS NOT NULL"""
+
+DAY_PROFILES_SQL = f"""WITH {FEATURE_ROWS},
+joined AS (
+  SELECT f.date, f.daily_return, f.target, f.hl_range, f.vol_norm, m.vix, m.yield_spread
+  FROM features f LEFT JOIN macro_daily m ON m.date = f.date),
+med AS (SELECT median(vix) AS vix, median(yield_spread) AS ys FROM joined),
+days AS (
+  SELECT j.date, avg(daily_return) AS ret_mean, stddev_samp(daily_return) AS ret_std, avg(target) AS breadth,
+    avg(hl_range) AS hl_mean, avg(vol_norm) AS vol_norm_mean, max(coalesce(j.vix, med.vix)) AS vix,
+    max(coalesce(j.yield_spread, med.ys)) AS spread
+  FROM joined j, med GROUP BY j.date),
+complete AS (
+  SELECT d.*, i.level AS index_level FROM days d LEFT JOIN index_levels i ON i.date = d.date
+  WHERE ret_mean IS NOT NULL AND ret_std IS NOT NULL AND breadth IS NOT NULL AND hl_mean IS NOT NULL
+    AND vol_norm_mean IS NOT NULL AND vix IS NOT NULL AND spread IS NOT NULL AND i.level IS NOT NULL),
+linked AS (
+  SELECT *, CASE WHEN lag(index_level) OVER (ORDER BY date) <> 0
+                 THEN index_level / lag(index_level) OVER (ORDER BY date) - 1 END AS index_ret,
+    row_number() OVER (ORDER BY date) AS k
+  FROM complete)
+SELECT date, ret_mean, ret_std, breadth, hl_mean, vol_norm_mean, vix, spread, index_ret FROM linked WHERE k > 1"""

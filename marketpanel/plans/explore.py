@@ -13,7 +13,7 @@ from marketpanel.operators import panel as pn
 from marketpanel.operators.frames import basic_features, time_split
 from marketpanel.operators.prepare import PRICE_COLUMNS
 from marketpanel.plans.inputs import Inputs
-from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION, LABELLED_BARS
+from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION, FEATURE_ROWS, LABELLED_BARS, SENTIMENT_BY_DAY
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +193,34 @@ FROM feats"""
     for a in CORRELATION_FEATURES
     for b in CORRELATION_FEATURES
 )
+
+VOLUME_VOLATILITY_GRID_SQL = f"""WITH {FEATURE_ROWS},
+pts AS (SELECT vol_norm AS x, vol_ret_20 AS y FROM features WHERE vol_norm IS NOT NULL AND vol_ret_20 IS NOT NULL),
+span AS (
+  SELECT CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS lo,
+         CASE WHEN min(y) = max(y) THEN max(y) + 0.5 ELSE max(y) END AS hi FROM pts),
+xe AS (SELECT CAST(i AS INTEGER) AS bin, i * (10.0 / 20) AS lo, CASE WHEN i = 19 THEN 10.0 ELSE (i + 1) * (10.0 / 20) END AS hi
+       FROM range(20) t(i)),
+ye AS (SELECT CAST(i AS INTEGER) AS bin, s.lo + i * ((s.hi - s.lo) / 20) AS lo,
+              CASE WHEN i = 19 THEN s.hi ELSE s.lo + (i + 1) * ((s.hi - s.lo) / 20) END AS hi
+       FROM span s, range(20) t(i))
+SELECT xe.bin AS xbin, ye.bin AS ybin, count(*) AS count
+FROM pts
+JOIN xe ON pts.x >= xe.lo AND (pts.x < xe.hi OR (xe.bin = 19 AND pts.x <= xe.hi))
+JOIN ye ON pts.y >= ye.lo AND (pts.y < ye.hi OR (ye.bin = 19 AND pts.y <= ye.hi))
+GROUP BY 1, 2"""
+
+QUANTILE_BIN_MEANS_SQL = f"""WITH {LABELLED_BARS},
+{SENTIMENT_BY_DAY},
+pts AS (
+  SELECT d.sentiment_mean AS x, l.next_return AS y
+  FROM labelled l JOIN daily d ON d.date = l.date AND d.ticker = l.ticker
+  WHERE d.sentiment_mean IS NOT NULL AND l.next_return IS NOT NULL),
+qs AS (SELECT DISTINCT unnest(quantile_cont(x, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])) AS e FROM pts),
+edges AS (SELECT e, CAST(row_number() OVER (ORDER BY e) - 1 AS INTEGER) AS i FROM qs),
+bins AS (
+  SELECT a.i AS bin, a.e AS lo, b.e AS hi FROM edges a JOIN edges b ON b.i = a.i + 1
+  UNION ALL SELECT 0, e, e FROM edges WHERE (SELECT count(*) FROM edges) = 1)
+SELECT bins.bin, bins.lo, bins.hi, count(*) AS n, avg(pts.y) AS mean_next_return
+FROM pts JOIN bins ON (pts.x > bins.lo OR (bins.bin = 0 AND pts.x >= bins.lo)) AND pts.x <= bins.hi
+GROUP BY 1, 2, 3"""

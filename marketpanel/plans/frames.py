@@ -9,6 +9,7 @@ from marketpanel.operators import frames as fr
 from marketpanel.operators import news
 from marketpanel.operators import panel as pn
 from marketpanel.plans.inputs import Inputs
+from marketpanel.plans.sql_fragments import FEATURE_ROWS
 
 FEATURE_SUBSET = ["lag_return_1", "price_to_ma20", "vol_norm", "hl_range"]
 
@@ -68,3 +69,21 @@ def build_extended_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_SPLIT_SQL = """SELECT date, ticker, CASE WHEN date < DATE '2023-01-01' THEN 'train' ELSE 'test' END AS split
 FROM bars"""
+
+VALIDATION_TAIL_SQL = """WITH train AS (SELECT date, ticker FROM bars WHERE date < DATE '2023-01-01'),
+q AS (SELECT DATE '1970-01-01' + CAST(floor(quantile_cont(date - DATE '1970-01-01', 0.9)) AS INTEGER) AS cut FROM train)
+SELECT t.date, t.ticker, CASE WHEN t.date >= q.cut THEN 'validate' ELSE 'fit' END AS part, q.cut
+FROM train t, q"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {FEATURE_ROWS},
+complete AS (
+  SELECT date, ticker, lag_return_1, price_to_ma20, vol_norm, hl_range FROM features
+  WHERE lag_return_1 IS NOT NULL AND price_to_ma20 IS NOT NULL AND vol_norm IS NOT NULL AND hl_range IS NOT NULL),
+fit AS (
+  SELECT """ + ", ".join(
+    f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in ("lag_return_1", "price_to_ma20", "vol_norm", "hl_range")
+) + """ FROM complete WHERE date < DATE '2023-01-01')
+SELECT date, ticker, """ + ", ".join(
+    f"CASE WHEN s_{c} <> 0 THEN ({c} - m_{c}) / s_{c} ELSE {c} - m_{c} END AS {c}"
+    for c in ("lag_return_1", "price_to_ma20", "vol_norm", "hl_range")
+) + " FROM complete, fit"

@@ -9,7 +9,7 @@ from marketpanel.operators.frames import CUTOFF
 from marketpanel.operators.explore import news_coverage as coverage
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import output_path, write_table
-from marketpanel.plans.sql_fragments import SCORED_HEADLINES
+from marketpanel.plans.sql_fragments import SCORED_HEADLINES, SENTIMENT_BY_DAY
 
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +83,7 @@ def top_news_tickers(spark: SparkSession, data_dir: str, k: int = 12) -> DataFra
 
 STAND_IN_SCORES_SQL = f"WITH {SCORED_HEADLINES} SELECT date, ticker, headline, label, confidence FROM scored_conf"
 
-DAILY_SENTIMENT_SQL = f"""WITH {SCORED_HEADLINES},
-signed AS (SELECT *, confidence * CASE label WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS score
-           FROM scored_conf WHERE ticker IS NOT NULL)
-SELECT date, ticker, count(*) AS news_count, avg(score) AS sentiment_mean, sum(score) AS sentiment_sum,
-  count(*) FILTER (WHERE label = 'positive') AS positive_count,
-  count(*) FILTER (WHERE label = 'negative') AS negative_count,
-  count(*) FILTER (WHERE label = 'neutral') AS neutral_count,
-  (count(*) FILTER (WHERE label = 'positive') - count(*) FILTER (WHERE label = 'negative')) / count(*) AS sentiment_ratio
-FROM signed GROUP BY date, ticker"""
+DAILY_SENTIMENT_SQL = f"WITH {SENTIMENT_BY_DAY} SELECT * FROM daily"
 
 NEWS_VOLUME_BY_DAY_SQL = f"""WITH {SCORED_HEADLINES}
 SELECT date, count(*) AS articles, count(DISTINCT ticker) AS tickers FROM cleaned GROUP BY date"""
@@ -139,7 +131,12 @@ SELECT s.scope, count(x.scope) AS rows, count(x.scope) FILTER (WHERE x.has_news)
 FROM scopes s LEFT JOIN scoped x ON x.scope = s.scope
 GROUP BY s.scope"""
 
-JOIN_SENTIMENT_SQL = f"""WITH daily AS ({DAILY_SENTIMENT_SQL})
+JOIN_SENTIMENT_SQL = f"""WITH {SENTIMENT_BY_DAY}
 SELECT b.date, b.ticker, b.adj_close, d.news_count, d.sentiment_mean, d.sentiment_sum, d.positive_count,
   d.negative_count, d.neutral_count, d.sentiment_ratio, CASE WHEN d.ticker IS NULL THEN 0 ELSE 1 END AS has_news
 FROM bars b LEFT JOIN daily d ON d.date = b.date AND d.ticker = b.ticker"""
+
+AUDIT_DAILY_SENTIMENT_SQL = f"""WITH {SENTIMENT_BY_DAY}
+SELECT count(*) AS rows, count(DISTINCT ticker) AS tickers, count(*) FILTER (WHERE sentiment_mean IS NULL) AS null_mean_rows,
+  count(sentiment_mean) = 0 AS all_means_null, count(*) < 100 AS too_few_rows, count(DISTINCT ticker) < 10 AS too_few_tickers
+FROM daily"""

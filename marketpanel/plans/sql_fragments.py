@@ -88,3 +88,42 @@ scored AS (
   FROM cleaned),
 scored_conf AS (
   SELECT *, CASE WHEN label = 'neutral' THEN 0.6 ELSE 0.9 END AS confidence FROM scored)"""
+
+# Daily sentiment per (date, ticker) of the keyword-scored headlines, as the table ``daily``.
+SENTIMENT_BY_DAY = f"""{SCORED_HEADLINES},
+signed AS (SELECT *, confidence * CASE label WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS score
+           FROM scored_conf WHERE ticker IS NOT NULL),
+daily AS (
+  SELECT date, ticker, count(*) AS news_count, avg(score) AS sentiment_mean, sum(score) AS sentiment_sum,
+  count(*) FILTER (WHERE label = 'positive') AS positive_count,
+  count(*) FILTER (WHERE label = 'negative') AS negative_count,
+  count(*) FILTER (WHERE label = 'neutral') AS neutral_count,
+  (count(*) FILTER (WHERE label = 'positive') - count(*) FILTER (WHERE label = 'negative')) / count(*) AS sentiment_ratio
+FROM signed GROUP BY date, ticker)"""
+
+
+# Per-bar model features (lags, 20-row statistics, bar shape, relative volume) with the label.
+FEATURE_ROWS = f"""{LABELLED_BARS},
+feature_stats AS (
+  SELECT *,
+    CASE WHEN count(adj_close) OVER w20 = 20 THEN avg(adj_close) OVER w20 END AS rolling_mean_20,
+    CASE WHEN count(adj_close) OVER w20 = 20 THEN stddev_samp(adj_close) OVER w20 END AS rolling_std_20,
+    avg(volume) OVER w20 AS vol_mean_20,
+    CASE WHEN count(ret_1) OVER w20 = 20 THEN stddev_samp(ret_1) OVER w20 END AS vol_ret_20,
+    CASE WHEN close <> 0 THEN (high - low) / close END AS hl_range,
+    CASE WHEN lag(close) OVER bw <> 0 THEN (open - lag(close) OVER bw) / lag(close) OVER bw END AS oc_gap,
+    CASE WHEN lag(volume) OVER bw <> 0 THEN volume / lag(volume) OVER bw - 1 END AS vol_chg
+  FROM (SELECT *, CASE WHEN lag(adj_close) OVER (PARTITION BY ticker ORDER BY date) <> 0
+                       THEN adj_close / lag(adj_close) OVER (PARTITION BY ticker ORDER BY date) - 1 END AS ret_1
+        FROM labelled)
+  WINDOW bw AS (PARTITION BY ticker ORDER BY date),
+         w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+features AS (
+  SELECT *,
+    daily_return AS lag_return_1,
+    lag(daily_return, 1) OVER (PARTITION BY ticker ORDER BY date) AS lag_return_2,
+    lag(daily_return, 4) OVER (PARTITION BY ticker ORDER BY date) AS lag_return_5,
+    CASE WHEN rolling_mean_20 <> 0 THEN close / rolling_mean_20 - 1 END AS price_to_ma20,
+    CASE WHEN volume IS NOT NULL AND vol_mean_20 <> 0 THEN least(greatest(volume / vol_mean_20, 0), 10) END AS vol_norm,
+    CASE WHEN next_return > 0 THEN 1 ELSE 0 END AS target
+  FROM feature_stats)"""

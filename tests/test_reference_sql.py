@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from marketpanel.plans import evaluate, explore, frames, indicators, news, panel
+from marketpanel.plans import clusters, evaluate, explore, frames, indicators, news, panel
 
 TABLES = [
     "bars", "venue_bars", "index_levels", "macro_daily", "sessions", "company_profiles", "constituents", "headlines",
@@ -54,6 +54,7 @@ CASES = [
     ("audit_labels", news.audit_labels, news.AUDIT_LABELS_SQL, None),
     ("news_coverage", news.news_coverage, news.NEWS_COVERAGE_SQL, ["scope"]),
     ("join_sentiment", news.join_sentiment, news.JOIN_SENTIMENT_SQL, ["date", "ticker"]),
+    ("audit_daily_sentiment", news.audit_daily_sentiment, news.AUDIT_DAILY_SENTIMENT_SQL, None),
     ("news_volume_by_day", news.news_volume_by_day, news.NEWS_VOLUME_BY_DAY_SQL, ["date"]),
     ("top_news_tickers", news.top_news_tickers, news.TOP_NEWS_TICKERS_SQL, ["rank"]),
     ("clipped_histogram", explore.clipped_histogram, explore.CLIPPED_HISTOGRAM_SQL, ["bin"]),
@@ -61,11 +62,17 @@ CASES = [
     ("daily_market_summary", explore.daily_market_summary, explore.DAILY_MARKET_SUMMARY_SQL, ["date"]),
     ("describe_columns", explore.describe_columns, explore.DESCRIBE_COLUMNS_SQL, ["column"]),
     ("correlation_matrix", explore.correlation_matrix, explore.CORRELATION_MATRIX_SQL, ["a", "b"]),
+    ("volume_volatility_grid", explore.volume_volatility_grid, explore.VOLUME_VOLATILITY_GRID_SQL, ["xbin", "ybin"]),
+    ("quantile_bin_means", explore.quantile_bin_means, explore.QUANTILE_BIN_MEANS_SQL, ["bin"]),
+    ("ticker_profiles", clusters.ticker_profiles, clusters.TICKER_PROFILES_SQL, ["ticker"]),
+    ("day_profiles", clusters.day_profiles, clusters.DAY_PROFILES_SQL, ["date"]),
     ("coverage_by_day", explore.coverage_by_day, explore.COVERAGE_BY_DAY_SQL, ["date"]),
     ("dataset_overview", explore.dataset_overview, explore.DATASET_OVERVIEW_SQL, None),
     ("group_return_stats", explore.group_return_stats, explore.GROUP_RETURN_STATS_SQL, ["sector"]),
     ("class_balance", explore.class_balance, explore.CLASS_BALANCE_SQL, ["scope"]),
     ("missingness", explore.missingness, explore.MISSINGNESS_SQL, ["column"]),
+    ("validation_tail", frames.validation_tail, frames.VALIDATION_TAIL_SQL, ["date", "ticker"]),
+    ("standardize_features", frames.standardize_features, frames.STANDARDIZE_FEATURES_SQL, ["date", "ticker"]),
     ("time_split", frames.time_split, frames.TIME_SPLIT_SQL, ["date", "ticker"]),
     ("rule_predictions", evaluate.rule_predictions, evaluate.RULE_PREDICTIONS_SQL, ["model", "date", "ticker"]),
     ("confusion_matrix", evaluate.confusion_matrix, evaluate.CONFUSION_MATRIX_SQL, ["model", "label", "prediction"]),
