@@ -170,3 +170,51 @@ linked AS (
     row_number() OVER (ORDER BY date) AS k
   FROM complete)
 SELECT date, ret_mean, ret_std, breadth, hl_mean, vol_norm_mean, vix, spread, index_ret FROM linked WHERE k > 1"""
+
+# Day profiles with the fixed day-of-month assignment and the rank-based names.
+_NAMED_DAYS = f"""days AS ({DAY_PROFILES_SQL}),
+assigned AS (SELECT *, CAST(dayofmonth(date) % 4 AS INTEGER) AS cluster FROM days),
+ranked AS (
+  SELECT cluster, row_number() OVER (ORDER BY avg(ret_mean), cluster) AS r FROM assigned GROUP BY cluster),
+named AS (
+  SELECT a.*, ['Bearish', 'Weak', 'Moderate', 'Bullish'][k.r] AS name
+  FROM assigned a JOIN ranked k ON k.cluster = a.cluster)"""
+
+NAME_CLUSTERS_SQL = f"WITH {_NAMED_DAYS} SELECT date, cluster, name FROM named"
+
+CLUSTER_PROFILES_SQL = f"""WITH {_NAMED_DAYS},
+means AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT name, '{c}' AS feature, round_even(avg({c}), 4) AS mean FROM named GROUP BY name" for c in cl.DAY_FEATURES
+) + """)
+SELECT name, feature, mean,
+  (mean - avg(mean) OVER (PARTITION BY feature)) / (stddev_samp(mean) OVER (PARTITION BY feature) + 1e-9) AS z
+FROM means"""
+
+COMPARE_REGIMES_SQL = f"""WITH {_NAMED_DAYS},
+tagged AS (
+  SELECT m.regime_label, n.name FROM named n JOIN macro_daily m ON m.date = n.date WHERE m.regime_label IS NOT NULL),
+cells AS (SELECT r.regime_label, c.name FROM (SELECT DISTINCT regime_label FROM tagged) r, (SELECT DISTINCT name FROM named) c)
+SELECT c.regime_label, c.name,
+  100.0 * count(t.name) / (SELECT count(*) FROM tagged t2 WHERE t2.regime_label = c.regime_label) AS pct
+FROM cells c LEFT JOIN tagged t ON t.regime_label = c.regime_label AND t.name = c.name
+GROUP BY c.regime_label, c.name"""
+
+SILHOUETTE_SCORE_SQL = f"""WITH days AS ({DAY_PROFILES_SQL}),
+scaled AS (
+  SELECT row_number() OVER () AS id, CAST(dayofmonth(date) % 4 AS INTEGER) AS cluster, """ + ", ".join(
+    f"CASE WHEN stddev_pop({c}) OVER () <> 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () "
+    f"ELSE {c} - avg({c}) OVER () END AS {c}"
+    for c in cl.DAY_FEATURES
+) + """ FROM days),
+dist AS (
+  SELECT p.id, p.cluster, q.cluster AS other, sqrt(""" + " + ".join(f"pow(p.{c} - q.{c}, 2)" for c in cl.DAY_FEATURES) + """) AS d
+  FROM scaled p JOIN scaled q ON p.id <> q.id),
+per_cluster AS (SELECT id, cluster, other, avg(d) AS md FROM dist GROUP BY id, cluster, other),
+ab AS (
+  SELECT s.id,
+    max(CASE WHEN pc.other = s.cluster THEN pc.md END) AS a,
+    min(CASE WHEN pc.other <> s.cluster THEN pc.md END) AS b
+  FROM scaled s LEFT JOIN per_cluster pc ON pc.id = s.id
+  GROUP BY s.id)
+SELECT avg(CASE WHEN a IS NULL THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette, count(*) AS n FROM ab"""

@@ -66,6 +66,10 @@ CASES = [
     ("quantile_bin_means", explore.quantile_bin_means, explore.QUANTILE_BIN_MEANS_SQL, ["bin"]),
     ("ticker_profiles", clusters.ticker_profiles, clusters.TICKER_PROFILES_SQL, ["ticker"]),
     ("day_profiles", clusters.day_profiles, clusters.DAY_PROFILES_SQL, ["date"]),
+    ("silhouette_score", clusters.silhouette_score, clusters.SILHOUETTE_SCORE_SQL, None),
+    ("name_clusters", clusters.name_clusters, clusters.NAME_CLUSTERS_SQL, ["date"]),
+    ("cluster_profiles", clusters.cluster_profiles, clusters.CLUSTER_PROFILES_SQL, ["name", "feature"]),
+    ("compare_regimes", clusters.compare_regimes, clusters.COMPARE_REGIMES_SQL, ["regime_label", "name"]),
     ("coverage_by_day", explore.coverage_by_day, explore.COVERAGE_BY_DAY_SQL, ["date"]),
     ("dataset_overview", explore.dataset_overview, explore.DATASET_OVERVIEW_SQL, None),
     ("group_return_stats", explore.group_return_stats, explore.GROUP_RETURN_STATS_SQL, ["sector"]),
