@@ -68,10 +68,29 @@ def densify_calendar(
     start: str = PANEL_START,
     end: str = PANEL_END,
 ) -> DataFrame:
-    """Bars laid onto sessions x members; absent bars are NULL rows, off-grid bars are dropped."""
-    grid = calendar_grid(universe(constituents), session_dates(sessions, start, end), start, end)
+    """Bars laid onto sessions x members; absent bars are NULL rows, off-grid bars are dropped.
+
+    This is the left join of the grid with the bars, planned so that the
+    bar-sized data moves once: bars are kept on the grid by semi-joins with
+    the two small dimensions (members and sessions, broadcast after a size
+    check), unioned with an empty row per grid cell, and hashed by ticker.
+    An empty row survives only where its cell has no bar.  The result is
+    hash-partitioned by ticker, so the per-ticker windows that follow add no
+    exchange; an equi-join on ``(date, ticker)`` would shuffle by both keys
+    and the windows would shuffle again by ticker.
+    """
+    members = universe(constituents)
+    dates = session_dates(sessions, start, end).distinct()
     values = null_non_finite(bars.select("date", "ticker", *PRICE_COLUMNS))
-    return grid.join(values, ["date", "ticker"], "left").select("date", "ticker", *PRICE_COLUMNS)
+    on_grid = values.join(broadcast_if_small(members), "ticker", "left_semi").join(
+        broadcast_if_small(dates), "date", "left_semi"
+    )
+    empty = calendar_grid(members, dates, start, end).select(
+        "date", "ticker", *[F.lit(None).cast("double").alias(c) for c in PRICE_COLUMNS]
+    )
+    cells = on_grid.withColumn("_bar", F.lit(1)).unionByName(empty.withColumn("_bar", F.lit(0))).repartition("ticker")
+    cells = cells.withColumn("_bars", F.max("_bar").over(Window.partitionBy("ticker", "date")))
+    return cells.where((F.col("_bar") == 1) | (F.col("_bars") == 0)).select("date", "ticker", *PRICE_COLUMNS)
 
 
 def base_panel(grid: DataFrame, window: int = 20) -> DataFrame:

@@ -186,7 +186,7 @@ FROM stocks s LEFT JOIN members m ON m.vendor = replace(s.stock, '.', '-')"""
 
 DENSIFY_CALENDAR_SQL = """WITH grid AS (
   SELECT s.session_date AS date, u.ticker
-  FROM (SELECT session_date FROM sessions WHERE session_date BETWEEN DATE '2016-02-10' AND DATE '2026-02-09') s,
+  FROM (SELECT DISTINCT session_date FROM sessions WHERE session_date BETWEEN DATE '2016-02-10' AND DATE '2026-02-09') s,
        (SELECT DISTINCT replace(symbol, '.', '-') AS ticker FROM constituents) u)
 SELECT g.date, g.ticker,
   CASE WHEN isfinite(b.open) THEN b.open END AS open, CASE WHEN isfinite(b.high) THEN b.high END AS high,
