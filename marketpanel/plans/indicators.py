@@ -374,3 +374,54 @@ SELECT date, ticker, lag_return_1, lag_return_2, lag_return_5,
   CASE WHEN volume IS NOT NULL AND vol_mean <> 0 THEN least(greatest(volume / vol_mean, 0), 10) END AS vol_norm,
   hl_range, oc_gap
 FROM feats"""
+
+
+def _ewm_step(prev: str, x: str, alpha: float) -> str:
+    """One step of the seeded exponential average: NULL rows repeat it, a value ``g`` rows after the previous
+    one is weighted against ``(1 - alpha) ** g``.  ``r.g`` counts the NULL rows since that value."""
+    q = f"pow({1.0 - alpha!r}, r.g + 1)"
+    return f"CASE WHEN {x} IS NULL THEN r.{prev} WHEN r.{prev} IS NULL THEN {x} ELSE ({q} * r.{prev} + {alpha!r} * {x}) / ({q} + {alpha!r}) END"
+
+
+def _ewm_sql(inputs: str, x_cols: list[str], emas: dict[str, tuple[str, float]], src: str = "src", rec: str = "rec") -> str:
+    """Recursive restatement of exponential averages over ``inputs`` (``ticker, date`` and ``x_cols``; the
+    ``x_cols`` are NULL on the same rows).  ``emas`` maps an output name to its input column and alpha; the
+    numbered rows and the recursion are the tables ``src`` and ``rec``."""
+    first = ", ".join(f"{x} AS {name}" for name, (x, _) in emas.items())
+    step = ", ".join(f"{_ewm_step(name, 's.' + x, a)} AS {name}" for name, (x, a) in emas.items())
+    seeded = " OR ".join(f"r.{name} IS NOT NULL" for name in emas)
+    return f"""{src} AS (SELECT *, row_number() OVER ({_W}) AS rn FROM {inputs}),
+{rec} AS (
+  SELECT ticker, rn, date, {first}, 0 AS g FROM {src} WHERE rn = 1
+  UNION ALL
+  SELECT s.ticker, s.rn, s.date, {step},
+    CASE WHEN s.{x_cols[0]} IS NULL AND ({seeded}) THEN r.g + 1 ELSE 0 END
+  FROM {rec} r JOIN {src} s ON s.ticker = r.ticker AND s.rn = r.rn + 1)"""
+
+
+VOLUME_AVERAGES_SQL = f"""WITH RECURSIVE {CLEAN_BARS},
+vols AS (SELECT ticker, date, volume FROM clean_bars),
+{_ewm_sql("vols", ["volume"], {f"e{n}": ("volume", 2.0 / (n + 1.0)) for n in ind.VOLUME_WINDOWS})},
+sma AS (SELECT date, ticker, """ + ", ".join(
+    f"{_guarded_sql('avg', 'volume', n)} AS vol_sma_{n}" for n in ind.VOLUME_WINDOWS
+) + """ FROM clean_bars)
+SELECT m.date, m.ticker, """ + ", ".join(f"m.vol_sma_{n}, r.e{n} AS vol_ema_{n}" for n in ind.VOLUME_WINDOWS) + """
+FROM sma m JOIN rec r ON r.ticker = m.ticker AND r.date = m.date"""
+
+RSI_SQL = f"""WITH RECURSIVE {CLEAN_BARS},
+moves AS (
+  SELECT ticker, date, adj_close - lag(adj_close) OVER ({_W}) AS d FROM clean_bars),
+parts AS (SELECT ticker, date, CASE WHEN d > 0 THEN d WHEN d IS NOT NULL THEN 0 END AS gain,
+                 CASE WHEN d < 0 THEN -d WHEN d IS NOT NULL THEN 0 END AS loss FROM moves),
+{_ewm_sql("parts", ["gain", "loss"], {**{f"g{p}": ("gain", 1.0 / p) for p in ind.RSI_PERIODS}, **{f"l{p}": ("loss", 1.0 / p) for p in ind.RSI_PERIODS}})}
+SELECT date, ticker, """ + ", ".join(
+    f"CASE WHEN l{p} <> 0 THEN 100 - 100 / (1 + g{p} / l{p}) END AS rsi_{p}" for p in ind.RSI_PERIODS
+) + " FROM rec"
+
+MACD_SQL = f"""WITH RECURSIVE {CLEAN_BARS},
+prices AS (SELECT ticker, date, adj_close FROM clean_bars),
+{_ewm_sql("prices", ["adj_close"], {"fast": ("adj_close", 2.0 / 13.0), "slow": ("adj_close", 2.0 / 27.0)})},
+lines AS (SELECT ticker, date, fast - slow AS line FROM rec),
+{_ewm_sql("lines", ["line"], {"signal": ("line", 2.0 / 10.0)}, src="src2", rec="rec2")}
+SELECT r.date, r.ticker, l.line AS macd, r.signal AS macd_signal, l.line - r.signal AS macd_hist
+FROM rec2 r JOIN lines l ON l.ticker = r.ticker AND l.date = r.date"""

@@ -33,6 +33,9 @@ CASES = [
     ("rolling_correlation", indicators.rolling_correlation, indicators.ROLLING_CORRELATION_SQL, ["date", "ticker"]),
     ("forward_return", indicators.forward_return, indicators.FORWARD_RETURN_SQL, ["date", "ticker"]),
     ("model_features_basic", indicators.model_features_basic, indicators.MODEL_FEATURES_BASIC_SQL, ["date", "ticker"]),
+    ("volume_averages", indicators.volume_averages, indicators.VOLUME_AVERAGES_SQL, ["date", "ticker"]),
+    ("rsi", indicators.rsi, indicators.RSI_SQL, ["date", "ticker"]),
+    ("macd", indicators.macd, indicators.MACD_SQL, ["date", "ticker"]),
     ("market_return", indicators.market_return, indicators.MARKET_RETURN_SQL, ["date"]),
     ("ingest_bars", panel.ingest_bars, panel.INGEST_BARS_SQL, ["date", "ticker"]),
     ("build_base_panel", panel.build_base_panel, panel.BUILD_BASE_PANEL_SQL, ["date", "ticker"]),
