@@ -87,3 +87,19 @@ SELECT date, ticker, """ + ", ".join(
     f"CASE WHEN s_{c} <> 0 THEN ({c} - m_{c}) / s_{c} ELSE {c} - m_{c} END AS {c}"
     for c in ("lag_return_1", "price_to_ma20", "vol_norm", "hl_range")
 ) + " FROM complete, fit"
+
+EXPANDING_FOLDS_SQL = """WITH units AS (
+  SELECT date, count(*) AS rows, row_number() OVER (ORDER BY date) AS rk
+  FROM bars WHERE date < DATE '2023-01-01' GROUP BY date),
+size AS (SELECT count(*) AS n, count(*) // 6 AS b FROM units),
+folds AS (SELECT CAST(i AS INTEGER) AS fold, n - (6 - i) * b AS train_end_rank, n - (5 - i) * b AS valid_end_rank
+          FROM size, range(1, 6) t(i))
+SELECT f.fold,
+  min(u.date) FILTER (WHERE u.rk <= f.train_end_rank) AS train_start,
+  max(u.date) FILTER (WHERE u.rk <= f.train_end_rank) AS train_end,
+  min(u.date) FILTER (WHERE u.rk > f.train_end_rank AND u.rk <= f.valid_end_rank) AS valid_start,
+  max(u.date) FILTER (WHERE u.rk > f.train_end_rank AND u.rk <= f.valid_end_rank) AS valid_end,
+  coalesce(sum(u.rows) FILTER (WHERE u.rk <= f.train_end_rank), 0) AS train_rows,
+  coalesce(sum(u.rows) FILTER (WHERE u.rk > f.train_end_rank AND u.rk <= f.valid_end_rank), 0) AS valid_rows
+FROM folds f, units u
+GROUP BY f.fold"""

@@ -80,6 +80,7 @@ CASES = [
     ("missingness", explore.missingness, explore.MISSINGNESS_SQL, ["column"]),
     ("validation_tail", frames.validation_tail, frames.VALIDATION_TAIL_SQL, ["date", "ticker"]),
     ("standardize_features", frames.standardize_features, frames.STANDARDIZE_FEATURES_SQL, ["date", "ticker"]),
+    ("expanding_folds", frames.expanding_folds, frames.EXPANDING_FOLDS_SQL, ["fold"]),
     ("time_split", frames.time_split, frames.TIME_SPLIT_SQL, ["date", "ticker"]),
     ("rule_predictions", evaluate.rule_predictions, evaluate.RULE_PREDICTIONS_SQL, ["model", "date", "ticker"]),
     ("confusion_matrix", evaluate.confusion_matrix, evaluate.CONFUSION_MATRIX_SQL, ["model", "label", "prediction"]),
