@@ -410,6 +410,9 @@ def indicator_table(bars: DataFrame, market: DataFrame | None = None) -> DataFra
     df = bars.select(*[c for c in ("date", "ticker", "open", "high", "low", "close", "adj_close", "volume")])
     if market is not None:
         df = df.join(market.select("date", "market_ret"), "date", "left")
+    # The pandas pass goes first, while rows are narrow: its exchange on ticker is the only one, and
+    # the window layers below reuse it (they add a sort, not a shuffle).
+    df = recursive_indicators(df)
     df = simple_returns(df, spec=w)
     df = log_returns(df, spec=w)
     df = momentum(df, spec=w)
@@ -426,6 +429,5 @@ def indicator_table(bars: DataFrame, market: DataFrame | None = None) -> DataFra
     df = bollinger_bands(df, spec=w)
     if market is not None:
         df = market_beta(df, spec=w)
-    df = recursive_indicators(df)
     extra = MARKET_BLOCK if market is not None else []
     return df.select("date", "ticker", *INDICATORS, *extra)
