@@ -213,3 +213,31 @@ def test_nan_is_not_positive_after_cleaning(spark):
     df = null_non_finite(spark.createDataFrame([(float("nan"),)], "volume double"), ["volume"])
     assert df.select((F.col("volume") > 0).alias("up")).first()["up"] is None
     assert not math.isnan(0.0)
+
+
+def test_calendar_grid_equals_the_plain_left_join_on_odd_rows(spark):
+    # Sessions on days 0-3 of 2020 (day 2 listed twice, day 9 outside the span), members A and B.dot.
+    sessions = spark.createDataFrame([(day(i),) for i in (0, 1, 2, 2, 3, 9)], "session_date date")
+    members = spark.createDataFrame([("A",), ("B.DOT",), ("A",)], "symbol string")
+    nan, inf = float("nan"), float("inf")
+    rows = [
+        (day(0), "A", 1.0, 1.0, 1.0, 1.0, 1.0, 10.0),
+        (day(1), "A", nan, 2.0, inf, 2.0, 2.0, 20.0),
+        (day(1), "A", 3.0, 3.0, 3.0, 3.0, 3.0, 30.0),    # a second bar for the same cell
+        (day(2), "B-DOT", 4.0, 4.0, 4.0, 4.0, 4.0, 40.0),
+        (day(3), "C", 5.0, 5.0, 5.0, 5.0, 5.0, 50.0),    # not a member
+        (day(5), "A", 6.0, 6.0, 6.0, 6.0, 6.0, 60.0),    # not a session
+        (day(9), "A", 7.0, 7.0, 7.0, 7.0, 7.0, 70.0),    # outside the span
+        (None, "A", 8.0, 8.0, 8.0, 8.0, 8.0, 80.0),
+        (day(0), None, 9.0, 9.0, 9.0, 9.0, 9.0, 90.0),
+    ]
+    b = bars(spark, rows)
+    start, end = str(day(0)), str(day(4))
+    got = pn.densify_calendar(b, sessions, members, start, end)
+    dates = pn.session_dates(sessions, start, end).distinct()
+    grid = pn.universe(members).crossJoin(dates)
+    want = grid.join(null_non_finite(b), ["date", "ticker"], "left").select(got.columns)
+    cols = got.columns
+    key = lambda r: tuple((v is None, v) for v in r)
+    assert sorted(collect(got, cols), key=key) == sorted(collect(want, cols), key=key)
+    assert got.count() == 2 * 4 + 1
