@@ -112,10 +112,15 @@ def random_forest(trees: int = 300, depth: int = 8, min_leaf: int = 200, seed: i
 
 
 def histogram_boosting(rounds: int = 300, depth: int = 8, min_leaf: int = 200, rate: float = 0.05, seed: int = 42) -> GBTClassifier:
-    """Gradient boosting on 255-bin histograms of the features."""
+    """Gradient boosting on 255-bin histograms of the features.
+
+    Trees this shallow are cheap to ship to the executors each round, so node
+    ids are not cached: caching persists and checkpoints an extra RDD per
+    round and gives the same trees.
+    """
     return GBTClassifier(
         maxIter=rounds, maxDepth=depth, minInstancesPerNode=min_leaf, stepSize=rate, maxBins=255,
-        seed=seed, cacheNodeIds=True, checkpointInterval=10,
+        seed=seed, cacheNodeIds=False, checkpointInterval=10,
     )
 
 
@@ -127,7 +132,7 @@ def sampled_boosting(rounds: int = 300, depth: int = 6, rate: float = 0.05, seed
     """
     return GBTClassifier(
         maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-        minInstancesPerNode=200, seed=seed, cacheNodeIds=True, checkpointInterval=10,
+        minInstancesPerNode=200, seed=seed, cacheNodeIds=False, checkpointInterval=10,
     )
 
 
