@@ -16,7 +16,7 @@ from marketpanel.operators.frames import basic_features
 from marketpanel.operators.prepare import filter_date_range
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import output_path, write_table
-from marketpanel.plans.sql_fragments import CLEAN_BARS, LABELLED_BARS, MARKET_RETURN
+from marketpanel.plans.sql_fragments import CLEAN_BARS, FEATURE_ROWS, LABELLED_BARS, MARKET_RETURN
 
 INDICATOR_START = "2020-01-01"
 INDICATOR_END = "2025-12-31"
@@ -425,3 +425,13 @@ lines AS (SELECT ticker, date, fast - slow AS line FROM rec),
 {_ewm_sql("lines", ["line"], {"signal": ("line", 2.0 / 10.0)}, src="src2", rec="rec2")}
 SELECT r.date, r.ticker, l.line AS macd, r.signal AS macd_signal, l.line - r.signal AS macd_hist
 FROM rec2 r JOIN lines l ON l.ticker = r.ticker AND l.date = r.date"""
+
+SEQUENCE_WINDOWS_SQL = f"""WITH {FEATURE_ROWS},
+complete AS (SELECT * FROM features WHERE daily_return IS NOT NULL AND hl_range IS NOT NULL AND vol_chg IS NOT NULL),
+windows AS (
+  SELECT date, ticker,
+    list([CAST(daily_return AS FLOAT), CAST(hl_range AS FLOAT), CAST(vol_chg AS FLOAT)])
+      OVER ({_W} ROWS BETWEEN 31 PRECEDING AND CURRENT ROW) AS x,
+    CAST(target AS FLOAT) AS y
+  FROM complete)
+SELECT date, ticker, x, y FROM windows WHERE len(x) = 32"""

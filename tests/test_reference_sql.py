@@ -36,6 +36,7 @@ CASES = [
     ("volume_averages", indicators.volume_averages, indicators.VOLUME_AVERAGES_SQL, ["date", "ticker"]),
     ("rsi", indicators.rsi, indicators.RSI_SQL, ["date", "ticker"]),
     ("macd", indicators.macd, indicators.MACD_SQL, ["date", "ticker"]),
+    ("sequence_windows", indicators.sequence_windows, indicators.SEQUENCE_WINDOWS_SQL, ["date", "ticker"]),
     ("market_return", indicators.market_return, indicators.MARKET_RETURN_SQL, ["date"]),
     ("ingest_bars", panel.ingest_bars, panel.INGEST_BARS_SQL, ["date", "ticker"]),
     ("build_base_panel", panel.build_base_panel, panel.BUILD_BASE_PANEL_SQL, ["date", "ticker"]),
@@ -104,9 +105,21 @@ def duck(data_dir):
     return con
 
 
+def plain(v):
+    """Arrays of either engine as nested Python lists of floats."""
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [plain(x) for x in v]
+    return float(v) if isinstance(v, numbers.Number) else v
+
+
 def normalise(df: pd.DataFrame, cols, keys):
     df = df[cols].copy()
     for c in cols:
+        if df[c].dtype == object and any(hasattr(v, "__len__") and not isinstance(v, str) for v in df[c].dropna()):
+            df[c] = df[c].map(lambda v: None if v is None else str(plain(v)))
+            continue
         if str(df[c].dtype).startswith("datetime64"):
             df[c] = df[c].dt.tz_localize(None) if getattr(df[c].dt, "tz", None) is not None else df[c]
             df[c] = df[c].astype("datetime64[us]").astype(str).replace("NaT", None)
