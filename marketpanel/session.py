@@ -9,6 +9,12 @@ def build_session(master: str | None = None, app_name: str = "marketpanel", shuf
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC time and no web UI.
 
+    Joins on ``(date, ticker)`` may reuse a partitioning by ticker alone
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``): the panel is
+    hashed by ticker for its per-ticker windows, and its joins with the second
+    venue and the daily sentiment then shuffle only those inputs, not the
+    panel again.
+
     On a cluster leave ``master`` unset so the launcher's settings apply.  A
     checkpoint folder is set only when the session has none configured.
     """
@@ -17,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "marketpanel", shuf
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
