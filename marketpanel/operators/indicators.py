@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpanel.functions.columns import change, clip, finite, positive_log, ratio
+from marketpanel.functions.columns import change, clip, positive_log, ratio
 from marketpanel.functions.windows import (
     carried_forward,
     rolling_mean,

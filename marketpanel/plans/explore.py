@@ -126,7 +126,7 @@ MISSINGNESS_SQL = (
 _W = "PARTITION BY ticker ORDER BY date"
 
 
-def _histogram_sql(values: str, group: str, bins: int) -> str:
+def _histogram_sql(values: str, bins: int) -> str:
     """Equal-width bins over each group's min and max with NumPy's edges: bin i holds lo <= x < hi, the last
     bin also its upper edge.  ``values`` names a table of ``(g, x)``."""
     return f"""span AS (SELECT g, min(x) AS mn, max(x) AS mx, count(*) AS n FROM {values} GROUP BY g),
@@ -144,7 +144,7 @@ counted AS (
 
 CLIPPED_HISTOGRAM_SQL = f"""WITH {LABELLED_BARS},
 vals AS (SELECT 0 AS g, least(greatest(daily_return, -0.2), 0.2) AS x FROM returns WHERE daily_return IS NOT NULL),
-{_histogram_sql("vals", "g", 100)}
+{_histogram_sql("vals", 100)}
 SELECT bin, lo, hi, count FROM counted"""
 
 GROUPED_DENSITY_SQL = f"""WITH {LABELLED_BARS},
@@ -152,7 +152,7 @@ vals AS (
   SELECT m.regime_label AS g, least(greatest(r.daily_return, -0.1), 0.1) AS x
   FROM returns r JOIN macro_daily m ON m.date = r.date
   WHERE r.daily_return IS NOT NULL AND m.regime_label IS NOT NULL),
-{_histogram_sql("vals", "g", 80)}
+{_histogram_sql("vals", 80)}
 SELECT g AS regime_label, bin, lo, hi, count / (n * (hi - lo)) AS density FROM counted"""
 
 DAILY_MARKET_SUMMARY_SQL = f"""WITH {LABELLED_BARS},
