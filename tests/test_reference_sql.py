@@ -155,3 +155,17 @@ def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, key
     g, w = normalise(got, cols, keys), normalise(want, cols, keys)
     bad = [(i, c, g.at[i, c], w.at[i, c]) for c in cols for i in range(len(g)) if not same(g.at[i, c], w.at[i, c])]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_baseline_scoreboard_fixed_rules_and_fair_coin(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = evaluate.baseline_scoreboard(spark, data_dir).toPandas().set_index("model")
+    want = duck(data_dir).execute(evaluate.BASELINE_SCOREBOARD_RULES_SQL).df().set_index("model")
+    assert sorted(got.index) == sorted([*want.index, "random"])
+    for model, row in want.iterrows():
+        assert got.at[model, "n"] == row["n"]
+        assert math.isclose(got.at[model, "accuracy"], row["accuracy"], rel_tol=1e-9)
+    n = got.at["random", "n"]
+    assert n == want["n"].iloc[0]
+    assert abs(got.at["random", "accuracy"] - 0.5) <= 3 / math.sqrt(n)
