@@ -16,6 +16,7 @@ NumPy do by default.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -156,9 +157,12 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict
             for r in counts.where(F.col("name").isin(small)).collect():
                 fetched[r["name"]].append((r["v"], r["w"]))
         out = {c: _local_quantiles(fetched[c], probs) for c in small}
-        for c in cols:
-            if c not in out:
-                out[c] = weighted_quantiles(counts.where(F.col("name") == c).select("v", "w"), probs)
+        # The remaining columns are refined as concurrent Spark jobs, each on its slice of the counts.
+        rest = [c for c in cols if c not in out]
+        if rest:
+            with ThreadPoolExecutor(max_workers=len(rest)) as pool:
+                found = pool.map(lambda c: weighted_quantiles(counts.where(F.col("name") == c).select("v", "w"), probs), rest)
+                out.update(zip(rest, found))
         return out
     finally:
         counts.unpersist()
