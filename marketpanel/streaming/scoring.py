@@ -10,6 +10,7 @@ stops, which suits a scheduled batch run as well as a long-lived stream.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def resumable_news_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the headline files of ``data_dir`` through scoring; a rerun only scores new files."""
     sink = output_path(spark, "scored_headlines", data_dir)
-    tag = os.path.basename(sink)
+    # A checkpoint belongs to its sink: keyed by the sink's full path, a run writing to another
+    # output folder starts its own progress instead of resuming one that filled a different sink.
+    tag = hashlib.sha1(os.path.abspath(sink).encode()).hexdigest()[:16]
     ckpt = os.path.join(checkpoint_root(spark), "scored_headlines", tag)
     return resumable_scoring(spark, data_dir, sink, ckpt, glob="headlines*.parquet")

@@ -126,3 +126,19 @@ def test_cut_deep_tree_scores_like_shallow_fits(spark):
     cut = md.truncated_accuracy(deep, train, [1, 2, 4, 8], md.scratch_dir(spark))
     for d in (1, 2, 4, 8):
         assert cut[d] == pytest.approx(md.accuracy(md.decision_tree(d).fit(train), train), abs=1e-12)
+
+
+def test_each_output_folder_gets_its_own_stream_progress(spark, sf001):
+    from marketpanel.streaming.scoring import resumable_news_scoring
+
+    previous = spark.conf.get("marketpanel.output.dir")
+    try:
+        counts = []
+        for _ in range(2):
+            spark.conf.set("marketpanel.output.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+            counts.append(resumable_news_scoring(spark, sf001).count())
+            counts.append(resumable_news_scoring(spark, sf001).count())
+    finally:
+        spark.conf.set("marketpanel.output.dir", previous)
+    assert counts[0] > 0
+    assert counts == [counts[0]] * 4
