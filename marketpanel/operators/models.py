@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 import os
-import tempfile
 import uuid
 
 import numpy as np
@@ -32,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.frames import expanding_folds, standardize
+from marketpanel.sources.tables import output_root
 
 KEYS = ["date", "ticker", "sector"]
 
@@ -367,13 +367,13 @@ def split_importance(model, features: list[str], workdir: str) -> DataFrame:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A fresh folder for model files, under the shared checkpoint folder when set."""
+    """A fresh folder for model files: under the shared checkpoint folder when set, else the output folder."""
     root = spark.sparkContext.getCheckpointDir()
     if root:
         root = root[len("file:"):] if root.startswith("file:") else root
-        path = os.path.join(root, f"models-{uuid.uuid4().hex}")
-        return path
-    return tempfile.mkdtemp(prefix="marketpanel-models-")
+    else:
+        root = output_root(spark)
+    return os.path.join(root, f"models-{uuid.uuid4().hex}")
 
 
 # ---------------------------------------------------------------- attributions
