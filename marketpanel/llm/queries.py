@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import piece_codec, rule_ledger, secret_scan, token_counts, url_filter
+from marketpanel.llm import neighbours, passage_attention, piece_codec, rule_ledger, secret_scan, token_counts, url_filter
 
 BLOCKED_SITES = ("net/", "example.com/de/")
 ALLOWED_SITES = ("example.net/en/", "org/fr/")
@@ -64,3 +64,17 @@ def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and byte-level BPE tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), limit=512)
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document and of its splice with the next one."""
+    return neighbours.fingerprint_with_edit(read(spark, data_dir, "documents"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is held out from fitting."""
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = passage_attention.fit_quality(documents, labels.where(~held_out))
+    scored = passage_attention.score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -22,6 +22,11 @@ _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SLICE_BYTES = 1 << 20
 
 
+def is_space(buffer: np.ndarray) -> np.ndarray:
+    """Which bytes part words."""
+    return _SPACE[buffer]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the splitmix64 finaliser)."""
     x = x ^ (x >> np.uint64(30))
