@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import neighbours, passage_attention, piece_codec, rule_ledger, secret_scan, token_counts, url_filter
+from marketpanel.llm import neighbours, packing, passage_attention, piece_codec, rule_ledger, secret_scan, token_counts, url_filter
 
 BLOCKED_SITES = ("net/", "example.com/de/")
 ALLOWED_SITES = ("example.net/en/", "org/fr/")
@@ -78,3 +78,8 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = passage_attention.fit_quality(documents, labels.where(~held_out))
     scored = passage_attention.score_quality(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, cut and packed into sequences of 2048 with little padding."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
