@@ -52,12 +52,15 @@ def _best_pattern(sizes: np.ndarray, values: np.ndarray, limits: np.ndarray, cap
 
 
 def _fullest(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
-    """A pattern with the largest piece left and the set of others that fills the rest best."""
+    """A pattern with the largest piece left and the set of others that fills the rest best.
+
+    Among equally full sets, larger pieces come first: small ones are what fills later gaps.
+    """
     largest = int(np.flatnonzero(left > 0)[-1])
     own = np.zeros(len(sizes), dtype=np.int64)
     own[largest] = 1
     others = np.maximum(np.ceil(left - 1e-9).astype(np.int64) - own, 0)
-    return own + _best_pattern(sizes, sizes.astype(float), others, capacity - int(sizes[largest]))[1]
+    return own + _best_pattern(sizes, sizes * (1 + 1e-4 * sizes / capacity), others, capacity - int(sizes[largest]))[1]
 
 
 def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
