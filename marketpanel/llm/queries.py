@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import neighbours, packing, passage_attention, piece_codec, rule_ledger, secret_scan, token_counts, url_filter
+from marketpanel.llm import jaccard_join, neighbours, packing, passage_attention, piece_codec, rule_ledger, secret_scan, token_counts, url_filter
 
 BLOCKED_SITES = ("net/", "example.com/de/")
 ALLOWED_SITES = ("example.net/en/", "org/fr/")
@@ -83,3 +83,8 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, cut and packed into sequences of 2048 with little padding."""
     return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, named by its smallest id."""
+    return jaccard_join.near_duplicates(read(spark, data_dir, "documents"))

@@ -122,7 +122,7 @@ def ablations(ledger: DataFrame, names: Sequence[str], rules: Mapping[str, str]
     The ledger shrinks to one row per distinct mask before any rule is looked at.
     """
     masks = ledger.select(F.col("failures").bitwiseAND(F.lit(policy_mask(names, rules)).cast("long")).alias("mask")).groupBy("mask").count()
-    bit = F.shiftleft(F.lit(1).cast("long"), F.col("bit"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
     each = masks.select("mask", "count", F.posexplode(F.array(*map(F.lit, rules))).alias("bit", "rule")).where(F.col("rule").isin(list(names)))
     total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
     return each.groupBy("rule").agg(
