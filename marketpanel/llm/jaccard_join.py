@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.llm.components import connected_components
+from marketpanel.llm.slot_filter import bit_table, contains, slot_of
 from marketpanel.llm.words import hash_runs, hash_words, mix, slices
 from marketpanel.session import ensure_checkpoint_dir
 
@@ -102,25 +103,16 @@ def frequent_tokens(documents: DataFrame) -> np.ndarray:
     return np.sort(top.toPandas()["token"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _slot(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-
-
 def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(_slot("doc_id").alias("slot"))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", F.lit(64)).cast("int"))
-    filled = slots.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    table[filled["word"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
-    shared = pairs.sparkSession.sparkContext.broadcast(table)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    shared = pairs.sparkSession.sparkContext.broadcast(bit_table(ids.select(slot_of("doc_id", FILTER_BITS).alias("slot")), FILTER_BITS))
 
     @F.pandas_udf("boolean")
     def wanted(slot: pd.Series) -> pd.Series:
-        at = slot.to_numpy(dtype=np.int64)
-        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
+        return pd.Series(contains(shared.value, slot.to_numpy(dtype=np.int64)))
 
-    sets = _map_sets(documents.where(wanted(_slot("doc_id"))), "doc_id long, tokens array<long>",
+    sets = _map_sets(documents.where(wanted(slot_of("doc_id", FILTER_BITS))), "doc_id long, tokens array<long>",
                      lambda ids, found: (ids, [s.view(np.int64) for s in found])).dropDuplicates(["doc_id"])
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("a_tokens").alias("n"), F.size("b_tokens").alias("m"),

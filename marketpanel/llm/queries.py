@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import jaccard_join, neighbours, packing, passage_attention, piece_codec, rule_ledger, secret_scan, token_counts, url_filter
+from marketpanel.llm import jaccard_join, neighbours, packing, passage_attention, piece_codec, repeated_passages, rule_ledger, secret_scan, token_counts, url_filter
 
 BLOCKED_SITES = ("net/", "example.com/de/")
 ALLOWED_SITES = ("example.net/en/", "org/fr/")
@@ -88,3 +88,10 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, named by its smallest id."""
     return jaccard_join.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document occurs earlier in the corpus, and a digest of the words that stay."""
+    cleaned = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
