@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest one, then its smaller ones.  Lineage is cut after each step with a checkpoint.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -39,6 +39,9 @@ SIMILARITY_PERCENT = 75
 FREQUENT_GROUPS = 24
 FREQUENT_TOKENS = 1 << 20
 
+# Bits of each set's outline, which rules out most unlike pairs before their sets are fetched.
+OUTLINE_BITS = 2048
+
 # Bits of the filter that spares documents without candidates; more documents only weaken it.
 FILTER_BITS = 1 << 23
 
@@ -84,7 +87,21 @@ def _map_sets(documents: DataFrame, schema: str, build) -> DataFrame:
 
 def _describe(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
     key = lambda s, salt: int(mix(s ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) if len(s) else 0
-    return ids, [len(s) for s in sets], [key(s, 1) for s in sets], [key(s, 2) for s in sets]
+    return ids, [len(s) for s in sets], [key(s, 1) for s in sets], [key(s, 2) for s in sets], [outline(s) for s in sets]
+
+
+def outline(tokens: np.ndarray) -> bytes:
+    """A bit for each residue that a token of the set has."""
+    bits = np.zeros(OUTLINE_BITS, dtype=np.uint8)
+    bits[tokens % np.uint64(OUTLINE_BITS)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def _outlines_allow(n: pd.Series, m: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether two sets can be similar: each bit that only one has is a token that the other lacks."""
+    first, second = (np.frombuffer(b"".join(x), dtype=np.uint64).reshape(-1, OUTLINE_BITS // 64) for x in (a, b))
+    shared = np.minimum(n - np.bitwise_count(first & ~second).sum(axis=1), m - np.bitwise_count(second & ~first).sum(axis=1))
+    return shared * 100 >= (n + m - shared) * SIMILARITY_PERCENT
 
 
 def _group_tokens(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
@@ -103,8 +120,11 @@ def frequent_tokens(documents: DataFrame) -> np.ndarray:
     return np.sort(top.toPandas()["token"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, documents: DataFrame, outlines: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
+    allow = F.pandas_udf(_outlines_allow, "boolean")
+    of = lambda c, n: outlines.select(F.col("doc_id").alias(c), F.col("n").alias(n), F.col("outline").alias(f"{c}_outline"))
+    pairs = pairs.join(of("a", "n"), "a").join(of("b", "m"), "b").where(allow("n", "m", "a_outline", "b_outline")).select("a", "b").checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     shared = pairs.sparkSession.sparkContext.broadcast(bit_table(ids.select(slot_of("doc_id", FILTER_BITS).alias("slot")), FILTER_BITS))
 
@@ -132,11 +152,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     ensure_checkpoint_dir(df.sparkSession)
     documents = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = _map_sets(documents, "doc_id long, n long, key long, key2 long", _describe).checkpoint()
+    described = _map_sets(documents, "doc_id long, n long, key long, key2 long, outline binary", _describe).checkpoint()
     # Equal sets: only the smallest id of each goes on.
     filled = described.where("n > 0")
     equal = filled.groupBy("key", "key2", "n").agg(F.min("doc_id").alias("first"))
-    first = filled.join(equal, ["key", "key2", "n"]).select("doc_id", "first", "n").distinct().checkpoint()
+    first = filled.join(equal, ["key", "key2", "n"]).select("doc_id", "first", "n", "outline").dropDuplicates(["doc_id", "first"]).checkpoint()
+    outlines = first.where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "n", "outline")
     copies = first.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
     frequent = df.sparkSession.sparkContext.broadcast(frequent_tokens(documents))
@@ -156,7 +177,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         groups.join(heads.where("size > 1"), "signature").where(F.col("doc_id") != F.col("head.doc_id")).where(_may_match("n", "head.n"))
         .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct().checkpoint()
     )
-    links = _similar(stars, documents).checkpoint()
+    links = _similar(stars, documents, outlines).checkpoint()
     joined = connected_components(links)
 
     placed = groups.join(joined, groups.doc_id == joined.node, "left").select(
@@ -172,7 +193,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where(_may_match("n", "m")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti").checkpoint()
     )
-    links = links.union(_similar(across, documents)).union(copies)
+    links = links.union(_similar(across, documents, outlines)).union(copies)
     found = connected_components(links)
     return described.join(found, described.doc_id == found.node, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
