@@ -7,7 +7,12 @@ frequent ones, a pair of them: the prefix is one token longer for that.  So rare
 are indexed alone and frequent ones only in pairs, which keeps groups small without
 losing any pair of similar documents.
 
-Groups are first linked to their smallest member.  Only documents that are still apart
+Documents that consist mostly of frequent tokens and share no rare one overlap only in their
+frequent parts.  Of those with the same frequent part, the smallest is similar to whatever
+any of them is similar to, so only it is indexed by pairs; the others are compared with it
+and with what it is linked to.
+
+Groups are first linked to a few of their members.  Only documents that are still apart
 after that are compared across a group, so large groups of copies cost one comparison for
 each member, not one for each pair.  Every link is verified on the full sets.
 
@@ -59,17 +64,30 @@ def missing_allowed(size: int) -> int:
     return size - -(-SIMILARITY_PERCENT * size // 100)
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index keys of a sorted set; ``frequent`` is sorted, too."""
-    prefix = missing_allowed(len(tokens)) + 1
+def split_classes(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rare and the frequent tokens of a set; ``frequent`` is sorted."""
     at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
     common = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), dtype=bool)
-    rare = tokens[~common]
-    if len(rare) >= prefix:
-        return rare[:prefix]
-    shared = tokens[common][: prefix + 1 - len(rare)]
+    return tokens[~common], tokens[common]
+
+
+def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of a sorted set: single rare tokens, and pairs of frequent ones if those do not suffice."""
+    prefix = missing_allowed(len(tokens)) + 1
+    rare, common = split_classes(tokens, frequent)
+    shared = common[: max(prefix + 1 - len(rare), 0)] if len(rare) < prefix else common[:0]
     first, second = np.triu_indices(len(shared), 1)
-    return np.concatenate([rare, mix(shared[first] * np.uint64(3) + mix(shared[second]))])
+    return rare[:prefix], mix(shared[first] * np.uint64(3) + mix(shared[second]))
+
+
+def frequent_part(tokens: np.ndarray, frequent: np.ndarray) -> int:
+    """A hash of the frequent tokens of a set that is indexed by pairs; else 0."""
+    rare, common = split_classes(tokens, frequent)
+    return _key(common, 3) if len(rare) <= missing_allowed(len(tokens)) and len(common) else 0
+
+
+def _key(tokens: np.ndarray, salt: int) -> int:
+    return int(mix(tokens ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) if len(tokens) else 0
 
 
 def _map_sets(documents: DataFrame, schema: str, build) -> DataFrame:
@@ -85,11 +103,6 @@ def _map_sets(documents: DataFrame, schema: str, build) -> DataFrame:
     return documents.mapInPandas(run, schema)
 
 
-def _describe(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
-    key = lambda s, salt: int(mix(s ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) if len(s) else 0
-    return ids, [len(s) for s in sets], [key(s, 1) for s in sets], [key(s, 2) for s in sets], [outline(s) for s in sets]
-
-
 def outline(tokens: np.ndarray) -> bytes:
     """A bit for each residue that a token of the set has."""
     bits = np.zeros(OUTLINE_BITS, dtype=np.uint8)
@@ -105,8 +118,11 @@ def _outlines_allow(n: pd.Series, m: pd.Series, a: pd.Series, b: pd.Series) -> p
 
 
 def _group_tokens(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
-    """Prefix tokens with 16 bits that similar documents mostly share: those of the smallest hash."""
-    kept = [s[: missing_allowed(len(s)) + 1] for s in sets if len(s)]
+    """Prefix tokens with 16 bits that similar documents mostly share: those of the smallest hash.
+
+    A third more tokens are counted, since prefixes grow by the frequent tokens they pass over.
+    """
+    kept = [s[: missing_allowed(len(s)) * 4 // 3 + 8] for s in sets if len(s)]
     if not kept:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int16)
     group = np.repeat([int(mix(s[:1])[0] >> np.uint64(49)) for s in kept], [len(s) for s in kept])
@@ -152,30 +168,48 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     ensure_checkpoint_dir(df.sparkSession)
     documents = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = _map_sets(documents, "doc_id long, n long, key long, key2 long, outline binary", _describe).checkpoint()
+    frequent = df.sparkSession.sparkContext.broadcast(frequent_tokens(documents))
+
+    def describe(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
+        parts = [frequent_part(s, frequent.value) for s in sets]
+        return ids, [len(s) for s in sets], [_key(s, 1) for s in sets], [_key(s, 2) for s in sets], parts, [outline(s) for s in sets]
+
+    described = _map_sets(documents, "doc_id long, n long, key long, key2 long, part long, outline binary", describe).checkpoint()
     # Equal sets: only the smallest id of each goes on.
     filled = described.where("n > 0")
     equal = filled.groupBy("key", "key2", "n").agg(F.min("doc_id").alias("first"))
-    first = filled.join(equal, ["key", "key2", "n"]).select("doc_id", "first", "n", "outline").dropDuplicates(["doc_id", "first"]).checkpoint()
+    first = filled.join(equal, ["key", "key2", "n"]).select("doc_id", "first", "n", "part", "outline").dropDuplicates(["doc_id", "first"]).checkpoint()
     outlines = first.where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "n", "outline")
     copies = first.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    frequent = df.sparkSession.sparkContext.broadcast(frequent_tokens(documents))
+    parts = first.where("doc_id = first and part <> 0").dropDuplicates(["doc_id"]).select("part", "doc_id", "n")
+    smallest = parts.groupBy("part").agg(F.min_by(F.struct("doc_id", "n"), F.struct("n", "doc_id")).alias("smallest"))
+    parts = parts.join(smallest, "part").checkpoint()
+    stands_for_part = parts.where("doc_id = smallest.doc_id").select("doc_id", F.lit(True).alias("stands"))
 
     def index(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
         keys = [signatures(s, frequent.value) for s in sets]
-        return np.concatenate(keys).view(np.int64), np.repeat(ids, [len(k) for k in keys])
+        sizes = [(len(rare), len(pairs)) for rare, pairs in keys]
+        return (np.concatenate([k for both in keys for k in both]).view(np.int64), np.repeat(ids, [a + b for a, b in sizes]),
+                np.repeat(np.tile([False, True], len(sizes)), np.ravel(sizes)))
 
     together = Window.partitionBy("signature")
     groups = (
-        _map_sets(documents, "signature long, doc_id long", index)
+        _map_sets(documents, "signature long, doc_id long, paired boolean", index)
         .withColumn("least", F.min("doc_id").over(together)).withColumn("most", F.max("doc_id").over(together)).where("least <> most")
-        .join(first, "doc_id").select("signature", F.col("first").alias("doc_id"), "n").distinct().checkpoint()
+        .join(first.where("doc_id = first").select("doc_id", "n").distinct(), "doc_id").join(stands_for_part, "doc_id", "left")
+        .where("not paired or stands").select("signature", "doc_id", "n").distinct().checkpoint()
     )
-    heads = groups.groupBy("signature").agg(F.min_by(F.struct("doc_id", "n"), "doc_id").alias("head"), F.count("*").alias("size"))
+    # Four members that have nothing in common serve as centres, so few similar documents miss them all.
+    member, mixed = F.struct("doc_id", "n"), F.xxhash64("doc_id")
+    heads = groups.groupBy("signature").agg(
+        F.count("*").alias("size"),
+        F.array(F.min_by(member, "doc_id"), F.max_by(member, "doc_id"), F.min_by(member, mixed), F.max_by(member, mixed)).alias("heads"))
     stars = (
-        groups.join(heads.where("size > 1"), "signature").where(F.col("doc_id") != F.col("head.doc_id")).where(_may_match("n", "head.n"))
-        .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct().checkpoint()
+        groups.join(heads.where("size > 1").select("signature", F.explode(F.array_distinct("heads")).alias("head")), "signature")
+        .where(F.col("doc_id") != F.col("head.doc_id")).where(_may_match("n", "head.n")).select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"))
+        .union(parts.where(F.col("doc_id") != F.col("smallest.doc_id")).where(_may_match("n", "smallest.n")).select("doc_id", "smallest.doc_id"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     )
     links = _similar(stars, documents, outlines).checkpoint()
     joined = connected_components(links)
@@ -193,7 +227,13 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where(_may_match("n", "m")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti").checkpoint()
     )
-    links = links.union(_similar(across, documents, outlines)).union(copies)
+    links = links.union(_similar(across, documents, outlines)).checkpoint()
+    # What is linked to the smallest document of a frequent part may be similar to others with that part.
+    both_ways = links.union(links.select("b", "a"))
+    rest = parts.where(F.col("doc_id") != F.col("smallest.doc_id")).select("doc_id", "n", F.col("smallest.doc_id").alias("a"))
+    near = rest.join(both_ways, "a").join(stands_for_part.select(F.col("doc_id").alias("b")), "b").select(
+        F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).where("a <> b").distinct().join(links, ["a", "b"], "left_anti").checkpoint()
+    links = links.union(_similar(near, documents, outlines)).union(copies)
     found = connected_components(links)
     return described.join(found, described.doc_id == found.node, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
