@@ -13,14 +13,14 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import chain
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from marketpanel.llm.words import spaced_words
 
 # Words whose ids a worker keeps; beyond it the store starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 
 class WordEncoder:
@@ -42,7 +42,7 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [pack(f"<{len(e.ids)}I", *e.ids) for e in encoded]
 
     def _words(self, text: str | None) -> list[str] | None:
         words = spaced_words(text) if text else []

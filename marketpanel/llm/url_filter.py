@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -52,16 +54,20 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 class WordModel:
-    """Word segmentation and class scores from word counts ``word -> (allowed, blocked, other text)``."""
+    """Word segmentation from word counts, and class scores from ``word -> (allowed, blocked)`` counts."""
+
+    def __init__(self, words: dict[str, int]):
+        total = sum(words.values()) + 1
+        self._cost = {w: math.log(total / n) for w, n in words.items()}
+        self._unknown = 2 * math.log(total) + 2
+        self._longest = max(map(len, words), default=1)
+        self._ratio: dict[str, float] = {}
+        self._parts: dict[str, list[str]] = {}
 
-    def __init__(self, counts: dict[str, tuple[int, int, int]]):
-        total = sum(map(sum, counts.values())) + 1
-        self._cost = {w: -math.log(sum(c) / total) for w, c in counts.items() if sum(c)}
-        self._unknown = math.log(total) + 1.0
-        self._longest = max(map(len, self._cost), default=1)
+    def learn_classes(self, counts: dict[str, tuple[int, int]]) -> None:
+        """Smoothed log ratios of the words' shares in blocked and allowed addresses."""
         allowed, blocked = (sum(c[i] for c in counts.values()) + len(counts) + 1 for i in (0, 1))
-        self._ratio = {w: math.log((b + 1) / blocked) - math.log((a + 1) / allowed) for w, (a, b, _) in counts.items()}
-        self._parts: dict[str, list[str]] = {}
+        self._ratio = {w: math.log((b + 1) / blocked) - math.log((a + 1) / allowed) for w, (a, b) in counts.items()}
 
     def segment(self, name: str) -> list[str]:
         """The most probable split of glued words; unknown letters cost more than any known word."""
@@ -69,7 +75,7 @@ class WordModel:
             return self._parts[name]
         best, cut = [0.0], [0]
         for end in range(1, len(name) + 1):
-            options = [(best[end - 1] + self._unknown * 2, end - 1)]
+            options = [(best[end - 1] + self._unknown, end - 1)]
             for start in range(max(0, end - self._longest), end):
                 cost = self._cost.get(name[start:end])
                 if cost is not None:
@@ -96,28 +102,32 @@ class WordModel:
         return sum(self._ratio.get(w, 0.0) for w in self.words(host, path))
 
 
-def fit_word_model(pages: DataFrame, text: Column | None = None, seeds: Sequence[str] = BLOCKED_SEEDS,
-                   vocabulary: int = VOCABULARY) -> WordModel:
-    """Count words over all rows of ``pages`` (columns ``host``, ``path``) and fit the model.
+def fit_word_model(pages: DataFrame, seeds: Sequence[str] = BLOCKED_SEEDS, vocabulary: int = VOCABULARY) -> WordModel:
+    """Count words over all rows of ``pages`` (columns ``host``, ``path``, ``prose``) and fit the model.
 
-    ``text`` may name prose that shows which words exist; it has no part in class scores.
+    Which words exist is read from prose, paths and hyphenated host names, not from names
+    that may be glued.  Addresses with a seed word are the examples of what to block.
     """
-    names = F.split(F.concat_ws(" ", F.regexp_replace("host", r"\.[^.]*$", ""), F.lower("path")), "[^a-z]+")
-    blocked = F.arrays_overlap(names, F.array(*map(F.lit, seeds)))
-    words = pages.select(F.explode(names).alias("word"), blocked.alias("blocked"), F.lit(False).alias("prose"))
-    if text is not None:
-        prose = pages.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word"), F.lit(False), F.lit(True))
-        words = words.union(prose)
-    counts = (
-        words.where("word <> ''").groupBy("word")
-        .agg(F.count_if(~F.col("blocked") & ~F.col("prose")).alias("allowed"), F.count_if("blocked").alias("blocked"),
-             F.count_if("prose").alias("prose"))
-        .orderBy(F.desc(F.col("allowed") + F.col("blocked")), F.desc("prose"), "word").limit(vocabulary)
-    )
-    table = {r.word: (r.allowed, r.blocked, r.prose) for r in counts.toLocalIterator()}
-    for seed in seeds:  # so that glued seed words are found, too
-        table.setdefault(seed, (0, 1, 0))
-    return WordModel(table)
+    hyphenated = F.array_join(F.regexp_extract_all("host", F.lit(r"([a-z]+(?:-[a-z]+)+)"), 1), " ")
+    parts = F.split(F.lower(F.concat_ws(" ", hyphenated, "path", "prose")), "[^a-z]+")
+    words = pages.select(F.explode(parts).alias("word")).where("word <> ''").groupBy("word").count()
+    top = words.orderBy(F.desc("count"), "word").limit(vocabulary)
+    model = WordModel(dict.fromkeys(seeds, 1) | {r["word"]: r["count"] for r in top.toLocalIterator()})
+    shared, blocking = pages.sparkSession.sparkContext.broadcast(model), frozenset(seeds)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: Counter[tuple[str, bool]] = Counter()
+            for host, path in zip(batch["host"], batch["path"], strict=True):
+                own = shared.value.words(host, path)
+                found.update(zip(own, repeat(not blocking.isdisjoint(own))))
+            yield pd.DataFrame([(w, 0 if b else n, n if b else 0) for (w, b), n in found.items()], columns=["word", "allowed", "blocked"])
+
+    classes = pages.select("host", "path").mapInPandas(count, "word string, allowed long, blocked long").groupBy("word").agg(
+        F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+    top = classes.orderBy(F.desc(F.col("allowed") + F.col("blocked")), "word").limit(vocabulary)
+    model.learn_classes({r.word: (r.allowed, r.blocked) for r in top.toLocalIterator()})
+    return model
 
 
 def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], id_col: str = "page_id", url_col: str = "url",
@@ -129,7 +139,7 @@ def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], id_
     url = F.col(url_col)
     parsed = pages.select(F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"),
                           (F.lit(None).cast("string") if text is None else text).alias("prose"))
-    model = fit_word_model(parsed, None if text is None else F.col("prose"))
+    model = fit_word_model(parsed)
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
