@@ -22,7 +22,7 @@ def _correct() -> F.Column:
 
 def baseline_random(seed: int = 42) -> F.Column:
     """A reproducible coin flip per ``(ticker, date)`` from a seeded hash."""
-    return (F.abs(F.xxhash64(F.lit(seed), F.col("ticker"), F.col("date"))) % 2).cast("int")
+    return (F.pmod(F.xxhash64(F.lit(seed), F.col("ticker"), F.col("date")), F.lit(2))).cast("int")
 
 
 def baseline_always_up() -> F.Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.binning import adjusted_range, edge, equal_width_bin
 from marketpanel.functions.columns import clip, correlation
 from marketpanel.functions.quantiles import column_quantiles, exact_quantiles
+from marketpanel.operators.prepare import null_non_finite
 
 
 def dataset_overview(panel: DataFrame) -> DataFrame:
@@ -161,8 +162,16 @@ def coverage_by_day(df: DataFrame) -> DataFrame:
     return df.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ticker").alias("tickers"))
 
 
-def category_counts(df: DataFrame, col: str) -> DataFrame:
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+def category_counts(df: DataFrame, col: str, missing: str = "Unknown") -> DataFrame:
+    """Rows per category, most frequent first; missing ones are a category of their own."""
+    return df.groupBy(F.coalesce(F.col(col), F.lit(missing)).alias(col)).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"))
+
+
+def index_series(index_levels: DataFrame, sessions: DataFrame, first: str, last: str) -> DataFrame:
+    """One finite index level per session date from ``first`` to ``last``; gaps stay gaps."""
+    days = sessions.select(F.col("session_date").alias("date")).where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    levels = null_non_finite(index_levels).where(F.col("level").isNotNull())
+    return levels.join(days, "date", "left_semi").select("date", "level").orderBy("date")
 
 
 def class_balance(frame: DataFrame) -> DataFrame:

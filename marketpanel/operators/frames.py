@@ -161,7 +161,7 @@ def model_frame(panel: DataFrame, fit_before: str | None = None) -> DataFrame:
 
 
 def extended_model_frame(panel: DataFrame) -> DataFrame:
-    """The 22-feature frame: NULLs kept, only the first two lags required."""
+    """The 22-feature frame: NULLs kept but for a missing market cap (0), only the first two lags required."""
     w = series()
     df = basic_features(panel)
     df = ind.log_returns(df, horizons=(1,), spec=w)
@@ -174,6 +174,7 @@ def extended_model_frame(panel: DataFrame) -> DataFrame:
             "log_news_count": F.log1p(F.coalesce(F.col("news_count"), F.lit(0)).cast("double")),
             "has_news": F.coalesce(F.col("has_news"), F.lit(0)).cast("double"),
             "regime_gmm": F.col("regime_gmm").cast("double"),
+            "log_marketcap": F.coalesce(F.col("log_marketcap"), F.lit(0.0)),
         }
     )
     df = encode_category(df, "sector", "sector_encoded").withColumn(

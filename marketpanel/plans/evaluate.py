@@ -47,6 +47,14 @@ def conditional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.conditional_accuracy(ev.rule_predictions(t.test_rows(), RULE_MODELS), t.market())
 
 
+def accuracy_by_sector(spark: SparkSession, data_dir: str, missing: str = "drop") -> DataFrame:
+    """Accuracy of each rule per sector; rows without a sector are dropped or kept as ``Unknown``."""
+    if missing not in ("drop", "keep"):
+        raise ValueError("missing must be 'drop' or 'keep'")
+    found = ev.accuracy_by_sector(rule_predictions(spark, data_dir), "Unknown")
+    return (found if missing == "keep" else found.where("sector <> 'Unknown'")).select("model", "sector", "n", "accuracy")
+
+
 def sector_scorecard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.sector_scorecard(rule_predictions(spark, data_dir))
 
@@ -81,6 +89,10 @@ def sector_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RULE_PREDICTIONS_SQL = f"WITH {RULE_PREDICTIONS} SELECT model, date, ticker, sector, label, prediction FROM preds"
 
+ACCURACY_BY_SECTOR_SQL = f"""WITH {RULE_PREDICTIONS}
+SELECT model, sector, count(*) AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM preds WHERE sector <> 'Unknown' GROUP BY model, sector"""
+
 CONFUSION_MATRIX_SQL = f"""WITH {RULE_PREDICTIONS},
 cells AS (SELECT m.model, l.label, p.prediction FROM (SELECT DISTINCT model FROM preds) m,
           (VALUES (0), (1)) l(label), (VALUES (0), (1)) p(prediction))

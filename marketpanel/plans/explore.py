@@ -16,6 +16,18 @@ from marketpanel.plans.inputs import Inputs
 from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION, FEATURE_ROWS, LABELLED_BARS, SENTIMENT_BY_DAY
 
 
+def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market index as a series of its own over the study's span."""
+    t = Inputs(spark, data_dir)
+    return ex.index_series(t.index_levels, t.sessions, "2016-02-10", "2026-02-09")
+
+
+def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars per sector, those without one as ``Unknown``."""
+    t = Inputs(spark, data_dir)
+    return ex.category_counts(pn.join_company(t.clean_bars(), t.companies(), ["sector"]), "sector")
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return ex.dataset_overview(pn.join_company(t.bars.select("date", "ticker"), t.companies(), ["sector"]))
@@ -224,3 +236,10 @@ bins AS (
 SELECT bins.bin, bins.lo, bins.hi, count(*) AS n, avg(pts.y) AS mean_next_return
 FROM pts JOIN bins ON (pts.x > bins.lo OR (bins.bin = 0 AND pts.x >= bins.lo)) AND pts.x <= bins.hi
 GROUP BY 1, 2, 3"""
+
+INDEX_SERIES_SQL = """SELECT i.date, i.level FROM index_levels i JOIN sessions s ON s.session_date = i.date
+WHERE i.date BETWEEN DATE '2016-02-10' AND DATE '2026-02-09' AND isfinite(i.level)"""
+
+CATEGORY_COUNTS_SQL = f"""WITH {COMPANY_DIMENSION}
+SELECT coalesce(c.sector, 'Unknown') AS sector, count(*) AS n
+FROM bars b LEFT JOIN company c ON c.symbol = b.ticker GROUP BY 1"""

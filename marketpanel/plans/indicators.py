@@ -14,6 +14,7 @@ from marketpanel.operators import indicators as ind
 from marketpanel.operators import panel as pn
 from marketpanel.operators.frames import basic_features
 from marketpanel.operators.prepare import filter_date_range
+from marketpanel.operators import prepare
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import output_path, write_table
 from marketpanel.plans.sql_fragments import CLEAN_BARS, FEATURE_ROWS, LABELLED_BARS, MARKET_RETURN
@@ -146,6 +147,12 @@ def model_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
                      "hl_range", "oc_gap")
 
 
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic feature rows in which every feature is present."""
+    features = model_features_basic(spark, data_dir)
+    return prepare.complete_cases(features, features.columns, [c for c in features.columns if c not in _KEYS])
+
+
 def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).labelled_bars().select(*_KEYS, "next_return", "target")
 
@@ -375,6 +382,10 @@ SELECT date, ticker, lag_return_1, lag_return_2, lag_return_5,
   hl_range, oc_gap
 FROM feats"""
 
+COMPLETE_CASES_SQL = f"""SELECT * FROM ({MODEL_FEATURES_BASIC_SQL})
+WHERE lag_return_1 IS NOT NULL AND lag_return_2 IS NOT NULL AND lag_return_5 IS NOT NULL AND price_to_ma20 IS NOT NULL
+  AND vol_norm IS NOT NULL AND hl_range IS NOT NULL AND oc_gap IS NOT NULL"""
+
 
 def _ewm_step(prev: str, x: str, alpha: float) -> str:
     """One step of the seeded exponential average: NULL rows repeat it, a value ``g`` rows after the previous

@@ -17,7 +17,7 @@ from marketpanel.operators import evaluate as ev
 from marketpanel.operators import models as md
 from marketpanel.operators.frames import CUTOFF, STANDARD_FEATURES, model_frame, sample_rows, validation_tail
 from marketpanel.plans.frames import study_panel
-from marketpanel.sources.tables import output_path, write_table
+from marketpanel.sources.tables import output_path, stable_path, write_table
 
 LOGISTIC_C = 0.00163
 SWEEP_CS = [0.001, 0.01, 0.1, 1.0, 10.0]
@@ -25,9 +25,9 @@ TREE_DEPTHS = list(range(2, 40))
 TOP_FEATURES = 12
 
 
-# Fitted models and prepared frames, kept per Spark application and input folder so
-# that jobs sharing a model (benchmark, sector evaluation, importances, attributions)
-# fit it once.
+# Fitted models and prepared frames, kept per Spark application and state of the input folder
+# so that jobs sharing a model (benchmark, sector evaluation, importances, attributions)
+# fit it once.  Entries for an earlier state of the folder are released.
 _STORE: dict[tuple, object] = {}
 
 MODELS = {
@@ -41,7 +41,15 @@ SCALED = {"logistic"}
 
 
 def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), *parts)
+    folder = (spark.sparkContext.applicationId, stable_path(data_dir))
+    files = spark.read.format("binaryFile").load(os.path.join(data_dir, "*.parquet")).select("path", "length", "modificationTime")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    state = tuple(str(v) for v in state)
+    for old in [k for k in _STORE if k[:2] == folder and k[2] != state]:
+        entry = _STORE.pop(old)
+        for frame in entry if isinstance(entry, tuple) else ():
+            frame.unpersist()
+    return (*folder, state, *parts)
 
 
 def prepared(spark: SparkSession, data_dir: str, scaled: bool = False):

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.operators import panel as pn
 from marketpanel.operators.news import SENTIMENT_COLUMNS, join_sentiment
 from marketpanel.operators.prepare import BAR_COLUMNS, null_non_finite, require_columns
 from marketpanel.plans.inputs import Inputs
-from marketpanel.sources.tables import REQUIRED, audit_input, output_path, write_table
+from marketpanel.sources.tables import REQUIRED, output_path, write_table
 from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION
 
 log = logging.getLogger("marketpanel")
@@ -30,11 +30,12 @@ def ingest_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     raw = Inputs(spark, data_dir).bars
     require_columns(raw, REQUIRED["bars"])
-    report = audit_input(raw, REQUIRED["bars"])
-    log.info("bars ingest: %d rows, missing columns %s", report["rows"], report["missing_columns"])
-    clean = null_non_finite(raw.select(*BAR_COLUMNS))
+    report = Observation("bars")
+    clean = null_non_finite(raw.select(*BAR_COLUMNS).observe(report, F.count("*").alias("rows"), F.count("close").alias("closes")))
     path = out_dir or output_path(spark, "clean_bars", data_dir)
-    return write_table(clean, path)
+    stored = write_table(clean, path)
+    log.warning("ingested %(rows)d bars, %(closes)d of them with a close", report.get)
+    return stored
 
 
 def densify_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

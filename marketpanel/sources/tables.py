@@ -69,8 +69,14 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
+    """Read ``{data_dir}/{name}.parquet`` with its declared schema.
+
+    A declared column that the files lack raises an error; the schema alone would fill it with NULL.
+    """
     path = os.path.join(data_dir, f"{name}.parquet")
+    missing = sorted(set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
@@ -123,9 +129,14 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(root, "marketpanel")
 
 
+def stable_path(path: str) -> str:
+    """A path that does not depend on the working directory; addresses with a scheme stay as they are."""
+    return path if "://" in path or path.startswith("file:") else os.path.abspath(path)
+
+
 def output_path(spark: SparkSession, name: str, source: str) -> str:
     """Per-source output location, so runs over different inputs never share a table."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(stable_path(source).encode()).hexdigest()[:12]
     return os.path.join(output_root(spark), name, tag)
 
 

@@ -10,7 +10,6 @@ stops, which suits a scheduled batch run as well as a long-lived stream.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,17 +47,17 @@ def resumable_scoring(
     sink: str,
     checkpoint: str,
     scorer_factory=None,
-    files_per_batch: int = 1,
-    glob: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score every headline file under ``source`` not yet scored, append to ``sink``, return the sink.
 
-    ``source`` is a folder of Parquet headline files (``glob`` narrows which);
-    ``checkpoint`` must live on storage shared by the cluster.
+    ``source`` is a folder of Parquet headline files or a pattern of files and folders;
+    ``checkpoint`` must live on storage shared by the cluster.  A batch takes all files that
+    have arrived unless ``files_per_batch`` says otherwise.
     """
-    reader = spark.readStream.schema(SCHEMAS["headlines"]).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SCHEMAS["headlines"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = scored_stream(reader.parquet(source), scorer_factory).select(*SCORED_COLUMNS)
     query = (
         stream.writeStream.format("parquet")
@@ -72,21 +71,10 @@ def resumable_scoring(
     return spark.read.schema(stream.schema).parquet(sink)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), else the output folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        return output_path(spark, "stream_checkpoints", "")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "marketpanel-streams")
-
-
 def resumable_news_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the headline files of ``data_dir`` through scoring; a rerun only scores new files."""
+    """Stream the headline files of ``data_dir`` through scoring; a rerun only scores new files.
+
+    Progress lies inside the output folder, so a removed output is rebuilt in full.
+    """
     sink = output_path(spark, "scored_headlines", data_dir)
-    # A checkpoint belongs to its sink: keyed by the sink's full path, a run writing to another
-    # output folder starts its own progress instead of resuming one that filled a different sink.
-    tag = hashlib.sha1(os.path.abspath(sink).encode()).hexdigest()[:16]
-    ckpt = os.path.join(checkpoint_root(spark), "scored_headlines", tag)
-    return resumable_scoring(spark, data_dir, sink, ckpt, glob="headlines*.parquet")
+    return resumable_scoring(spark, os.path.join(data_dir, "headlines*.parquet"), sink, os.path.join(sink, "_progress"))

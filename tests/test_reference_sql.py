@@ -15,6 +15,10 @@ TABLES = [
 ]
 
 CASES = [
+    ("index_series", explore.index_series, explore.INDEX_SERIES_SQL, ["date"]),
+    ("category_counts", explore.category_counts, explore.CATEGORY_COUNTS_SQL, ["sector"]),
+    ("accuracy_by_sector", evaluate.accuracy_by_sector, evaluate.ACCURACY_BY_SECTOR_SQL, ["model", "sector"]),
+    ("complete_cases", indicators.complete_cases, indicators.COMPLETE_CASES_SQL, ["date", "ticker"]),
     ("simple_returns", indicators.simple_returns, indicators.SIMPLE_RETURNS_SQL, ["date", "ticker"]),
     ("log_returns", indicators.log_returns, indicators.LOG_RETURNS_SQL, ["date", "ticker"]),
     ("bar_shape", indicators.bar_shape, indicators.BAR_SHAPE_SQL, ["date", "ticker"]),
