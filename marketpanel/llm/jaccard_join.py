@@ -120,9 +120,10 @@ def _outlines_allow(n: pd.Series, m: pd.Series, a: pd.Series, b: pd.Series) -> p
 def _group_tokens(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
     """Prefix tokens with 16 bits that similar documents mostly share: those of the smallest hash.
 
-    A third more tokens are counted, since prefixes grow by the frequent tokens they pass over.
+    A third more tokens are counted, and 128 at least, since prefixes grow by the frequent tokens
+    they pass over, and short texts may consist of little else.
     """
-    kept = [s[: missing_allowed(len(s)) * 4 // 3 + 8] for s in sets if len(s)]
+    kept = [s[: max(missing_allowed(len(s)) * 4 // 3 + 8, 128)] for s in sets if len(s)]
     if not kept:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int16)
     group = np.repeat([int(mix(s[:1])[0] >> np.uint64(49)) for s in kept], [len(s) for s in kept])
