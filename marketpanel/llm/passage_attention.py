@@ -29,7 +29,7 @@ ATTENTION = 12
 EPOCHS = 40
 
 # The fitting sample: labelled documents at most, and bytes of text that one of them may have.
-SAMPLE_DOCUMENTS = 4_000
+SAMPLE_DOCUMENTS = 2_000
 SAMPLE_TEXT_BYTES = 1 << 18
 
 
@@ -103,9 +103,10 @@ class AttentionModel:
         }
 
     def fit(self, x: np.ndarray, owner: np.ndarray, label: np.ndarray, epochs: int = EPOCHS, batch: int = 64) -> AttentionModel:
-        """Adam over batches of whole documents; ``owner`` must rise from 0."""
+        """Adam over batches of whole documents; ``owner`` must rise from 0, and ``x`` is standardized in place."""
         self.mean, self.scale = x.mean(axis=0), 1 / (x.std(axis=0) + 0.02)
-        x = (x - self.mean) * self.scale
+        x -= self.mean  # in place: the features are most of the memory that fitting takes
+        x *= self.scale
         first = np.searchsorted(owner, np.arange(len(label) + 1))
         rng, step = np.random.default_rng(2), 0
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
