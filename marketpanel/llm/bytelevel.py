@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from marketpanel.llm.words import spaced_words
 
 # Words whose ids a worker keeps; beyond it the store starts afresh.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
