@@ -47,6 +47,10 @@ FREQUENT_TOKENS = 1 << 20
 # Bits of each set's outline, which rules out most unlike pairs before their sets are fetched.
 OUTLINE_BITS = 2048
 
+# Words of 64 bits of the small outline that goes with each index entry, so that most unlike
+# documents of short texts are never paired.
+SKETCH = ("w0", "w1", "w2", "w3")
+
 # Bits of the filter that spares documents without candidates; more documents only weaken it.
 FILTER_BITS = 1 << 23
 
@@ -110,6 +114,12 @@ def outline(tokens: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def sketch(outlines: list[bytes]) -> np.ndarray:
+    """Outlines folded to one column of 64 bits for each name in ``SKETCH``."""
+    bits = np.frombuffer(b"".join(outlines), dtype=np.int64).reshape(len(outlines), -1, len(SKETCH))
+    return np.bitwise_or.reduce(bits, axis=1).T
+
+
 def _outlines_allow(n: pd.Series, m: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two sets can be similar: each bit that only one has is a token that the other lacks."""
     first, second = (np.frombuffer(b"".join(x), dtype=np.uint64).reshape(-1, OUTLINE_BITS // 64) for x in (a, b))
@@ -157,9 +167,15 @@ def _similar(pairs: DataFrame, documents: DataFrame, outlines: DataFrame) -> Dat
     return both.where(F.col("shared") * 100 >= (F.col("n") + F.col("m") - F.col("shared")) * SIMILARITY_PERCENT).select("a", "b")
 
 
-def _may_match(n: str, m: str) -> Column:
-    """Sizes close enough for the similarity."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * SIMILARITY_PERCENT
+def _may_match(one: str, other: str) -> Column:
+    """Whether two sets can be similar by their sizes and small outlines (structs of ``n`` and ``SKETCH``)."""
+    n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
+
+    def alone(a: str, b: str) -> Column:
+        return sum((F.bit_count(F.col(f"{a}.{w}").bitwiseAND(F.bitwise_not(F.col(f"{b}.{w}")))) for w in SKETCH), F.lit(0))
+
+    shared = F.least(n - alone(one, other), m - alone(other, one))
+    return shared * 100 >= (n + m - shared) * SIMILARITY_PERCENT
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,18 +189,20 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def describe(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
         parts = [frequent_part(s, frequent.value) for s in sets]
-        return ids, [len(s) for s in sets], [_key(s, 1) for s in sets], [_key(s, 2) for s in sets], parts, [outline(s) for s in sets]
+        outlines = [outline(s) for s in sets]
+        return ids, [len(s) for s in sets], [_key(s, 1) for s in sets], [_key(s, 2) for s in sets], parts, outlines, *sketch(outlines)
 
-    described = _map_sets(documents, "doc_id long, n long, key long, key2 long, part long, outline binary", describe).checkpoint()
+    columns = "doc_id long, n long, key long, key2 long, part long, outline binary, " + ", ".join(f"{w} long" for w in SKETCH)
+    described = _map_sets(documents, columns, describe).withColumn("set", F.struct("n", *SKETCH)).drop(*SKETCH).checkpoint()
     # Equal sets: only the smallest id of each goes on.
     filled = described.where("n > 0")
     equal = filled.groupBy("key", "key2", "n").agg(F.min("doc_id").alias("first"))
-    first = filled.join(equal, ["key", "key2", "n"]).select("doc_id", "first", "n", "part", "outline").dropDuplicates(["doc_id", "first"]).checkpoint()
+    first = filled.join(equal, ["key", "key2", "n"]).select("doc_id", "first", "n", "part", "outline", "set").dropDuplicates(["doc_id", "first"]).checkpoint()
     outlines = first.where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "n", "outline")
     copies = first.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    parts = first.where("doc_id = first and part <> 0").dropDuplicates(["doc_id"]).select("part", "doc_id", "n")
-    smallest = parts.groupBy("part").agg(F.min_by(F.struct("doc_id", "n"), F.struct("n", "doc_id")).alias("smallest"))
+    parts = first.where("doc_id = first and part <> 0").dropDuplicates(["doc_id"]).select("part", "doc_id", "set")
+    smallest = parts.groupBy("part").agg(F.min_by(F.struct("doc_id", "set"), F.struct("set.n", "doc_id")).alias("smallest"))
     parts = parts.join(smallest, "part").checkpoint()
     stands_for_part = parts.where("doc_id = smallest.doc_id").select("doc_id", F.lit(True).alias("stands"))
 
@@ -198,40 +216,40 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     groups = (
         _map_sets(documents, "signature long, doc_id long, paired boolean", index)
         .withColumn("least", F.min("doc_id").over(together)).withColumn("most", F.max("doc_id").over(together)).where("least <> most")
-        .join(first.where("doc_id = first").select("doc_id", "n").distinct(), "doc_id").join(stands_for_part, "doc_id", "left")
-        .where("not paired or stands").select("signature", "doc_id", "n").distinct().checkpoint()
+        .join(first.where("doc_id = first").select("doc_id", "set").distinct(), "doc_id").join(stands_for_part, "doc_id", "left")
+        .where("not paired or stands").select("signature", "doc_id", "set").distinct().checkpoint()
     )
     # Four members that have nothing in common serve as centres, so few similar documents miss them all.
-    member, mixed = F.struct("doc_id", "n"), F.xxhash64("doc_id")
+    member, mixed = F.struct("doc_id", "set"), F.xxhash64("doc_id")
     heads = groups.groupBy("signature").agg(
         F.count("*").alias("size"),
         F.array(F.min_by(member, "doc_id"), F.max_by(member, "doc_id"), F.min_by(member, mixed), F.max_by(member, mixed)).alias("heads"))
     stars = (
         groups.join(heads.where("size > 1").select("signature", F.explode(F.array_distinct("heads")).alias("head")), "signature")
-        .where(F.col("doc_id") != F.col("head.doc_id")).where(_may_match("n", "head.n")).select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"))
-        .union(parts.where(F.col("doc_id") != F.col("smallest.doc_id")).where(_may_match("n", "smallest.n")).select("doc_id", "smallest.doc_id"))
+        .where(F.col("doc_id") != F.col("head.doc_id")).where(_may_match("set", "head.set")).select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"))
+        .union(parts.where(F.col("doc_id") != F.col("smallest.doc_id")).where(_may_match("set", "smallest.set")).select("doc_id", "smallest.doc_id"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     )
     links = _similar(stars, documents, outlines).checkpoint()
     joined = connected_components(links)
 
     placed = groups.join(joined, groups.doc_id == joined.node, "left").select(
-        "signature", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+        "signature", "doc_id", "set", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("signature").agg(F.min_by("component", F.struct("doc_id")).alias("main"), F.min("component").alias("low"),
                                            F.max("component").alias("high")).where("low <> high").select("signature", "main")
     placed = placed.join(split, "signature").checkpoint()
     # A member outside the head's component meets all others that are apart from it, each pair once.
-    other = placed.select("signature", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("apart"))
+    other = placed.select("signature", F.col("doc_id").alias("b"), F.col("set").alias("other"), F.col("component").alias("apart"))
     across = (
         placed.where("component <> main").join(other, "signature")
         .where((F.col("component") != F.col("apart")) & ((F.col("apart") == F.col("main")) | (F.col("doc_id") > F.col("b"))))
-        .where(_may_match("n", "m")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+        .where(_may_match("set", "other")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti").checkpoint()
     )
     links = links.union(_similar(across, documents, outlines)).checkpoint()
     # What is linked to the smallest document of a frequent part may be similar to others with that part.
     both_ways = links.union(links.select("b", "a"))
-    rest = parts.where(F.col("doc_id") != F.col("smallest.doc_id")).select("doc_id", "n", F.col("smallest.doc_id").alias("a"))
+    rest = parts.where(F.col("doc_id") != F.col("smallest.doc_id")).select("doc_id", F.col("smallest.doc_id").alias("a"))
     near = rest.join(both_ways, "a").join(stands_for_part.select(F.col("doc_id").alias("b")), "b").select(
         F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).where("a <> b").distinct().join(links, ["a", "b"], "left_anti").checkpoint()
     links = links.union(_similar(near, documents, outlines)).union(copies)
