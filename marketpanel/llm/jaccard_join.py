@@ -75,13 +75,17 @@ def split_classes(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     return tokens[~common], tokens[common]
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of a sorted set: single rare tokens, and pairs of frequent ones if those do not suffice."""
+def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of a sorted set: single rare tokens, and pairs of frequent ones if those do not suffice.
+
+    The last array tells how many tokens come before each key's first one in the global order.
+    """
     prefix = missing_allowed(len(tokens)) + 1
     rare, common = split_classes(tokens, frequent)
     shared = common[: max(prefix + 1 - len(rare), 0)] if len(rare) < prefix else common[:0]
     first, second = np.triu_indices(len(shared), 1)
-    return rare[:prefix], mix(shared[first] * np.uint64(3) + mix(shared[second]))
+    before = np.concatenate([np.arange(min(len(rare), prefix)), len(rare) + first])
+    return rare[:prefix], mix(shared[first] * np.uint64(3) + mix(shared[second])), before
 
 
 def frequent_part(tokens: np.ndarray, frequent: np.ndarray) -> int:
@@ -167,14 +171,21 @@ def _similar(pairs: DataFrame, documents: DataFrame, outlines: DataFrame) -> Dat
     return both.where(F.col("shared") * 100 >= (F.col("n") + F.col("m") - F.col("shared")) * SIMILARITY_PERCENT).select("a", "b")
 
 
-def _may_match(one: str, other: str) -> Column:
-    """Whether two sets can be similar by their sizes and small outlines (structs of ``n`` and ``SKETCH``)."""
+def _may_match(one: str, other: str, before: Column | None = None, other_before: Column | None = None) -> Column:
+    """Whether two sets can be similar by their sizes and small outlines (structs of ``n`` and ``SKETCH``).
+
+    With the numbers of tokens before a shared key, only pairs pass that can be similar if it holds
+    their first shared token.  Similar sets meet in that key too, so none is lost.
+    """
     n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
 
     def alone(a: str, b: str) -> Column:
         return sum((F.bit_count(F.col(f"{a}.{w}").bitwiseAND(F.bitwise_not(F.col(f"{b}.{w}")))) for w in SKETCH), F.lit(0))
 
-    shared = F.least(n - alone(one, other), m - alone(other, one))
+    most = [n - alone(one, other), m - alone(other, one)]
+    if before is not None:
+        most += [n - before, m - other_before]
+    shared = F.least(*most)
     return shared * 100 >= (n + m - shared) * SIMILARITY_PERCENT
 
 
@@ -208,25 +219,25 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def index(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
         keys = [signatures(s, frequent.value) for s in sets]
-        sizes = [(len(rare), len(pairs)) for rare, pairs in keys]
-        return (np.concatenate([k for both in keys for k in both]).view(np.int64), np.repeat(ids, [a + b for a, b in sizes]),
-                np.repeat(np.tile([False, True], len(sizes)), np.ravel(sizes)))
+        sizes = [(len(rare), len(pairs)) for rare, pairs, _ in keys]
+        return (np.concatenate([k for rare, pairs, _ in keys for k in (rare, pairs)]).view(np.int64), np.repeat(ids, [a + b for a, b in sizes]),
+                np.repeat(np.tile([False, True], len(sizes)), np.ravel(sizes)), np.concatenate([before for *_, before in keys]))
 
     together = Window.partitionBy("signature")
     groups = (
-        _map_sets(documents, "signature long, doc_id long, paired boolean", index)
+        _map_sets(documents, "signature long, doc_id long, paired boolean, before int", index)
         .withColumn("least", F.min("doc_id").over(together)).withColumn("most", F.max("doc_id").over(together)).where("least <> most")
         .join(first.where("doc_id = first").select("doc_id", "set").distinct(), "doc_id").join(stands_for_part, "doc_id", "left")
-        .where("not paired or stands").select("signature", "doc_id", "set").distinct().checkpoint()
+        .where("not paired or stands").select("signature", "doc_id", "before", "set").distinct().checkpoint()
     )
     # Four members that have nothing in common serve as centres, so few similar documents miss them all.
-    member, mixed = F.struct("doc_id", "set"), F.xxhash64("doc_id")
+    member, mixed = F.struct("doc_id", "before", "set"), F.xxhash64("doc_id")
     heads = groups.groupBy("signature").agg(
         F.count("*").alias("size"),
         F.array(F.min_by(member, "doc_id"), F.max_by(member, "doc_id"), F.min_by(member, mixed), F.max_by(member, mixed)).alias("heads"))
     stars = (
         groups.join(heads.where("size > 1").select("signature", F.explode(F.array_distinct("heads")).alias("head")), "signature")
-        .where(F.col("doc_id") != F.col("head.doc_id")).where(_may_match("set", "head.set")).select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"))
+        .where(F.col("doc_id") != F.col("head.doc_id")).where(_may_match("set", "head.set", F.col("before"), F.col("head.before"))).select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"))
         .union(parts.where(F.col("doc_id") != F.col("smallest.doc_id")).where(_may_match("set", "smallest.set")).select("doc_id", "smallest.doc_id"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     )
@@ -234,16 +245,16 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     joined = connected_components(links)
 
     placed = groups.join(joined, groups.doc_id == joined.node, "left").select(
-        "signature", "doc_id", "set", F.coalesce("component", "doc_id").alias("component"))
+        "signature", "doc_id", "before", "set", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("signature").agg(F.min_by("component", F.struct("doc_id")).alias("main"), F.min("component").alias("low"),
                                            F.max("component").alias("high")).where("low <> high").select("signature", "main")
     placed = placed.join(split, "signature").checkpoint()
     # A member outside the head's component meets all others that are apart from it, each pair once.
-    other = placed.select("signature", F.col("doc_id").alias("b"), F.col("set").alias("other"), F.col("component").alias("apart"))
+    other = placed.select("signature", F.col("doc_id").alias("b"), F.col("set").alias("other"), F.col("before").alias("other_before"), F.col("component").alias("apart"))
     across = (
         placed.where("component <> main").join(other, "signature")
         .where((F.col("component") != F.col("apart")) & ((F.col("apart") == F.col("main")) | (F.col("doc_id") > F.col("b"))))
-        .where(_may_match("set", "other")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+        .where(_may_match("set", "other", F.col("before"), F.col("other_before"))).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti").checkpoint()
     )
     links = links.union(_similar(across, documents, outlines)).checkpoint()
