@@ -38,7 +38,7 @@ from marketpanel.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
-# A token is frequent if it occurs in more than this many unlike groups of documents.  At most
+# A token is frequent if it occurs in more than about this many unlike groups of documents.  At most
 # FREQUENT_TOKENS of them, the most frequent, are sent to the tasks; the class of a token
 # changes only how it is indexed, never which documents are found.
 FREQUENT_GROUPS = 24
@@ -132,22 +132,27 @@ def _outlines_allow(n: pd.Series, m: pd.Series, a: pd.Series, b: pd.Series) -> p
 
 
 def _group_tokens(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
-    """Prefix tokens with 16 bits that similar documents mostly share: those of the smallest hash.
+    """Prefix tokens, each with one of 64 bits set: similar documents mostly share it, as it is drawn from their smallest hash.
 
     A third more tokens are counted, and 128 at least, since prefixes grow by the frequent tokens
     they pass over, and short texts may consist of little else.
     """
     kept = [s[: max(missing_allowed(len(s)) * 4 // 3 + 8, 128)] for s in sets if len(s)]
     if not kept:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int16)
-    group = np.repeat([int(mix(s[:1])[0] >> np.uint64(49)) for s in kept], [len(s) for s in kept])
-    return np.concatenate(kept).view(np.int64), group.astype(np.int16)
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    near = np.array([np.uint64(1) << (mix(s[:1])[0] >> np.uint64(58)) for s in kept], dtype=np.uint64)
+    return np.concatenate(kept).view(np.int64), np.repeat(near, [len(s) for s in kept]).view(np.int64)
 
 
 def frequent_tokens(documents: DataFrame) -> np.ndarray:
-    """Sorted hashes of the tokens that lie in the prefixes of many unlike documents."""
-    counts = _map_sets(documents, "token long, near short", _group_tokens).groupBy("token").agg(F.countDistinct("near").alias("groups"))
-    top = counts.where(F.col("groups") > FREQUENT_GROUPS).orderBy(F.desc("groups"), "token").limit(FREQUENT_TOKENS)
+    """Sorted hashes of the tokens that lie in the prefixes of many unlike documents.
+
+    Groups are estimated by the bits they set, so one small state for each token is shuffled once.
+    """
+    counts = _map_sets(documents, "token long, near long", _group_tokens).groupBy("token").agg(
+        F.bit_count(F.bit_or("near")).alias("groups"), F.count("*").alias("documents"))
+    bits = 64 * (1 - (63 / 64) ** FREQUENT_GROUPS)  # expected of that many groups
+    top = counts.where(F.col("groups") > bits).orderBy(F.desc("groups"), F.desc("documents"), "token").limit(FREQUENT_TOKENS)
     return np.sort(top.toPandas()["token"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
