@@ -9,8 +9,9 @@ losing any pair of similar documents.
 
 Documents that consist mostly of frequent tokens and share no rare one overlap only in their
 frequent parts.  Of those with the same frequent part, the smallest is similar to whatever
-any of them is similar to, so only it is indexed by pairs; the others are compared with it
-and with what it is linked to.
+any of them is similar to, so only it is indexed by pairs and the others are compared with it.
+Those still apart from it are also compared with every such smallest document that it is
+similar to, for which it meets them all, linked already or not.
 
 Groups are first linked to a few of their members.  Only documents that are still apart
 after that are compared across a group, so large groups of copies cost one comparison for
@@ -249,6 +250,14 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     links = _similar(stars, documents, outlines).checkpoint()
     joined = connected_components(links)
 
+    # Documents that are not yet in the component of the smallest one of their frequent part, ``a``.
+    component_of = lambda c: joined.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
+    strays = (
+        parts.where(F.col("doc_id") != F.col("smallest.doc_id")).select("doc_id", "set", F.col("smallest.doc_id").alias("a"))
+        .join(component_of("doc_id"), "doc_id", "left").join(component_of("a"), "a", "left")
+        .where(F.coalesce("doc_id_component", "doc_id") != F.coalesce("a_component", "a")).select("doc_id", "set", "a").checkpoint()
+    )
+
     placed = groups.join(joined, groups.doc_id == joined.node, "left").select(
         "signature", "doc_id", "before", "set", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("signature").agg(F.min_by("component", F.struct("doc_id")).alias("main"), F.min("component").alias("low"),
@@ -259,15 +268,23 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     across = (
         placed.where("component <> main").join(other, "signature")
         .where((F.col("component") != F.col("apart")) & ((F.col("apart") == F.col("main")) | (F.col("doc_id") > F.col("b"))))
-        .where(_may_match("set", "other", F.col("before"), F.col("other_before"))).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-        .join(stars, ["a", "b"], "left_anti").checkpoint()
+        .where(_may_match("set", "other", F.col("before"), F.col("other_before"))).select("doc_id", "b")
+    )
+    # The smallest document of a part with others apart from it meets those of all parts, also within its component.
+    others = groups.select("signature", F.col("doc_id").alias("b"), F.col("set").alias("other"), F.col("before").alias("other_before"))
+    around = (
+        groups.join(strays.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi").join(others, "signature").where("doc_id <> b")
+        .where(_may_match("set", "other", F.col("before"), F.col("other_before"))).select("doc_id", "b").distinct()
+        .join(stands_for_part.select(F.col("doc_id").alias("b")), "b", "left_semi").select("doc_id", "b")
     )
-    links = links.union(_similar(across, documents, outlines)).checkpoint()
-    # What is linked to the smallest document of a frequent part may be similar to others with that part.
+    met = across.union(around).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct().join(
+        stars, ["a", "b"], "left_anti").checkpoint()
+    links = links.union(_similar(met, documents, outlines)).checkpoint()
+    # What is similar to the smallest document of a frequent part may be similar to others with that part.
     both_ways = links.union(links.select("b", "a"))
-    rest = parts.where(F.col("doc_id") != F.col("smallest.doc_id")).select("doc_id", F.col("smallest.doc_id").alias("a"))
-    near = rest.join(both_ways, "a").join(stands_for_part.select(F.col("doc_id").alias("b")), "b").select(
-        F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).where("a <> b").distinct().join(links, ["a", "b"], "left_anti").checkpoint()
+    stands = parts.where(F.col("doc_id") == F.col("smallest.doc_id")).select(F.col("doc_id").alias("b"), F.col("set").alias("other"))
+    near = strays.join(both_ways, "a").join(stands, "b").where(_may_match("set", "other")).select(
+        F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct().join(links, ["a", "b"], "left_anti").checkpoint()
     links = links.union(_similar(near, documents, outlines)).union(copies)
     found = connected_components(links)
     return described.join(found, described.doc_id == found.node, "left").select(

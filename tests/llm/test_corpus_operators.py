@@ -82,6 +82,22 @@ def test_near_duplicates_equal_all_pairs(spark, documents, texts, monkeypatch, f
         assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), want[row.doc_id])
 
 
+def test_texts_made_mostly_of_a_frequent_line_keep_their_links(spark, monkeypatch):
+    """Two texts with the same frequent words may be unlike, and one of them linked to the other only through a third."""
+    monkeypatch.setattr(jaccard_join, "FREQUENT_GROUPS", 1.5)
+    rng = np.random.default_rng(7)
+    texts = []
+    for family in range(40):  # made-up licence lines, each with its own words, in random orders of ids
+        line = [f"f{family}w{i}" for i in range(34)]
+        # Words dropped at the start and at the end, and own words added; the last five only make the line frequent.
+        cuts = [(0, 0, 8), (0, 0, 6), (0, 1, 0), (1, 0, 0), (1, 1, 0), (2, 0, 0), (0, 2, 0), (1, 2, 0), (2, 1, 0), (3, 0, 0), (0, 3, 2)] + [(0, 0, 60)] * 5
+        texts += [" ".join(line[a : 34 - b] + [f"f{family}own{n}x{i}" for i in range(more)]) for n, (a, b, more) in enumerate(cuts)]
+    made = dict(zip(rng.permutation(len(texts)).tolist(), texts))
+    want = _components({i: _shingles(t) for i, t in made.items()})
+    rows = jaccard_join.near_duplicates(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == want
+
+
 def test_repeated_windows_equal_a_scan_in_order(documents, texts):
     seen, want = set(), {}
     for doc_id in sorted(texts):
