@@ -11,8 +11,8 @@ Before that, a thin sample of word runs (each window's run of smallest hash) sho
 windows can occur twice at all, so most of the corpus is never shuffled.
 
 Defined results: a NULL or empty text has no words and loses none.  A text shorter than a
-window is left alone.  Rows that repeat an id count as one document, not as copies of each
-other.
+window is left alone.  Rows with the same id and text count as one document, not as copies of
+each other; rows that share only the id are documents of their own, in the order of a hash.
 """
 
 from __future__ import annotations
@@ -92,10 +92,13 @@ def _replicas(count: str) -> F.Column:
 
 
 def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, begin, end``: word positions covered by a window that also starts earlier in the corpus."""
+    """``doc_id, version, begin, end``: word positions covered by a window that also starts earlier in the corpus.
+
+    ``version`` is a hash of the text, which tells rows apart that share an id.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    documents = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    documents = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     anchors = documents.select("text").mapInPandas(_anchor_rows, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
     slots = anchors.where("times > 1").select(F.pmod("anchor", F.lit(ANCHOR_BITS)).alias("slot"))
     table = bit_table(slots, ANCHOR_BITS)
@@ -109,20 +112,20 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 if maybe.any():
                     at = np.flatnonzero(maybe)
                     windows, first, times = np.unique(hash_runs(words, WINDOW_WORDS)[at], return_index=True, return_counts=True)
-                    yield pd.DataFrame({"window": windows.view(np.int64), "doc_id": batch["doc_id"].iat[i], "start": at[first].astype(np.int32), "again": times > 1})
+                    yield pd.DataFrame({"window": windows.view(np.int64), "doc_id": batch["doc_id"].iat[i], "version": batch["version"].iat[i], "start": at[first].astype(np.int32), "again": times > 1})
 
         return _in_chunks(own())
 
     same = Window.partitionBy("window")
     placed = (
-        documents.mapInPandas(candidates, "window long, doc_id long, start int, again boolean")
-        .withColumn("owner", F.min(F.struct("doc_id", "start")).over(same)).withColumn("documents", F.count("*").over(same))
+        documents.mapInPandas(candidates, "window long, doc_id long, version long, start int, again boolean")
+        .withColumn("owner", F.min(F.struct("doc_id", "version", "start")).over(same)).withColumn("documents", F.count("*").over(same))
         .where("documents > 1 or again")
-        .select("doc_id", "start", F.pmod(F.xxhash64("owner.doc_id"), F.lit(shards)).cast("int").alias("shard"),
-                ((F.col("doc_id") == F.col("owner.doc_id")) & (F.col("start") == F.col("owner.start"))).alias("first"),
+        .select("doc_id", "version", "start", F.pmod(F.xxhash64("owner.doc_id"), F.lit(shards)).cast("int").alias("shard"),
+                (F.struct("doc_id", "version", "start") == F.col("owner")).alias("first"),
                 _replicas("documents").alias("replicas"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "shard", "first", "replicas")).alias("windows"))
-        .select("doc_id", *[F.col(f"windows.{c}").alias(c) for c in ("start", "shard", "first", "replicas")])
+        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "shard", "first", "replicas")).alias("windows"))
+        .select("doc_id", "version", *[F.col(f"windows.{c}").alias(c) for c in ("start", "shard", "first", "replicas")])
     )
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,14 +133,14 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for batch, i, words in _each(batches):
                 rows = _passages(words, *(np.asarray(batch[c].iat[i]) for c in ("start", "shard", "first", "replicas")), int(batch["doc_id"].iat[i]))
                 if rows:
-                    yield pd.DataFrame(rows, columns=["shard", "replica", "first", "begin", "words"]).assign(doc_id=batch["doc_id"].iat[i])
+                    yield pd.DataFrame(rows, columns=["shard", "replica", "first", "begin", "words"]).assign(doc_id=batch["doc_id"].iat[i], version=batch["version"].iat[i])
 
         for chunk in _in_chunks(own(), 2_000):
             yield chunk
 
-    schema = "shard int, replica int, first boolean, begin int, words array<long>, doc_id long"
-    return documents.join(placed, "doc_id").mapInPandas(passages, schema).groupBy("shard", "replica").applyInPandas(
-        _match, "doc_id long, begin long, end long")
+    schema = "shard int, replica int, first boolean, begin int, words array<long>, doc_id long, version long"
+    return documents.join(placed, ["doc_id", "version"]).mapInPandas(passages, schema).groupBy("shard", "replica").applyInPandas(
+        _match, "doc_id long, version long, begin long, end long")
 
 
 def _passages(words: np.ndarray, start: np.ndarray, shard: np.ndarray, first: np.ndarray, replicas: np.ndarray, doc_id: int) -> list[tuple]:
@@ -173,11 +176,11 @@ def _match(rows: pd.DataFrame) -> pd.DataFrame:
     for words in rows.loc[rows["first"], "words"]:
         automaton.add(words.tolist())
     found = [
-        (doc_id, begin + start, begin + end)
-        for doc_id, begin, words in rows.loc[~rows["first"], ["doc_id", "begin", "words"]].itertuples(index=False)
+        (doc_id, version, begin + start, begin + end)
+        for doc_id, version, begin, words in rows.loc[~rows["first"], ["doc_id", "version", "begin", "words"]].itertuples(index=False)
         for start, end in automaton.spans(words.tolist(), WINDOW_WORDS)
     ]
-    return pd.DataFrame(found, columns=["doc_id", "begin", "end"], dtype="int64")
+    return pd.DataFrame(found, columns=["doc_id", "version", "begin", "end"], dtype="int64")
 
 
 def remove_spans(df: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,11 +211,11 @@ def remove_spans(df: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_c
             out.append((kept, len(words), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    key, none = "__spans_of", F.array().cast("array<bigint>")
-    lists = spans.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
+    key, version, none = "__spans_of", "__version", F.array().cast("array<bigint>")
+    lists = spans.groupBy(F.col("doc_id").alias(key), F.col("version").alias(version)).agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
     marked = df.withColumn("__maybe", F.coalesce(touched(slot_of(id_col, DOCUMENT_BITS)), F.lit(False)))
-    met = marked.where("__maybe").join(lists, F.col(id_col) == F.col(key), "left").withColumns(
-        {"__begin": F.coalesce("__spans.begin", none), "__end": F.coalesce("__spans.end", none)}).drop(key, "__spans")
+    met = marked.where("__maybe").join(lists, (F.col(id_col) == F.col(key)) & (F.xxhash64(text_col) == F.col(version)), "left").withColumns(
+        {"__begin": F.coalesce("__spans.begin", none), "__end": F.coalesce("__spans.end", none)}).drop(key, version, "__spans")
     whole = marked.where("not __maybe").withColumns({"__begin": none, "__end": none})
     result = met.unionByName(whole).withColumn("__clean", clean(F.col(text_col), F.col("__begin"), F.col("__end")))
     return result.withColumns({text_col: F.col("__clean.text"), "n_words": F.col("__clean.n_words"), "n_removed": F.col("__clean.n_removed")}).drop(

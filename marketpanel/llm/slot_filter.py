@@ -31,13 +31,23 @@ def contains(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (table[slot // 64] >> (slot % 64)) & 1 == 1
 
 
-def drop_ids(df: DataFrame, ids: DataFrame, id_col: str = "doc_id", bits: int = 1 << 23) -> DataFrame:
-    """``df`` without the rows whose id is in ``ids`` (one column of that name); only rows that may be are shuffled."""
+def _marked(df: DataFrame, ids: DataFrame, id_col: str, bits: int) -> DataFrame:
+    """``df`` with ``__maybe``: whether a row's id may be in ``ids``."""
     table = df.sparkSession.sparkContext.broadcast(bit_table(ids.select(slot_of(id_col, bits).alias("slot")), bits))
 
     @F.pandas_udf("boolean")
     def maybe(slot: pd.Series) -> pd.Series:
         return pd.Series(contains(table.value, slot.to_numpy(dtype=np.int64)))
 
-    marked = df.withColumn("__maybe", maybe(slot_of(id_col, bits)))
+    return df.withColumn("__maybe", maybe(slot_of(id_col, bits)))
+
+
+def drop_ids(df: DataFrame, ids: DataFrame, id_col: str = "doc_id", bits: int = 1 << 23) -> DataFrame:
+    """``df`` without the rows whose id is in ``ids`` (one column of that name); only rows that may be are shuffled."""
+    marked = _marked(df, ids, id_col, bits)
     return marked.where("not __maybe").union(marked.where("__maybe").join(ids, id_col, "left_anti").select(marked.columns)).drop("__maybe")
+
+
+def keep_ids(df: DataFrame, ids: DataFrame, id_col: str = "doc_id", bits: int = 1 << 23) -> DataFrame:
+    """The rows of ``df`` whose id is in ``ids`` (one column of that name); only rows that may be are shuffled."""
+    return _marked(df, ids, id_col, bits).where("__maybe").join(ids, id_col, "left_semi").select(df.columns)

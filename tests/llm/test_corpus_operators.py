@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketpanel.llm import (cutting_stock, jaccard_join, neighbours, order_minhash, packing, passage_attention, piece_codec,
                              repeated_passages, rule_ledger, secret_scan, token_counts, url_filter)
 
@@ -112,6 +113,20 @@ def test_repeated_windows_equal_a_scan_in_order(documents, texts):
     assert {r.doc_id: ((r.text or "").encode().split(), r.n_removed) for r in rows} == want
 
 
+def test_rows_that_repeat_an_id(spark):
+    """Made-up texts: a row delivered twice, and two texts of different lengths under one id."""
+    words = [f"w{i}" for i in range(400)]
+    long, short, other = " ".join(words[:100]), " ".join(["x", *words[70:100]]), " ".join(words[200:260])
+    df = spark.createDataFrame([(1, other), (1, other), (2, long), (2, short), (3, long + " end"), (None, "a b"), (None, "c d"), (4, None), (4, None)],
+                               "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, other), (2, short), (3, long + " end"), (None, "a b"), (None, "c d"), (4, None)], key=str)
+    rows = repeated_passages.remove_repeated_passages(df.where("doc_id < 3")).collect()
+    assert [r.text for r in rows if r.doc_id == 1] == [other] * 2
+    # The words that both texts have stay in one of them.
+    assert sorted(r.text for r in rows if r.doc_id == 2) in (sorted([long, "x"]), sorted([" ".join(words[:70]), short]))
+
+
 def test_secret_spans_equal_a_full_scan(spark):
     # Made-up credentials.
     texts = ["", "API_Key = 'abc123xyz' password:12345 Token:\"zz.zz/zz\"", "AKIA" + "A1" * 8 + " AKIAZZ " + "0af" * 9, "the " * 50,
