@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import jaccard_join, neighbours, packing, passage_attention, piece_codec, repeated_passages, rule_ledger, secret_scan, token_counts, url_filter
+from marketpanel.llm import jaccard_join, neighbours, packing, passage_attention, piece_codec, repeated_passages, rule_ledger, secret_scan, source_mix, token_alignment, token_counts, url_filter
 
 BLOCKED_SITES = ("net/", "example.com/de/")
 ALLOWED_SITES = ("example.net/en/", "org/fr/")
@@ -95,3 +95,19 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
+def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with weights 1, 2, 3, 1, 2, ... over the sorted sources takes from each document."""
+    sized = source_mix.measure(read(spark, data_dir, "documents"))
+    ranked = sized.select("source").distinct().orderBy(F.asc_nulls_last("source")).rdd.zipWithIndex()
+    weights = spark.createDataFrame(ranked.map(lambda row: (row[0].source, row[1] % 3 + 1)), "source string, weight long")
+    return source_mix.mix_sources(sized, weights)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where two tokenizers cut every document at the same place, and how usual the tokens that meet there are."""
+    aligned = token_alignment.align(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rated = token_alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
