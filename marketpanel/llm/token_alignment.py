@@ -22,7 +22,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -76,6 +76,12 @@ class Aligner:
         goes_on = f"(?:[{joined}][{_WHITE}]*[^{_WHITE}]*)*" if joined else ""
         self._word = re.compile(f"[{_WHITE}]*[^{_WHITE}]+{goes_on}|[{_WHITE}]+")
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self._a_length = np.zeros(max(self._a_bytes) + 1, dtype=np.int64)
+        self._a_length[list(self._a_bytes)] = list(map(len, self._a_bytes.values()))
+        self._b_length = np.array(list(map(len, self._b_bytes)))
+        # Each id as text, with the mark that follows it inside a group, after its A ids, and after its B ids.
+        ids = range(max(len(self._a_length), len(pieces)))
+        self._inner, self._last_a, self._last_b = (np.array([f"{i}{mark}" for i in ids], dtype=object) for mark in ",|;")
         self._forget()
 
     def _forget(self) -> None:
@@ -85,18 +91,27 @@ class Aligner:
         self._sizes = np.empty((0, 4), dtype=np.int64)  # tokens of either kind, groups, and whether bytes were lost
         self._links, self._firsts = np.empty(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
 
-    def _align(self, word: str, a: list[int], b: list[int]) -> tuple[str, list[int], bool]:
-        """Groups as text, linked ids as numbers, and whether either tokenizer changed the word's bytes."""
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        a_ends = dict(zip(accumulate(map(len, a_bytes)), count(1)))
-        b_ends = dict(zip(accumulate(map(len, b_bytes)), count(1)))
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            to_i, to_j = a_ends[end], b_ends[end]
-            groups.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-            links.append(a[to_i - 1] << 32 | b[to_j - 1])
-            i, j = to_i, to_j
-        return ";".join(groups), links, not b"".join(a_bytes) == b"".join(b_bytes) == word.encode()
+    def _lost(self, word: str, a: list[int], b: list[int]) -> bool:
+        """Whether either tokenizer changed the word's bytes."""
+        return not b"".join([self._a_bytes[i] for i in a]) == b"".join([self._b_bytes[i] for i in b]) == word.encode()
+
+    def _align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Align ids that cover the same bytes: where each group ends in ``b``, its link, and all ids as text.
+
+        The text parts are in the order of the groups, each id followed by its mark.
+        """
+        a_ends = dict(zip(np.cumsum(self._a_length[a]).tolist(), range(1, len(a) + 1)))
+        b_ends = dict(zip(np.cumsum(self._b_length[b]).tolist(), range(1, len(b) + 1)))
+        common = sorted(a_ends.keys() & b_ends.keys())
+        to_a = np.fromiter(map(a_ends.__getitem__, common), dtype=np.int64, count=len(common))
+        to_b = np.fromiter(map(b_ends.__getitem__, common), dtype=np.int64, count=len(common))
+        # A group's A ids stand behind all earlier B ids, its B ids behind its own A ids.
+        parts = np.empty(len(a) + len(b), dtype=object)
+        a_text, b_text = self._inner[a], self._inner[b]
+        a_text[to_a - 1], b_text[to_b - 1] = self._last_a[a[to_a - 1]], self._last_b[b[to_b - 1]]
+        parts[np.arange(len(a)) + np.repeat(np.append(0, to_b)[:-1], np.diff(to_a, prepend=0))] = a_text
+        parts[np.arange(len(b)) + np.repeat(to_a, np.diff(to_b, prepend=0))] = b_text
+        return to_b, a[to_a - 1] << 32 | b[to_b - 1], parts.tolist()
 
     def _learn(self, words: Iterable[str]) -> None:
         if len(self._number) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
@@ -107,18 +122,20 @@ class Aligner:
         of_a = [e.ids for e in self._a.encode_batch_fast(new, add_special_tokens=False)]
         # The library puts a space before each text but the empty one: the word's own, or one to be taken off again.
         of_b = self._b.encode([w.removeprefix(" ") for w in new], num_threads=1)
-        space = self._b.piece_to_id(SPACE)
-        sizes, links = [], []
-        for word, a, b in zip(new, of_a, of_b, strict=True):
-            b = b[1:] if word[0] != " " else b or [space]
-            groups, linked, lost = self._align(word, a, b)
-            self._number[word] = len(self._groups)
-            self._groups.append(groups)
-            sizes.append((len(a), len(b), len(linked), lost))
-            links.append(linked)
+        space = [self._b.piece_to_id(SPACE)]
+        of_b = [b[1:] if word[0] != " " else b or space for word, b in zip(new, of_b, strict=True)]
+        lost = list(map(self._lost, new, of_a, of_b))
+        if any(lost):
+            of_a, of_b = ([[] if gone else ids for gone, ids in zip(lost, kind, strict=True)] for kind in (of_a, of_b))
+        n_a, n_b = (np.fromiter(map(len, kind), dtype=np.int64, count=len(new)) for kind in (of_a, of_b))
+        to_b, links, parts = self._align(*(np.fromiter(chain.from_iterable(kind), dtype=np.int64) for kind in (of_a, of_b)))
+        n_groups = np.diff(np.searchsorted(to_b, np.cumsum(n_b), side="right"), prepend=0)
+        ends = np.cumsum(n_a + n_b).tolist()
+        self._number.update(zip(new, count(len(self._groups))))
+        self._groups += ["".join(parts[start:end]) for start, end in zip([0, *ends], ends)]
         self._chars += sum(map(len, new))
-        self._sizes = np.concatenate([self._sizes, np.array(sizes, dtype=np.int64)])
-        self._links = np.concatenate([self._links, np.fromiter(chain.from_iterable(links), dtype=np.int64)])
+        self._sizes = np.concatenate([self._sizes, np.stack([n_a, n_b, n_groups, np.array(lost)], axis=1)])
+        self._links = np.concatenate([self._links, links])
         self._firsts = np.append(0, np.cumsum(self._sizes[:, 2]))
 
     def align_batch(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
@@ -134,7 +151,7 @@ class Aligner:
             lengths = self._sizes[own, 2]
             before = np.cumsum(lengths) - lengths
             at = np.repeat(self._firsts[own] - before, lengths) + np.arange(n_groups)
-            yield n_a, n_b, n_groups, ";".join([self._groups[i] for i in own if self._groups[i]]), self._links[at].tobytes()
+            yield n_a, n_b, n_groups, "".join(map(self._groups.__getitem__, own))[:-1], self._links[at].tobytes()
 
 
 @lru_cache(maxsize=1)
