@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.columns import up_flag
 from marketpanel.functions.joins import broadcast_if_small
+from marketpanel.functions.windows import history
 
 PREDICTION_COLUMNS = ["model", "date", "ticker", "sector", "label", "prediction"]
 
@@ -46,8 +47,8 @@ RULES = {
 }
 
 
-def rule_predictions(frame: DataFrame, rules: list[str] | None = None, seed: int = 42) -> DataFrame:
-    """Long predictions of the baseline rules for every row of ``frame``.
+def rule_predictions(frame: DataFrame, rules: list[str] | None = None, seed: int = 42, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long predictions of the baseline rules for every row of ``frame``, with its columns ``keep``.
 
     ``frame`` holds ``date, ticker, sector, target, daily_return, market_ret``.
     The wide rule columns are unpivoted with a generator, not a union of scans.
@@ -60,11 +61,25 @@ def rule_predictions(frame: DataFrame, rules: list[str] | None = None, seed: int
         "random": baseline_random(seed),
     }
     wide = frame.select(
-        "date", "ticker", "sector", F.col("target").cast("int").alias("label"),
+        "date", "ticker", "sector", F.col("target").cast("int").alias("label"), *keep,
         *[exprs[r].cast("int").alias(f"p_{r}") for r in rules],
     )
     pairs = F.array(*[F.struct(F.lit(r).alias("model"), F.col(f"p_{r}").alias("prediction")) for r in rules])
-    return wide.select("date", "ticker", "sector", "label", F.inline(pairs)).select(*PREDICTION_COLUMNS)
+    return wide.select("date", "ticker", "sector", "label", *keep, F.inline(pairs)).select(*PREDICTION_COLUMNS, *keep)
+
+
+def backtest(preds: DataFrame) -> DataFrame:
+    """Daily return, growth and drawdown of holding, in equal parts, what each model predicts to rise.
+
+    ``preds`` has ``model, date, prediction, next_return``.  Tickers are averaged before the shuffle, so
+    only one row per model and date reaches the running product.  A day without holdings returns 0.
+    """
+    earned = F.when(F.col("prediction") == 1, F.col("next_return"))
+    daily = preds.groupBy("model", "date").agg(F.count(earned).alias("held"), F.coalesce(F.avg(earned), F.lit(0.0)).alias("day_return"))
+    so_far = history(Window.partitionBy("model").orderBy("date"))
+    grown = daily.withColumn("growth", F.product(1 + F.col("day_return")).over(so_far))
+    peak = F.greatest(F.max("growth").over(so_far), F.lit(1.0))
+    return grown.withColumn("drawdown", F.col("growth") / peak - 1)
 
 
 def accuracy_table(preds: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ holiday headlines match no bar.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -38,6 +39,8 @@ NEGATIVE_WORDS = ("misses", "downgrade", "cuts", "trims")
 KEYWORD_CONFIDENCE = 0.9
 NEUTRAL_CONFIDENCE = 0.6
 
+Scorer = Callable[[list[str]], list[tuple[str, float]]]
+
 LABEL_SIGN = {"positive": 1.0, "neutral": 0.0, "negative": -1.0}
 
 
@@ -61,24 +64,25 @@ def parse_event_date(headlines: DataFrame) -> DataFrame:
     return headlines.select("article_id", ts.alias("event_ts")).withColumn("event_date", utc_date(F.col("event_ts")))
 
 
-def clean_headlines(raw: DataFrame, start: str = NEWS_START, end: str = NEWS_END) -> DataFrame:
-    """Dated, in-range, non-blank headline rows: ``(date, ticker, headline)``.
+def clean_headlines(raw: DataFrame, start: str = NEWS_START, end: str = NEWS_END, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dated, in-range, non-blank headline rows: ``(date, ticker, headline)`` after the columns ``keep``.
 
     Repeated deliveries and syndicated copies are all kept; the title is not
     trimmed and the ticker is the delivered stock symbol.
     """
     dated = raw.select(
+        *keep,
         utc_date(event_timestamp("date")).alias("date"),
         F.col("stock").alias("ticker"),
         F.col("title").alias("headline"),
     )
-    keep = (
+    usable = (
         F.col("date").isNotNull()
         & (F.col("date") >= F.lit(start).cast("date"))
         & (F.col("date") <= F.lit(end).cast("date"))
         & has_visible_text("headline")
     )
-    return dated.where(keep)
+    return dated.where(usable)
 
 
 def cleaning_report(raw: DataFrame, start: str = NEWS_START, end: str = NEWS_END) -> dict:
@@ -117,7 +121,22 @@ def keyword_scores(cleaned: DataFrame, text: str = "headline") -> DataFrame:
     return cleaned.withColumns({"label": label, "confidence": conf})
 
 
-Scorer = Callable[[list[str]], list[tuple[str, float]]]
+def keyword_classifier(refused: str | None = None) -> Scorer:
+    """The keyword scorer as a classifier of lists of texts, to try out what a learned one would do.
+
+    Like a learned one, it may fail: for any list with a text that has the word ``refused``.
+    """
+    positive, negative = (re.compile(_word_pattern(words)) for words in (POSITIVE_WORDS, NEGATIVE_WORDS))
+    fatal = re.compile(_word_pattern((refused,))) if refused else None
+
+    def classify(texts: list[str]) -> list[tuple[str, float]]:
+        lowered = [text.lower() for text in texts]
+        if fatal and any(map(fatal.search, lowered)):
+            raise ValueError(f"text with the word {refused!r}")
+        labels = ["positive" if positive.search(t) else "negative" if negative.search(t) else "neutral" for t in lowered]
+        return [(label, NEUTRAL_CONFIDENCE if label == "neutral" else KEYWORD_CONFIDENCE) for label in labels]
+
+    return classify
 
 
 def score_with_model(
@@ -171,6 +190,17 @@ def score_with_model(
     return cleaned.mapInPandas(run, schema=schema)
 
 
+def score_articles(raw: DataFrame, scorer_factory: Callable[[], Scorer] | None = None) -> DataFrame:
+    """``article_id, date, ticker, label, confidence``: one row per article, however often it was delivered.
+
+    Articles that can't count, for want of a usable date, title or ticker, have NULLs and aren't scored.
+    """
+    articles = raw.dropDuplicates(["article_id"])
+    usable = clean_headlines(articles.where(F.col("stock").isNotNull()), keep=("article_id",))
+    scored = score_with_model(usable, scorer_factory).drop("failed") if scorer_factory else keyword_scores(usable)
+    return articles.select("article_id").join(scored.drop("headline"), "article_id", "left")
+
+
 def signed_sentiment(scored: DataFrame) -> DataFrame:
     """``score`` = +1, 0 or -1 times confidence; unknown labels give NULL."""
     sign = (

@@ -23,6 +23,9 @@ from marketpanel.operators.prepare import PRICE_COLUMNS, null_non_finite
 PANEL_START = "2016-02-10"
 PANEL_END = "2026-02-09"
 
+# Tasks among which the tickers are dealt to generate the calendar grid.
+GRID_PARTITIONS = 64
+
 COMPANY_COLUMNS = [
     "exchange", "shortname", "longname", "sector", "industry", "city", "state", "country",
     "longbusinesssummary", "currentprice", "marketcap", "ebitda", "revenuegrowth",
@@ -54,7 +57,8 @@ def calendar_grid(tickers: DataFrame, dates: DataFrame, start: str, end: str) ->
     the grid is built without a cartesian product and without moving the
     universe through one task.
     """
-    days = tickers.select(
+    # The few tickers may sit in one partition, which would then make the whole grid.
+    days = tickers.repartition(GRID_PARTITIONS, "ticker").select(
         "ticker",
         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"),
     )
@@ -93,6 +97,25 @@ def densify_calendar(
     return cells.where((F.col("_bar") == 1) | (F.col("_bars") == 0)).select("date", "ticker", *PRICE_COLUMNS)
 
 
+def bar_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each ticker's runs of sessions without a bar, between its first and its last one.
+
+    Sessions are numbered and know their neighbours' dates, so a jump in the numbers of a
+    ticker's successive bars is a run: no grid is built, and only bars are shuffled.
+    """
+    order = Window.orderBy("date")
+    dates = sessions.select(F.col("session_date").alias("date")).distinct()
+    numbered = dates.select("date", F.row_number().over(order).alias("n"), F.lag("date").over(order).alias("day_before"),
+                            F.lead("date").over(order).alias("day_after"))
+    held = bars.select("date", "ticker").join(broadcast_if_small(numbered), "date")
+    w = series()
+    runs = held.select(
+        "ticker", F.lag("day_after").over(w).alias("first_missing"), F.col("day_before").alias("last_missing"),
+        (F.col("n") - F.lag("n").over(w) - 1).cast("long").alias("missing"),
+    )
+    return runs.where("missing > 0")
+
+
 def base_panel(grid: DataFrame, window: int = 20) -> DataFrame:
     """The 12-column base panel: grid bars, padded returns and 20-row price statistics."""
     w = series()

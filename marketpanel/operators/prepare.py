@@ -1,9 +1,7 @@
-"""Bar ingest and reshaping: normalise vendor layouts, clean values, filter ranges."""
+"""Bar clean-up and reshaping: required columns, finite values, wide layout, date ranges."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,64 +27,11 @@ def null_non_finite(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: finite(c) for c in cols})
 
 
-def coerce_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Cast to double, with unparsable values becoming NULL rather than failing."""
-    return df.withColumns({c: F.expr(f"try_cast(`{c}` AS double)") for c in cols})
-
-
-def _field_name(name: str) -> str:
-    key = re.sub(r"[\s_]+", "", name.strip().lower())
-    if key == "adjclose":
-        return "adj_close"
-    return name.strip().lower()
-
-
-def normalize_bars(df: DataFrame) -> DataFrame:
-    """Trim and lower-case field names; ``Adj Close``/``AdjClose`` become ``adj_close``.
-
-    When the vendor sends no adjusted close, the close stands in for it.
-    """
-    df = df.withColumnsRenamed({c: _field_name(c) for c in df.columns})
-    if "adj_close" not in df.columns and "close" in df.columns:
-        df = df.withColumn("adj_close", F.col("close"))
-    return df
-
-
 def clean_bars(bars: DataFrame) -> DataFrame:
     """Bars with the standard columns and non-finite values as NULL."""
     return null_non_finite(bars.select(*BAR_COLUMNS))
 
 
-def wide_to_long(df: DataFrame, fields: list[str], sep: str = "|", date_col: str = "date") -> DataFrame:
-    """Ticker-by-field columns (``AAPL|close`` or ``close|AAPL``) become ``(date, ticker, fields)``.
-
-    The nesting order is detected from which side of the separator holds the
-    known field names.  Each row of the wide table becomes one struct per
-    ticker, exploded with ``inline`` -- a generator, no join.
-    """
-    known = {f.lower() for f in fields}
-    pairs: dict[str, dict[str, str]] = {}
-    for c in df.columns:
-        if sep not in c:
-            continue
-        left, right = c.split(sep, 1)
-        if _field_name(right) in known:
-            ticker, field = left, _field_name(right)
-        elif _field_name(left) in known:
-            ticker, field = right, _field_name(left)
-        else:
-            continue
-        pairs.setdefault(ticker, {})[field] = c
-    structs = [
-        F.struct(
-            F.lit(t).alias("ticker"),
-            *[(F.col(f"`{cols[f]}`") if f in cols else F.lit(None)).cast("double").alias(f) for f in fields],
-        )
-        for t, cols in sorted(pairs.items())
-    ]
-    return df.select(F.col(date_col).alias("date"), F.inline(F.array(*structs)))
-
-
 def long_to_wide(df: DataFrame, tickers: list[str], fields: list[str], sep: str = "|") -> DataFrame:
     """One row per date, one column per ticker and field (``ticker|field``)."""
     aggs = [F.first(f, ignorenulls=True).alias(f) for f in fields]

@@ -26,6 +26,10 @@ def baseline_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.accuracy_table(preds).select("model", "n", "accuracy")
 
 
+def backtest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.backtest(ev.rule_predictions(Inputs(spark, data_dir).test_rows(), RULE_MODELS, keep=("next_return",)))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.confusion_matrix(rule_predictions(spark, data_dir))
 
@@ -205,3 +209,11 @@ SELECT model, date, daily_acc,
   CASE WHEN count(*) OVER w >= 20 THEN avg(daily_acc) OVER w END AS acc_60
 FROM daily
 WINDOW w AS (PARTITION BY model ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""
+
+BACKTEST_RULES_SQL = f"""WITH {RULE_PREDICTIONS},
+daily AS (
+  SELECT p.model, p.date, count(l.next_return) FILTER (p.prediction = 1) AS held,
+         coalesce(avg(l.next_return) FILTER (p.prediction = 1), 0) AS day_return
+  FROM preds p LEFT JOIN (SELECT DISTINCT date, ticker, next_return FROM labelled) l USING (date, ticker) GROUP BY ALL),
+grown AS (SELECT *, product(1 + day_return) OVER so_far AS growth FROM daily WINDOW so_far AS (PARTITION BY model ORDER BY date))
+SELECT *, growth / greatest(1, max(growth) OVER (PARTITION BY model ORDER BY date)) - 1 AS drawdown FROM grown"""

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marketpanel.operators import news
 from marketpanel.operators.frames import CUTOFF
 from marketpanel.operators.explore import news_coverage as coverage
 from marketpanel.plans.inputs import Inputs
-from marketpanel.sources.tables import output_path, write_table
+from marketpanel.sources.tables import all_versions, latest_number, latest_version, output_path, write_table, write_version
 from marketpanel.plans.sql_fragments import SCORED_HEADLINES, SENTIMENT_BY_DAY
 
+log = logging.getLogger("marketpanel")
+
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.parse_event_date(Inputs(spark, data_dir).headlines)
@@ -27,6 +34,50 @@ def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).scored_headlines().select("date", "ticker", "headline", "label", "confidence")
 
 
+def classify_headlines(spark: SparkSession, data_dir: str, scorer_factory: Callable[[], news.Scorer] | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Score cleaned headlines with the caller's classifier, store them, and log how many it failed on.
+
+    ``scorer_factory`` runs once per task and returns the classifier.  By default that is the keyword
+    scorer, which here fails on texts with the word 'probe', as a learned classifier may on some.
+    """
+    cleaned = news.clean_headlines(Inputs(spark, data_dir).headlines)
+    scored = news.score_with_model(cleaned, scorer_factory or partial(news.keyword_classifier, "probe"))
+    report = Observation("classified headlines")
+    counted = scored.observe(report, F.count("*").alias("rows"), F.count_if("failed").alias("failed"))
+    stored = write_version(counted.drop("failed"), out_dir or output_path(spark, "classified_headlines", data_dir))
+    log.warning("classified %(rows)d headlines; the classifier failed on %(failed)d", report.get)
+    return stored
+
+
+def fold_articles(headlines: DataFrame, store: str, scorer_factory: Callable[[], news.Scorer] | None = None) -> DataFrame:
+    """Fold delivered ``headlines`` into the daily sentiment kept at ``store``, and return it.
+
+    ``store`` holds the score of every article dealt with, and the daily sentiment of each state of
+    these scores.  Only articles without a score are scored, whatever was delivered before.  New scores
+    are stored in one step, and the daily sentiment is worked out from the stored scores alone: a run
+    that stops in between is completed by the next.
+    """
+    spark = headlines.sparkSession
+    known = all_versions(spark, f"{store}/articles")
+    new = headlines if known is None else headlines.join(known.select("article_id"), "article_id", "left_anti")
+    if known is None or not new.isEmpty():
+        report = Observation("new articles")
+        write_version(news.score_articles(new, scorer_factory).observe(report, F.count("*").alias("new")), f"{store}/articles")
+        log.warning("folded in %(new)d new articles", report.get)
+        known = all_versions(spark, f"{store}/articles")
+    else:
+        log.warning("folded in no new articles")
+    state = f"{store}/daily/articles={latest_number(spark, f'{store}/articles')}"
+    done = latest_version(spark, state)
+    return done if done is not None else write_version(news.daily_sentiment(known), state)
+
+
+def refresh_sentiment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Daily sentiment in which each article counts once, however often and in whatever pieces it is delivered."""
+    return fold_articles(Inputs(spark, data_dir).headlines, store or output_path(spark, "sentiment_store", data_dir))
+
+
 def daily_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily sentiment per ``(date, ticker)``, written as a table and read back."""
     daily = Inputs(spark, data_dir).daily_sentiment()
@@ -140,3 +191,11 @@ AUDIT_DAILY_SENTIMENT_SQL = f"""WITH {SENTIMENT_BY_DAY}
 SELECT count(*) AS rows, count(DISTINCT ticker) AS tickers, count(*) FILTER (WHERE sentiment_mean IS NULL) AS null_mean_rows,
   count(sentiment_mean) = 0 AS all_means_null, count(*) < 100 AS too_few_rows, count(DISTINCT ticker) < 10 AS too_few_tickers
 FROM daily"""
+
+CLASSIFY_HEADLINES_SQL = f"""WITH {SCORED_HEADLINES},
+failed AS (SELECT *, regexp_matches(lower(substr(headline, 1, 512)), '(^|[^a-z])probe([^a-z]|$)') AS fails FROM scored_conf)
+SELECT date, ticker, headline, CASE WHEN fails THEN 'neutral' ELSE label END AS label, CASE WHEN fails THEN 0.5 ELSE confidence END AS confidence
+FROM failed"""
+
+# The same aggregate as for all rows, over one row per article.
+REFRESH_SENTIMENT_SQL = f"WITH {SENTIMENT_BY_DAY.replace('FROM headlines)', 'FROM (SELECT DISTINCT ON (article_id) * FROM headlines))', 1)} SELECT * FROM daily"

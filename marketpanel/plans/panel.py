@@ -16,7 +16,8 @@ from marketpanel.operators import panel as pn
 from marketpanel.operators.news import SENTIMENT_COLUMNS, join_sentiment
 from marketpanel.operators.prepare import BAR_COLUMNS, null_non_finite, require_columns
 from marketpanel.plans.inputs import Inputs
-from marketpanel.sources.tables import REQUIRED, output_path, write_table
+from marketpanel.sources import vendor_files
+from marketpanel.sources.tables import REQUIRED, latest_version, output_path, write_table, write_version
 from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION
 
 log = logging.getLogger("marketpanel")
@@ -38,6 +39,30 @@ def ingest_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return stored
 
 
+def load_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bars of all delivered CSV files, long or wide, stored as one table with their file and line."""
+    bars = vendor_files.normalize_bars(Inputs(spark, data_dir).vendor_files).select("file_id", "line", *BAR_COLUMNS)
+    return write_version(bars, out_dir or output_path(spark, "vendor_bars", data_dir))
+
+
+def refresh_bars(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Stored bars with the restated, missing and new values of the delivered files.
+
+    ``table`` names a bar table that an earlier refresh wrote: its newest version is brought up to
+    date and stored as the next one.  Without it, or before its first version, the bars come from
+    ``data_dir``.
+    """
+    t = Inputs(spark, data_dir)
+    stored = latest_version(spark, table) if table else None
+    merged = vendor_files.merge_deliveries(t.bars if stored is None else stored, vendor_files.normalize_bars(t.vendor_files))
+    return write_version(merged, table or output_path(spark, "refreshed_bars", data_dir))
+
+
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return pn.bar_gaps(t.bars, t.sessions)
+
+
 def densify_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return pn.densify_calendar(t.bars, t.sessions, t.constituents)
@@ -221,3 +246,41 @@ med AS (SELECT median(vix) AS vix, median(yield_spread) AS ys, median(regime_gmm
 SELECT j.date, j.ticker, coalesce(j.vix, med.vix) AS vix, coalesce(j.yield_spread, med.ys) AS yield_spread,
   coalesce(j.regime_gmm, med.rg) AS regime_gmm
 FROM joined j, med"""
+
+# Every cell of every file as a row, then put together again by line and ticker.
+_VENDOR_BARS = """lines AS (SELECT file_id, received, string_split(content, chr(10)) AS l FROM vendor_files),
+cells AS (
+  SELECT file_id, received, i AS line, k, string_split(l[1], ',') AS names, string_split(l[i], ',') AS c
+  FROM lines, unnest(range(2, len(l) + 1)) t(i), unnest(range(1, len(string_split(l[1], ',')) + 1)) u(k)),
+named AS (
+  SELECT file_id, received, line, c[k] AS value, CASE WHEN contains(names[k], '|') THEN split_part(names[k], '|', 1) END AS owner,
+         lower(regexp_replace(split_part(names[k], '|', -1), '[\\s_]', '', 'g')) AS field,
+         CASE WHEN isfinite(TRY_CAST(c[k] AS DOUBLE)) THEN TRY_CAST(c[k] AS DOUBLE) END AS number
+  FROM cells),
+days AS (
+  SELECT file_id, line, max(TRY_CAST(value AS DATE)) FILTER (field = 'date') AS date, max(value) FILTER (field = 'ticker') AS ticker
+  FROM named GROUP BY file_id, line HAVING date IS NOT NULL),
+vendor_bars AS (
+  SELECT n.file_id, n.received, n.line, d.date, coalesce(n.owner, d.ticker) AS ticker,
+         """ + ", ".join(f"max(number) FILTER (field = '{c.replace('_', '')}') AS {c}" for c in BAR_COLUMNS[2:]) + """
+  FROM named n JOIN days d USING (file_id, line)
+  WHERE d.ticker IS NOT NULL OR n.owner IS NOT NULL
+  GROUP BY ALL
+  HAVING bool_or(d.ticker IS NOT NULL) OR coalesce(open, high, low, close, adj_close, volume) IS NOT NULL)"""
+
+LOAD_VENDOR_FILES_SQL = f"WITH {_VENDOR_BARS} SELECT * EXCLUDE (received) FROM vendor_bars"
+
+REFRESH_BARS_SQL = f"""WITH {_VENDOR_BARS}, {CLEAN_BARS},
+both_kinds AS (
+  SELECT NULL::TIMESTAMPTZ AS received, NULL AS file_id, NULL AS line, * FROM clean_bars
+  UNION ALL BY NAME SELECT * FROM vendor_bars)
+SELECT date, ticker, {", ".join(f"last({c} ORDER BY received NULLS FIRST, file_id, line) FILTER ({c} IS NOT NULL) AS {c}" for c in BAR_COLUMNS[2:])}
+FROM both_kinds GROUP BY date, ticker"""
+
+# Every missing cell of the grid, then runs by the distance between its number and its rank.
+BAR_GAPS_SQL = """WITH numbered AS (SELECT session_date AS date, row_number() OVER (ORDER BY session_date) AS n FROM sessions),
+held AS (SELECT DISTINCT ticker, date, n FROM bars JOIN numbered USING (date)),
+spans AS (SELECT ticker, min(n) AS lo, max(n) AS hi FROM held GROUP BY ticker),
+absent AS (SELECT s.ticker, d.date, d.n FROM spans s JOIN numbered d ON d.n BETWEEN s.lo AND s.hi ANTI JOIN held h ON h.ticker = s.ticker AND h.n = d.n),
+ranked AS (SELECT *, n - row_number() OVER (PARTITION BY ticker ORDER BY n) AS run FROM absent)
+SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing FROM ranked GROUP BY ticker, run"""

@@ -2,8 +2,7 @@
 
 Inputs are read with declared schemas, never inferred, so a renamed or
 retyped vendor column fails at the scan rather than deep inside a job.
-Parquet is the default; headered CSV (single files or whole folders) is
-accepted for vendor drops.
+Vendor CSV files are read by ``sources.vendor_files``.
 """
 
 from __future__ import annotations
@@ -61,8 +60,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "headlines": _schema(
         ("article_id", _L), ("title", _S), ("url", _S), ("publisher", _S), ("date", _S), ("stock", _S),
     ),
+    "vendor_files": _schema(("file_id", _L), ("file_name", _S), ("received", _TS), ("content", _S)),
+    "peer_profiles": _schema(
+        ("ticker", _S), ("ret_mean", _F), ("ret_std", _F), ("sharpe", _F), ("hl_mean", _F), ("vol_norm_mean", _F),
+        ("pma_mean", _F), ("sentiment", _F), ("up_rate", _F), ("log_cap", _F), ("growth", _F), ("weight", _F), ("sector", _S),
+    ),
 }
 
+# Tables of which only some columns must be there; the others may be absent and are then NULL.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "bars": ("date", "ticker", "close"),
 }
@@ -71,54 +76,15 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` with its declared schema.
 
-    A declared column that the files lack raises an error; the schema alone would fill it with NULL.
+    A required column that the files lack raises an error; the schema alone would fill it with NULL.
     """
     path = os.path.join(data_dir, f"{name}.parquet")
-    missing = sorted(set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns))
+    missing = sorted(set(REQUIRED.get(name, SCHEMAS[name].names)) - set(spark.read.parquet(path).columns))
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV with quoted multi-line fields and ISO dates, bound to ``schema`` by name."""
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(path)
-    )
-
-
-def read_csv_dir(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Every ``*.csv`` file in ``folder`` as one table.
-
-    Each file's header is checked against the schema (``enforceSchema=False``),
-    so files whose columns come in another order still bind by name.
-    """
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("pathGlobFilter", "*.csv")
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(folder)
-    )
-
-
-def audit_input(df: DataFrame, required: tuple[str, ...]) -> dict:
-    """Row count and missing required columns of an input, checked before any work."""
-    missing = [c for c in required if c not in df.columns]
-    rows = None if missing else df.count()
-    report = {"rows": rows, "missing_columns": missing}
-    log.info("input audit: %s", report)
-    return report
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder for written tables: ``marketpanel.output.dir`` if set, else the SQL warehouse."""
     root = spark.conf.get("marketpanel.output.dir", None)
@@ -155,3 +121,42 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if fmt == "csv":
         reader = reader.option("header", True).schema(df.schema)
     return reader.load(path)
+
+
+def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
+    """Numbers of the versions under ``path``, in order; ``complete`` leaves out unfinished ones."""
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path
+    pattern = fs_path(f"{path}/version=*" + ("/_SUCCESS" if complete else ""))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() if complete else f.getPath() for f in found]
+    return sorted(int(folder.getName().split("=")[1]) for folder in folders)
+
+
+def latest_number(spark: SparkSession, path: str) -> int:
+    """The number of the newest complete version of the table at ``path``, 0 if there is none."""
+    return max(_versions(spark, path, complete=True), default=0)
+
+
+def all_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete versions under ``path``, for tables that grow by a version at a time."""
+    done = _versions(spark, path, complete=True)
+    return spark.read.parquet(*[f"{path}/version={n}" for n in done]) if done else None
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, or None if there is none."""
+    number = latest_number(spark, path)
+    return spark.read.parquet(f"{path}/version={number}") if number else None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``path`` and return it read back.
+
+    Earlier versions stay as they are, so ``df`` may be computed from the table itself, readers are
+    never disturbed, and a run that fails leaves the last complete version in force.  Of two writers
+    at once, the later one fails.  Old versions can be deleted whenever nobody reads them.
+    """
+    spark = df.sparkSession
+    number = max(_versions(spark, path, complete=False), default=0) + 1
+    df.write.mode("error").parquet(f"{path}/version={number}")
+    return spark.read.parquet(f"{path}/version={number}")

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketpanel.operators import news
 from marketpanel.sources.tables import SCHEMAS, output_path
@@ -23,19 +22,7 @@ SCORED_COLUMNS = ["article_id", "date", "ticker", "headline", "label", "confiden
 
 def scored_stream(raw_stream: DataFrame, scorer_factory=None) -> DataFrame:
     """Clean and score a stream (or a batch) of raw headline rows, keeping the article id."""
-    dated = raw_stream.select(
-        "article_id",
-        news.utc_date(news.event_timestamp("date")).alias("date"),
-        F.col("stock").alias("ticker"),
-        F.col("title").alias("headline"),
-    )
-    keep = (
-        F.col("date").isNotNull()
-        & (F.col("date") >= F.lit(news.NEWS_START).cast("date"))
-        & (F.col("date") <= F.lit(news.NEWS_END).cast("date"))
-        & news.has_visible_text("headline")
-    )
-    cleaned = dated.where(keep)
+    cleaned = news.clean_headlines(raw_stream, keep=("article_id",))
     if scorer_factory is not None:
         return news.score_with_model(cleaned, scorer_factory).drop("failed")
     return news.keyword_scores(cleaned)

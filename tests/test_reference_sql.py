@@ -12,6 +12,7 @@ from marketpanel.plans import clusters, evaluate, explore, frames, indicators, n
 
 TABLES = [
     "bars", "venue_bars", "index_levels", "macro_daily", "sessions", "company_profiles", "constituents", "headlines",
+    "vendor_files", "peer_profiles",
 ]
 
 CASES = [
@@ -42,6 +43,12 @@ CASES = [
     ("macd", indicators.macd, indicators.MACD_SQL, ["date", "ticker"]),
     ("sequence_windows", indicators.sequence_windows, indicators.SEQUENCE_WINDOWS_SQL, ["date", "ticker"]),
     ("market_return", indicators.market_return, indicators.MARKET_RETURN_SQL, ["date"]),
+    ("load_vendor_files", panel.load_vendor_files, panel.LOAD_VENDOR_FILES_SQL, ["file_id", "line", "ticker"]),
+    ("refresh_bars", panel.refresh_bars, panel.REFRESH_BARS_SQL, ["date", "ticker"]),
+    ("bar_gaps", panel.bar_gaps, panel.BAR_GAPS_SQL, ["ticker", "first_missing"]),
+    ("backtest_rules", evaluate.backtest_rules, evaluate.BACKTEST_RULES_SQL, ["model", "date"]),
+    ("classify_headlines", news.classify_headlines, news.CLASSIFY_HEADLINES_SQL, None),
+    ("refresh_sentiment", news.refresh_sentiment, news.REFRESH_SENTIMENT_SQL, ["date", "ticker"]),
     ("ingest_bars", panel.ingest_bars, panel.INGEST_BARS_SQL, ["date", "ticker"]),
     ("build_base_panel", panel.build_base_panel, panel.BUILD_BASE_PANEL_SQL, ["date", "ticker"]),
     ("impute_macro_median", panel.impute_macro_median, panel.IMPUTE_MACRO_MEDIAN_SQL, ["date", "ticker"]),
