@@ -17,13 +17,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketpanel.functions.columns import change, clip, positive_log, ratio
 from marketpanel.functions.windows import (
+    Rows,
+    SharedWindow,
     carried_forward,
+    lagged,
     rolling_mean,
     rolling_std,
     rolling_zscore,
@@ -37,10 +40,11 @@ RANGE_WINDOWS = (5, 10, 14, 20, 60)
 VOLUME_WINDOWS = (5, 10, 20, 60)
 ZSCORE_WINDOWS = (10, 20, 60)
 RSI_PERIODS = (7, 14, 21)
+BAND_WINDOW = 20
 ANNUALISATION = math.sqrt(252.0)
 
 
-def _spec(spec: WindowSpec | None) -> WindowSpec:
+def _spec(spec: Rows | None) -> Rows:
     return spec if spec is not None else series()
 
 
@@ -50,20 +54,20 @@ def _spec(spec: WindowSpec | None) -> WindowSpec:
 def simple_returns(df: DataFrame, horizons=RETURN_HORIZONS, price: str = "adj_close", spec=None) -> DataFrame:
     """``ret_w = p / p[-w] - 1`` over rows, unfilled: NULL if either price is NULL or the old one is 0."""
     w = _spec(spec)
-    return df.withColumns({f"ret_{h}": change(price, F.lag(price, h).over(w)) for h in horizons})
+    return df.withColumns({f"ret_{h}": change(price, lagged(price, h, w)) for h in horizons})
 
 
 def momentum(df: DataFrame, horizons=RETURN_HORIZONS[1:], price: str = "adj_close", spec=None) -> DataFrame:
     """``mom_w``: the unfilled w-row price change, numerically the same as ``ret_w``."""
     w = _spec(spec)
-    return df.withColumns({f"mom_{h}": change(price, F.lag(price, h).over(w)) for h in horizons})
+    return df.withColumns({f"mom_{h}": change(price, lagged(price, h, w)) for h in horizons})
 
 
 def log_returns(df: DataFrame, horizons=RETURN_HORIZONS, price: str = "adj_close", spec=None) -> DataFrame:
     """``logret_w = ln p - ln p[-w]``; NULL if either is NULL, absent or not positive."""
     w = _spec(spec)
     return df.withColumns(
-        {f"logret_{h}": positive_log(price) - positive_log(F.lag(price, h).over(w)) for h in horizons}
+        {f"logret_{h}": positive_log(price) - positive_log(lagged(price, h, w)) for h in horizons}
     )
 
 
@@ -90,7 +94,7 @@ def padded_returns(
 def bar_shape(df: DataFrame, spec=None) -> DataFrame:
     """``hl_range = (h-l)/c``, ``oc_gap = (o-c[-1])/c[-1]``, ``co_move = (c-o)/o``."""
     w = _spec(spec)
-    prev_close = F.lag("close", 1).over(w)
+    prev_close = lagged("close", 1, w)
     return df.withColumns(
         {
             "hl_range": ratio(F.col("high") - F.col("low"), F.col("close")),
@@ -105,7 +109,7 @@ def volume_change(df: DataFrame, spec=None) -> DataFrame:
     w = _spec(spec)
     return df.withColumns(
         {
-            "vol_chg": change("volume", F.lag("volume", 1).over(w)),
+            "vol_chg": change("volume", lagged("volume", 1, w)),
             "dollar_vol": F.col("close") * F.col("volume"),
         }
     )
@@ -114,7 +118,7 @@ def volume_change(df: DataFrame, spec=None) -> DataFrame:
 def true_range(df: DataFrame, spec=None) -> DataFrame:
     """Largest non-NULL of ``h-l``, ``|h-c[-1]|``, ``|l-c[-1]|``; the first row is ``h-l``."""
     w = _spec(spec)
-    pc = F.lag("close", 1).over(w)
+    pc = lagged("close", 1, w)
     return df.withColumn(
         "tr",
         F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - pc), F.abs(F.col("low") - pc)),
@@ -228,7 +232,7 @@ def price_zscores(df: DataFrame, windows=ZSCORE_WINDOWS, price: str = "adj_close
     return df.withColumns(cols)
 
 
-def bollinger_bands(df: DataFrame, window: int = 20, width: float = 2.0, price: str = "adj_close", spec=None) -> DataFrame:
+def bollinger_bands(df: DataFrame, window: int = BAND_WINDOW, width: float = 2.0, price: str = "adj_close", spec=None) -> DataFrame:
     w = _spec(spec)
     df = df.withColumns({"bb_mid": rolling_mean(price, w, window), "_bb_s": rolling_std(price, w, window)})
     up = F.col("bb_mid") + F.lit(width) * F.col("_bb_s")
@@ -248,19 +252,18 @@ def market_beta(df: DataFrame, window: int = 60, ret: str = "ret_1", market: str
     Only complete ``(r, m)`` pairs enter the statistics, and all ``window``
     rows of the frame must be complete pairs.
     """
-    w = _spec(spec)
-    frame = trailing(w, window)
+    frame = trailing(_spec(spec), window)
     both = F.col(ret).isNotNull() & F.col(market).isNotNull()
     r, m = F.when(both, F.col(ret)), F.when(both, F.col(market))
-    full = F.count(F.when(both, F.lit(1))).over(frame) == window
-    beta = F.when(full, F.try_divide(F.covar_samp(r, m).over(frame), F.var_samp(m).over(frame)))
-    corr = F.when(
-        full,
-        F.try_divide(
-            F.covar_samp(r, m).over(frame), F.stddev_samp(r).over(frame) * F.stddev_samp(m).over(frame)
-        ),
+    df = df.withColumns(
+        {"_pairs": F.count(F.when(both, F.lit(1))).over(frame), "_cov": F.covar_samp(r, m).over(frame),
+         "_var_r": F.var_samp(r).over(frame), "_var_m": F.var_samp(m).over(frame)}
     )
-    df = df.withColumns({f"beta_{window}": beta, f"corr_{window}": corr})
+    full = F.col("_pairs") == window
+    df = df.withColumns(
+        {f"beta_{window}": F.when(full, F.try_divide("_cov", "_var_m")),
+         f"corr_{window}": F.when(full, F.try_divide("_cov", F.sqrt("_var_r") * F.sqrt("_var_m")))}
+    ).drop("_pairs", "_cov", "_var_r", "_var_m")
     return df.withColumn(f"alpha_{window}", F.col(ret) - F.col(f"beta_{window}") * F.col(market))
 
 
@@ -413,20 +416,27 @@ def indicator_table(bars: DataFrame, market: DataFrame | None = None) -> DataFra
     # The pandas pass goes first, while rows are narrow: its exchange on ticker is the only one, and
     # the window layers below reuse it (they add a sort, not a shuffle).
     df = recursive_indicators(df)
-    df = simple_returns(df, spec=w)
-    df = log_returns(df, spec=w)
-    df = momentum(df, spec=w)
-    df = bar_shape(df, spec=w)
-    df = volume_change(df, spec=w)
-    df = true_range(df, spec=w)
-    df = rolling_return_stats(df, spec=w)
-    df = realized_volatility(df, spec=w, extra_min5=False)
-    df = average_true_range(df, spec=w)
-    df = range_stats(df, spec=w)
-    df = volume_sma(df, spec=w)
-    df = volume_zscores(df, spec=w)
-    df = price_zscores(df, spec=w)
-    df = bollinger_bands(df, spec=w)
+    # Two layers of window columns, which all indicators below read.
+    shared = SharedWindow(w)
+    df = shared.add(df, lags={"adj_close": RETURN_HORIZONS, "close": [1], "volume": [1]})
+    df = simple_returns(df, spec=shared)
+    df = log_returns(df, spec=shared)
+    df = df.withColumns({f"mom_{h}": F.col(f"ret_{h}") for h in RETURN_HORIZONS[1:]})
+    df = bar_shape(df, spec=shared)
+    df = volume_change(df, spec=shared)
+    df = true_range(df, spec=shared)
+    df = shared.add(df, stats={
+        "ret_1": STAT_WINDOWS + ZSCORE_WINDOWS, "logret_1": STAT_WINDOWS, "tr": RANGE_WINDOWS, "hl_range": RANGE_WINDOWS,
+        "volume": VOLUME_WINDOWS, "dollar_vol": VOLUME_WINDOWS, "adj_close": (*ZSCORE_WINDOWS, BAND_WINDOW),
+    })
+    df = rolling_return_stats(df, spec=shared)
+    df = realized_volatility(df, spec=shared, extra_min5=False)
+    df = average_true_range(df, spec=shared)
+    df = range_stats(df, spec=shared)
+    df = volume_sma(df, spec=shared)
+    df = volume_zscores(df, spec=shared)
+    df = price_zscores(df, spec=shared)
+    df = bollinger_bands(df, spec=shared)
     if market is not None:
         df = market_beta(df, spec=w)
     extra = MARKET_BLOCK if market is not None else []

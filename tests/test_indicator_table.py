@@ -1,6 +1,7 @@
 """The indicator table agrees with the single-indicator operators on the same date-filtered bars."""
 
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -46,3 +47,15 @@ def test_indicator_table_matches_single_indicators(spark, data_root, folder):
     want = pieces(bars, market).select(*KEYS, *cols).orderBy(*KEYS).toPandas()
     assert len(got) == bars.count()
     pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-12, atol=1e-15)
+
+
+def test_no_window_expression_is_computed_twice(spark, sf0001):
+    t = Inputs(spark, sf0001)
+    plan = ind.indicator_table(t.clean_bars(), pn.index_returns(t.index_levels))._jdf.queryExecution().optimizedPlan()
+    found, nodes = Counter(), [plan]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Window":
+            found.update(node.windowExpressions().apply(i).child().sql() for i in range(node.windowExpressions().size()))
+    assert len(found) > 90 and max(found.values()) == 1, found.most_common(3)
