@@ -1,76 +1,79 @@
-"""Exact quantiles without gathering a column into one task.
-
-``percentile`` keeps every value of a group in one aggregation buffer, which
-does not survive a column of billions of rows.  Here a column is first
-reduced to a value-count table (a partial-then-final ``groupBy``, so repeated
-values -- one VIX per date repeated on every bar -- collapse before the
-shuffle).  Each wanted order statistic is then narrowed with equal-width
-histograms: every pass is one distributed ``groupBy(bucket)`` whose few
-thousand sums are all that reach the driver.  Once the bucket holding a
-wanted rank has few enough distinct values, those values and their counts
-are fetched and the exact order statistic is read off.  Quantiles
-interpolate linearly between neighbouring order statistics, as pandas and
+"""Exact quantiles without gathering or shuffling a column's values.
+
+``percentile`` keeps every value of a group in one aggregation buffer, which does not survive a
+column of billions of rows.  Here the first scan counts rows in buckets that keep the order of
+numbers: sign, exponent and leading digits.  Only the buckets that hold a wanted rank are looked at
+again, divided evenly between their least and greatest value, until a bucket holds one value
+or few enough rows that its values can be counted one by one.  Bucket counts are summed before the
+shuffle, so a few thousand rows per column and scan are all that moves.  All columns share the
+scans.  Quantiles interpolate linearly between neighbouring order statistics, as pandas and
 NumPy do by default.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.functions.columns import finite
+
+# First buckets per doubling of the value, and later ones per bucket.
+OCTAVE_BUCKETS = 512
 BUCKETS = 4096
+# Rows of one bucket whose values may be counted one by one.
 FETCH_LIMIT = 50_000
 
 
-def _bucket(v: Column, lo: float, hi: float, buckets: int) -> Column:
-    width = (hi - lo) / buckets
-    raw = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))
-
-
-def _select(counts: DataFrame, ranks: list[int], n: int, lo: float, hi: float) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of a value-count table ``(v, w)`` holding ``n`` rows in all."""
-    v, w = F.col("v"), F.col("w")
-    out: dict[int, float] = {}
-    # Each pending search: (restriction predicate, lo, hi, rows below the region, distinct values, ranks).
-    distinct = counts.count()
-    pending = [(F.lit(True), lo, hi, 0, distinct, ranks)]
-    while pending:
-        nxt = []
-        for cond, a, b, below, size, wanted in pending:
-            if a == b:
-                out.update({r: a for r in wanted})
-                continue
-            region = counts.where(cond)
-            if size <= FETCH_LIMIT:
-                rows = sorted(region.collect(), key=lambda r: r["v"])
-                pos, idx = below, 0
-                end = pos + rows[0]["w"]
-                for r in wanted:
-                    while r >= end:
-                        idx += 1
-                        pos, end = end, end + rows[idx]["w"]
-                    out[r] = rows[idx]["v"]
-                continue
-            bexpr = _bucket(v, a, b, BUCKETS)
-            hist = region.groupBy(bexpr.alias("b")).agg(
-                F.sum(w).alias("w"), F.count(F.lit(1)).alias("k"), F.min(v).alias("lo"), F.max(v).alias("hi")
-            )
-            acc = below
-            remaining = list(wanted)
-            for row in sorted(hist.collect(), key=lambda r: r["b"]):
-                hits = [r for r in remaining if acc <= r < acc + row["w"]]
-                if hits:
-                    remaining = [r for r in remaining if r not in hits]
-                    # Membership is decided by the bucket id; the bounds only steer the next split.
-                    nxt.append((cond & (bexpr == F.lit(row["b"])), row["lo"], row["hi"], acc, row["k"], hits))
-                acc += row["w"]
-        pending = nxt
-    return out
+@dataclass
+class _Region:
+    """A bucket that holds wanted ranks: its column, bounds, rows before it and rows in it."""
+
+    column: str
+    low: float
+    high: float
+    before: int
+    rows: int
+    ranks: list[int]
+
+
+def _ordered_bucket(v: Column) -> Column:
+    """A bucket number that never falls as ``v`` rises: the logarithm's steps, mirrored for negative numbers."""
+    # Doubles lie between 2^-1074 and 2^1024, so the shift keeps the steps of positive numbers positive.
+    step = F.floor(F.log2(F.abs(v)) * OCTAVE_BUCKETS).cast("int") + 1100 * OCTAVE_BUCKETS
+    return F.when(v == 0, F.lit(0)).otherwise(F.signum(v).cast("int") * step)
+
+
+def _split(column: str, rows: list, before: int, ranks: list[int]) -> list[_Region]:
+    """The buckets among ``rows`` (``low, high, w``) that hold one of ``ranks``."""
+    found = []
+    for row in sorted(rows, key=lambda r: r["low"]):
+        own = [r for r in ranks if before <= r < before + row["w"]]
+        if own:
+            found.append(_Region(column, row["low"], row["high"], before, row["w"], own))
+        before += row["w"]
+    return found
+
+
+def _narrow(values: DataFrame, regions: list[_Region]) -> list[_Region]:
+    """Divide the given regions further, all in one scan."""
+    v = F.col("v")
+    part = F.lit(None).cast("struct<region:int,bucket:double>")
+    for i, r in enumerate(regions):
+        # Halved before they are subtracted, so that bounds of opposite signs can't overflow.
+        width = r.high / 2 - r.low / 2
+        place = (v / 2 - r.low / 2) / (width or 1.0)
+        bucket = v if r.rows <= FETCH_LIMIT or not width else F.least(F.floor(place * BUCKETS), F.lit(BUCKETS - 1)).cast("double")
+        inside = (F.col("name") == r.column) & (v >= r.low) & (v <= r.high)
+        part = F.when(inside, F.struct(F.lit(i).alias("region"), bucket.alias("bucket"))).otherwise(part)
+    parts = values.select(part.alias("part"), "v").where("part is not null").groupBy("part").agg(
+        F.min("v").alias("low"), F.max("v").alias("high"), F.count("*").alias("w"))
+    rows: dict[int, list] = {i: [] for i in range(len(regions))}
+    for row in parts.collect():
+        rows[row["part"]["region"]].append(row)
+    return [new for i, r in enumerate(regions) for new in _split(r.column, rows[i], r.before, r.ranks)]
 
 
 def _interpolate(stats: dict[int, float], positions: list[float], n: int) -> list[float]:
@@ -89,84 +92,34 @@ def _interpolate(stats: dict[int, float], positions: list[float], n: int) -> lis
     return result
 
 
-def weighted_quantiles(counts: DataFrame, probs: list[float]) -> list[float | None]:
-    """Quantiles of a value-count table with columns ``v`` (double) and ``w`` (row count)."""
-    counts = counts.where(F.col("v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        row = counts.agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        n = row["n"] or 0
-        if n == 0:
-            return [None for _ in probs]
-        positions = [(n - 1) * p for p in probs]
-        ranks = sorted({int(math.floor(h)) for h in positions} | {min(int(math.floor(h)) + 1, n - 1) for h in positions})
-        stats = _select(counts, ranks, n, row["lo"], row["hi"])
-    finally:
-        counts.unpersist()
-    return _interpolate(stats, positions, n)
-
-
-def exact_quantiles(values: DataFrame, probs: list[float], column: str = "v") -> list[float | None]:
-    """Linear-interpolation quantiles of the non-NULL ``column`` (NULL when it has no values)."""
-    return column_quantiles(values.select(F.col(column).alias("v")), ["v"], probs)["v"]
-
-
-def _local_quantiles(rows: list, probs: list[float]) -> list[float | None]:
-    """Quantiles from fetched ``(v, w)`` rows of one column."""
-    rows = sorted(rows, key=lambda r: r[0])
-    n = sum(r[1] for r in rows)
-    if n == 0:
-        return [None for _ in probs]
-    positions = [(n - 1) * p for p in probs]
-    ranks = sorted({int(math.floor(h)) for h in positions} | {min(int(math.floor(h)) + 1, n - 1) for h in positions})
-    stats, pos, idx = {}, 0, 0
-    end = rows[0][1]
-    for r in ranks:
-        while r >= end:
-            idx += 1
-            pos, end = end, end + rows[idx][1]
-        stats[r] = rows[idx][0]
-    return _interpolate(stats, positions, n)
-
-
 def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
-    """Quantiles of several columns from one scan of ``df``.
+    """Quantiles of the finite values of several columns; None for a column without any.
 
-    All columns are unpivoted into one ``(name, value)`` stream and reduced
-    to value counts in a single aggregation.  Columns with few distinct
-    values are finished from one fetch of their counts; the others go
-    through the histogram refinement on their slice of the count table.
+    ``df`` is scanned two to four times, so pass a stored table if it is dear to compute.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])
-    counts = (
-        df.select(F.inline(pairs))
-        .where(F.col("v").isNotNull())
-        .groupBy("name", "v")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        sizes = {r["name"]: r["k"] for r in counts.groupBy("name").agg(F.count(F.lit(1)).alias("k")).collect()}
-        small, budget = [], FETCH_LIMIT
-        for c in cols:
-            k = sizes.get(c, 0)
-            if k <= budget:
-                small.append(c)
-                budget -= k
-        fetched: dict[str, list] = {c: [] for c in small}
-        if small:
-            for r in counts.where(F.col("name").isin(small)).collect():
-                fetched[r["name"]].append((r["v"], r["w"]))
-        out = {c: _local_quantiles(fetched[c], probs) for c in small}
-        # The remaining columns are refined as concurrent Spark jobs, each on its slice of the counts.
-        rest = [c for c in cols if c not in out]
-        if rest:
-            with ThreadPoolExecutor(max_workers=len(rest)) as pool:
-                found = pool.map(lambda c: weighted_quantiles(counts.where(F.col("name") == c).select("v", "w"), probs), rest)
-                out.update(zip(rest, found))
-        return out
-    finally:
-        counts.unpersist()
-
-
-def exact_median(values: DataFrame, column: str = "v") -> float | None:
-    return exact_quantiles(values, [0.5], column)[0]
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), finite(F.col(c).cast("double")).alias("v")) for c in cols])
+    values = df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+    buckets = values.groupBy("name", _ordered_bucket(F.col("v")).alias("b")).agg(
+        F.min("v").alias("low"), F.max("v").alias("high"), F.count("*").alias("w"))
+    first: dict[str, list] = {c: [] for c in cols}
+    for row in buckets.collect():
+        first[row["name"]].append(row)
+    sizes = {c: sum(row["w"] for row in rows) for c, rows in first.items()}
+    positions = {c: [(n - 1) * p for p in probs] for c, n in sizes.items() if n}
+    open_ = []
+    for c, own in positions.items():
+        ranks = {k for h in own for k in (int(math.floor(h)), min(int(math.floor(h)) + 1, sizes[c] - 1))}
+        open_ += _split(c, first[c], 0, sorted(ranks))
+    stats: dict[str, dict[int, float]] = {c: {} for c in cols}
+    while open_:
+        for r in open_:
+            if r.low == r.high:
+                stats[r.column].update(dict.fromkeys(r.ranks, r.low))
+        open_ = [r for r in open_ if r.low < r.high]
+        open_ = _narrow(values, open_) if open_ else []
+    return {c: _interpolate(stats[c], positions[c], sizes[c]) if sizes[c] else [None for _ in probs] for c in cols}
+
+
+def exact_quantiles(values: DataFrame, probs: list[float], column: str = "v") -> list[float | None]:
+    """Linear-interpolation quantiles of the non-NULL ``column`` (None when it has no values)."""
+    return column_quantiles(values, [column], probs)[column]

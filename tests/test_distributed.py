@@ -30,6 +30,19 @@ def test_exact_quantiles_match_numpy_on_both_paths(spark, monkeypatch, fetch_lim
     assert got == pytest.approx(np.quantile(values, probs).tolist(), rel=0, abs=0)
 
 
+@pytest.mark.parametrize("fetch_limit", [1, 50_000])
+def test_quantiles_of_extreme_and_mixed_numbers(spark, monkeypatch, fetch_limit):
+    monkeypatch.setattr(quantiles, "FETCH_LIMIT", fetch_limit)
+    rng = np.random.default_rng(2)
+    wide = np.concatenate([rng.normal(size=300) * 10.0 ** rng.integers(-300, 300, 300), [0.0, -0.0, 5e-324, -5e-324, 1.7e308, -1.7e308], np.full(400, 3.5)])
+    near = 1 + rng.integers(0, 50, len(wide)) * 2.0**-52
+    rows = [(float(a), float(b), x) for a, b, x in zip(wide, near, [float("nan"), float("inf"), None, 2.0] * len(wide))]
+    probs = [0, 0.01, 0.25, 0.5, 0.77, 0.99, 1]
+    out = quantiles.column_quantiles(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"], probs)
+    # Interpolation between neighbours is compared as NumPy does it.
+    assert out["a"] == np.quantile(wide, probs).tolist() and out["b"] == np.quantile(near, probs).tolist() and set(out["c"]) == {2.0}
+
+
 def test_column_quantiles_skip_nulls_and_handle_empty(spark):
     df = spark.createDataFrame([(1.0, None), (None, None), (3.0, None)], "a double, b double")
     out = quantiles.column_quantiles(df, ["a", "b"], [0.5])
