@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,11 +93,18 @@ def _interpolate(stats: dict[int, float], positions: list[float], n: int) -> lis
     return result
 
 
-def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+def column_quantiles(df: DataFrame, cols: list[str], probs: list[float], cache: bool = False) -> dict[str, list[float | None]]:
     """Quantiles of the finite values of several columns; None for a column without any.
 
-    ``df`` is scanned two to four times, so pass a stored table if it is dear to compute.
+    ``df`` is scanned two to four times.  ``cache`` keeps its ``cols`` in between, for a table
+    that is dear to compute.
     """
+    if cache:
+        kept = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return column_quantiles(kept, cols, probs)
+        finally:
+            kept.unpersist()
     pairs = F.array(*[F.struct(F.lit(c).alias("name"), finite(F.col(c).cast("double")).alias("v")) for c in cols])
     values = df.select(F.inline(pairs)).where(F.col("v").isNotNull())
     buckets = values.groupBy("name", _ordered_bucket(F.col("v")).alias("b")).agg(
@@ -120,6 +128,6 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict
     return {c: _interpolate(stats[c], positions[c], sizes[c]) if sizes[c] else [None for _ in probs] for c in cols}
 
 
-def exact_quantiles(values: DataFrame, probs: list[float], column: str = "v") -> list[float | None]:
+def exact_quantiles(values: DataFrame, probs: list[float], column: str = "v", cache: bool = False) -> list[float | None]:
     """Linear-interpolation quantiles of the non-NULL ``column`` (None when it has no values)."""
-    return column_quantiles(values, [column], probs)[column]
+    return column_quantiles(values, [column], probs, cache)[column]

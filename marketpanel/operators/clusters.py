@@ -8,6 +8,8 @@ MLlib; restarts run with distinct seeds and keep the lowest cost.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
@@ -15,10 +17,10 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketpanel.operators.explore import crosstab_percent
 from marketpanel.operators.frames import standardize
+from marketpanel.operators.models import persist
 
 TICKER_FEATURES = [
     "ret_mean", "ret_std", "sharpe", "hl_mean", "vol_norm_mean", "pma_mean", "sentiment",
@@ -28,8 +30,8 @@ DAY_FEATURES = ["ret_mean", "ret_std", "breadth", "hl_mean", "vol_norm_mean", "v
 DAY_NAMES = ["Bearish", "Weak", "Moderate", "Bullish"]
 REGIME_NAMES = ["Calm", "Normal", "Stressful"]
 
-# Point sets above this size are not shipped to every task for silhouettes.
-SILHOUETTE_POINT_LIMIT = 200_000
+# Points of one block when all points are compared with each other.
+BLOCK_POINTS = 2048
 
 
 def ticker_profiles(rows: DataFrame) -> DataFrame:
@@ -91,137 +93,73 @@ def scaled_vectors(df: DataFrame, features: list[str], out: str = "features") ->
     return vec.drop(*[f"_z_{f}" for f in features])
 
 
-def best_kmeans(vectors: DataFrame, k: int, restarts: int = 20, seed: int = 0, max_iter: int = 300):
-    """MLlib k-means with ``restarts`` seeds, keeping the lowest cost: for large point sets.
+def fit_kmeans(vectors: DataFrame, ks: list[int], restarts: int, seed: int = 0, max_iter: int = 300, parallel: int = 8) -> dict[int, tuple]:
+    """For every k the best of ``restarts`` fits, as ``(inertia, model)``.
 
-    Pass a cached (or checkpointed) input: every restart iterates over it.
-    """
-    best = None
-    for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, maxIter=max_iter, featuresCol="features", initMode="k-means||").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best
-
-
-def kmeans_grid(vectors: DataFrame, ks: list[int], restarts: int, seed: int = 0, max_iter: int = 300) -> DataFrame:
-    """Best-of-``restarts`` k-means for every k, restarts run as parallel tasks.
-
-    MLlib's k-means spends one Spark job per Lloyd step, which dominates on a
-    point set of a few thousand profiles.  Profiles are bounded by the
-    calendar or the universe, so the size-checked point set is broadcast and
-    the ``(k, seed)`` grid is spread over tasks, each running vectorised
-    Lloyd iterations.  Returns ``(k, inertia, centers)`` per k.
-    The task code refers only to NumPy and pandas, so executors need nothing
-    from this package to run it.
+    Fits run side by side, ``parallel`` at a time, since each step of one is a short Spark job.
+    A fit that left a cluster empty counts as worse than any that did not.  Pass a stored table:
+    every step of every fit reads it.
     """
-    spark = vectors.sparkSession
-    n = vectors.limit(SILHOUETTE_POINT_LIMIT + 1).count()
-    if n > SILHOUETTE_POINT_LIMIT:
-        raise ValueError("point set too large for the restart grid; use best_kmeans")
-    X = np.array(vectors.select(vector_to_array("features").alias("x")).toPandas()["x"].tolist(), dtype=float)
-    bx = spark.sparkContext.broadcast(X)
-    grid = spark.createDataFrame([(k, seed + r) for k in ks for r in range(restarts)], "k int, seed int")
-
-    def lloyd(X: np.ndarray, k: int, seed: int, max_iter: int, tol: float = 1e-4) -> tuple[float, np.ndarray]:
-        """One k-means++ seeded Lloyd run: (inertia, centers)."""
-        rng = np.random.default_rng(seed)
-        n = len(X)
-        centers = [X[rng.integers(n)]]
-        d2 = ((X - centers[0]) ** 2).sum(axis=1)
-        for _ in range(1, k):
-            total = d2.sum()
-            idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-            centers.append(X[idx])
-            d2 = np.minimum(d2, ((X - X[idx]) ** 2).sum(axis=1))
-        C = np.array(centers, dtype=float)
-        for _ in range(max_iter):
-            dist = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
-            lab = dist.argmin(axis=1)
-            new = np.array([X[lab == j].mean(axis=0) if (lab == j).any() else C[j] for j in range(k)])
-            shift = ((new - C) ** 2).sum()
-            C = new
-            if shift <= tol * tol:
-                break
-        dist = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
-        return float(dist.min(axis=1).sum()), C
-
-    def fit(batches):
-        pts = bx.value
-        for pdf in batches:
-            out = []
-            for k, sd in zip(pdf["k"], pdf["seed"]):
-                cost, C = lloyd(pts, int(k), int(sd), max_iter)
-                out.append((int(k), int(sd), cost, C.ravel().tolist()))
-            yield pd.DataFrame(out, columns=["k", "seed", "inertia", "centers"])
-
-    schema = "k int, seed int, inertia double, centers array<double>"
-    fits = grid.repartition(min(len(ks) * restarts, 64)).mapInPandas(fit, schema)
-    best = fits.groupBy("k").agg(F.min_by(F.struct("inertia", "centers"), F.struct("inertia", "seed")).alias("b"))
-    return best.select("k", F.col("b.inertia").alias("inertia"), F.col("b.centers").alias("centers"))
-
-
-def assign_nearest(vectors: DataFrame, centers: list[float], k: int, out: str = "cluster") -> DataFrame:
-    """Index of the nearest center, as built-in column arithmetic on the vector's elements."""
-    d = len(centers) // k
-    arr = vector_to_array("features")
-    dists = [
-        sum(((arr[i] - F.lit(centers[j * d + i])) ** 2 for i in range(d)), F.lit(0.0)) for j in range(k)
-    ]
-    best = F.least(*dists) if k > 1 else dists[0]
-    choice = F.lit(None).cast("int")
-    for j in reversed(range(k)):
-        choice = F.when(dists[j] == best, F.lit(j)).otherwise(choice)
-    return vectors.withColumn(out, choice)
+
+    def fit(job: tuple[int, int]) -> tuple:
+        k, restart = job
+        model = KMeans(k=k, seed=seed + restart, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return k, -used, model.summary.trainingCost, restart, model
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        fits = list(pool.map(fit, [(k, r) for k in ks for r in range(restarts)]))
+    return {k: min(f[1:] for f in fits if f[0] == k)[1:4:2] for k in ks}
+
+
+def group_points(vectors: DataFrame, k: int, restarts: int) -> DataFrame:
+    """Add ``cluster``, numbered from 0, and ``k``, their number: no more than there are distinct points."""
+    vectors = persist(vectors)
+    points = vectors.select("features").distinct().limit(k + 1).collect()
+    if len(points) > k:
+        return fit_kmeans(vectors, [k], restarts)[k][1].transform(vectors).withColumn("k", F.lit(k))
+    # As few distinct points as clusters: each is one.
+    own = F.lit(None).cast("int")
+    for i, row in enumerate(sorted(points, key=lambda r: r.features.toArray().tolist())):
+        own = F.when(vector_to_array("features") == F.array(*map(F.lit, row.features.toArray().tolist())), F.lit(i)).otherwise(own)
+    return vectors.withColumn("cluster", own).withColumn("k", F.lit(len(points)))
 
 
 def silhouette(assigned: DataFrame, features: str = "features", cluster: str = "cluster") -> DataFrame:
-    """Mean Euclidean silhouette and point count, one row.
+    """Mean Euclidean silhouette and point count, one row; exact, whatever the number of points.
 
-    Each point needs its distance to every other point.  The point set --
-    one row per day or per ticker -- is size-checked and broadcast; every
-    task scores its own points against it with NumPy, so no pairs are
-    materialised as rows.
+    Every point is compared with all others, as the measure demands.  The points are dealt into blocks
+    of about ``BLOCK_POINTS``; each task takes two blocks and adds up the distances from each point
+    of the one to each cluster of the other.
     """
-    spark = assigned.sparkSession
-    pts = assigned.select(vector_to_array(features).alias("x"), F.col(cluster).cast("int").alias("c"))
-    n = pts.limit(SILHOUETTE_POINT_LIMIT + 1).count()
-    if n > SILHOUETTE_POINT_LIMIT:
-        raise ValueError(f"silhouette over more than {SILHOUETTE_POINT_LIMIT} points is not supported")
-    local = pts.toPandas()
-    if n == 0:
-        return spark.createDataFrame([(None, 0)], "silhouette double, n long")
-    X = np.array(local["x"].tolist(), dtype=float)
-    C = local["c"].to_numpy()
-    bx = spark.sparkContext.broadcast((X, C))
-
-    def score(batches):
-        Xa, Ca = bx.value
-        labels = np.unique(Ca)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            P = np.array(pdf["x"].tolist(), dtype=float)
-            pc = pdf["c"].to_numpy()
-            d = np.sqrt(((P[:, None, :] - Xa[None, :, :]) ** 2).sum(axis=2))
-            s = np.zeros(len(P))
-            for i in range(len(P)):
-                own = Ca == pc[i]
-                size = own.sum()
-                if size <= 1:
-                    continue
-                a = d[i, own].sum() / (size - 1)
-                b = min((d[i, Ca == lab].mean() for lab in labels if lab != pc[i]), default=np.nan)
-                if np.isnan(b):
-                    continue
-                m = max(a, b)
-                s[i] = (b - a) / m if m > 0 else 0.0
-            yield pd.DataFrame({"s": s})
-
-    schema = T.StructType([T.StructField("s", T.DoubleType())])
-    per_point = pts.repartition(max(1, min(64, n // 256 + 1))).mapInPandas(score, schema)
-    return per_point.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n"))
+    rows = persist(assigned.select(vector_to_array(features).alias("x"), F.col(cluster).cast("int").alias("c")))
+    blocks = rows.count() // BLOCK_POINTS + 1
+    # The stored rows keep their order, so the numbers are the same in every read.
+    points = rows.withColumn("id", F.monotonically_increasing_id()).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    dealt = points.groupBy("block").agg(F.collect_list(F.struct("id", "c", "x")).alias("own"))
+    columns = lambda side: [F.transform("own", lambda p: p[c]).alias(f"{c}_{side}") for c in ("id", "c")] + [F.flatten(F.transform("own", lambda p: p["x"])).alias(f"x_{side}")]
+    left = dealt.select(*columns("a"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    pairs = left.join(dealt.select("block", *columns("b")), "block").repartition(max(blocks * blocks, 1), "id_a", "block")
+
+    # The task code refers only to NumPy and pandas, so executors need nothing from this package.
+    def distances(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                a, b = (np.reshape(x, (len(i), -1)) for x, i in ((row.x_a, row.id_a), (row.x_b, row.id_b)))
+                for kind in np.unique(row.c_b):
+                    others = b[row.c_b == kind]
+                    total = sum(np.sqrt(((a - other) ** 2).sum(axis=1)) for other in others)
+                    yield pd.DataFrame({"id": row.id_a, "c": row.c_a, "other": kind, "total": total, "n": len(others)})
+
+    sums = pairs.drop("block").mapInPandas(distances, "id long, c int, other int, total double, n long")
+    sums = sums.groupBy("id", "c", "other").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    mine = F.col("c") == F.col("other")
+    scored = sums.groupBy("id").agg(
+        F.max(F.when(mine, F.try_divide(F.col("total"), F.col("n") - 1))).alias("a"), F.min(F.when(~mine, F.col("total") / F.col("n"))).alias("b"))
+    # Points alone in their cluster, and those without another cluster, score 0.
+    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    score = F.when(F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0)).otherwise(score)
+    return scored.agg(F.avg(score).alias("silhouette"), F.count(F.lit(1)).alias("n"))
 
 
 def name_by_rank(assigned: DataFrame, score: str, names: list[str], cluster: str = "cluster") -> DataFrame:

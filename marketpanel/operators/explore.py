@@ -211,7 +211,7 @@ def quantile_bin_means(df: DataFrame, x: str, y: str, q: int = 10) -> DataFrame:
     values never split across bins the way ``ntile`` would split them.
     """
     rows = df.select(F.col(x).alias("x"), F.col(y).alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    edges = exact_quantiles(rows.select(F.col("x").alias("v")), [i / q for i in range(q + 1)])
+    edges = exact_quantiles(rows.select(F.col("x").alias("v")), [i / q for i in range(q + 1)], cache=True)
     if edges[0] is None:
         return rows.select(
             F.lit(None).cast("int").alias("bin"), F.lit(None).cast("double").alias("lo"),

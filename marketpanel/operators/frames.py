@@ -138,7 +138,7 @@ def model_frame(panel: DataFrame, fit_before: str | None = None) -> DataFrame:
     df = df.withColumn("regime_gmm", F.col("regime_gmm").cast("double"))
     if fit_before:
         src = df.where(F.col("date") < F.lit(fit_before).cast("date"))
-        medians = column_quantiles(src, ["vix", "yield_spread", "regime_gmm"], [0.5])
+        medians = column_quantiles(src, ["vix", "yield_spread", "regime_gmm"], [0.5], cache=True)
         df = df.withColumns({c: F.coalesce(F.col(c), F.lit(m[0]).cast("double")) for c, m in medians.items()})
     else:
         df = impute_median(df, ["vix", "yield_spread", "regime_gmm"])

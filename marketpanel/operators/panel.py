@@ -237,7 +237,7 @@ def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
     The medians are computed before any train/test split, over rows (not
     distinct dates); filled columns become double.
     """
-    medians = column_quantiles(df, cols, [0.5])
+    medians = column_quantiles(df, cols, [0.5], cache=True)
     return df.withColumns(
         {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c][0]).cast("double")) for c in cols}
     )

@@ -9,6 +9,7 @@ from marketpanel.operators import clusters as cl
 from marketpanel.operators import news
 from marketpanel.operators import panel as pn
 from marketpanel.operators.frames import basic_features
+from marketpanel.operators.models import training_layout
 from marketpanel.plans.inputs import Inputs
 from marketpanel.plans.sql_fragments import COMPANY_DIMENSION, FEATURE_ROWS, SENTIMENT_BY_DAY
 
@@ -59,56 +60,38 @@ def compare_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.compare_regimes(named.select("date", "name"), Inputs(spark, data_dir).macro_daily)
 
 
+def ticker_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of the tickers with bars and of their peers outside the index, those with all features."""
+    own = ticker_profiles(spark, data_dir).select("ticker", *cl.TICKER_FEATURES)
+    return own.unionByName(Inputs(spark, data_dir).peer_profiles.select("ticker", *cl.TICKER_FEATURES)).na.drop()
+
+
 def kmeans_sweep(spark: SparkSession, data_dir: str, restarts: int = 10) -> DataFrame:
     """Inertia and silhouette per k for ticker profiles (k 2-12) and day profiles (k 2-10)."""
     rows = []
     targets = (
-        ("ticker", ticker_profiles(spark, data_dir), cl.TICKER_FEATURES, range(2, 13), 8),
-        ("day", day_profiles(spark, data_dir), cl.DAY_FEATURES, range(2, 11), 10),
+        ("ticker", ticker_points(spark, data_dir), cl.TICKER_FEATURES, range(2, 13)),
+        ("day", day_profiles(spark, data_dir), cl.DAY_FEATURES, range(2, 11)),
     )
-    for kind, prof, feats, ks, sil_max in targets:
-        vec, n = _points(prof.select(*feats), feats)
+    for kind, profiles, features, ks in targets:
+        points = training_layout(cl.scaled_vectors(profiles, features).select("features"))
+        n = points.count()
         usable = [k for k in ks if k < n]
-        if not usable:
-            continue
-        fitted = {r["k"]: r for r in cl.kmeans_grid(vec, usable, restarts).collect()}
-        for k in usable:
-            sil = None
-            if k <= sil_max:
-                assigned = cl.assign_nearest(vec, fitted[k]["centers"], k)
-                sil = cl.silhouette(assigned).first()["silhouette"]
-            rows.append((kind, k, float(fitted[k]["inertia"]), sil, n))
+        for k, (inertia, model) in cl.fit_kmeans(points, usable, restarts).items():
+            score = cl.silhouette(model.transform(points)).first()["silhouette"]
+            rows.append((kind, k, float(inertia), score, n))
     return spark.createDataFrame(rows, "profile string, k int, inertia double, silhouette double, points long")
 
 
-def _points(df: DataFrame, feats: list[str]) -> tuple[DataFrame, int]:
-    """Scaled profile vectors, cut from their lineage so restarts do not recompute the panel."""
-    vec = persist_points(cl.scaled_vectors(df, feats))
-    return vec, vec.count()
-
-
-def persist_points(df: DataFrame) -> DataFrame:
-    """Checkpoint to the session's shared checkpoint folder when one is set, else cache."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
-def _cluster(vec: DataFrame, n: int, k: int, restarts: int) -> DataFrame:
-    k = min(k, max(n, 1))
-    best = cl.kmeans_grid(vec, [k], restarts).first()
-    return cl.assign_nearest(vec, best["centers"], k)
-
-
 def cluster_tickers(spark: SparkSession, data_dir: str, k: int = 5, restarts: int = 20) -> DataFrame:
-    vec, n = _points(ticker_profiles(spark, data_dir), cl.TICKER_FEATURES)
-    return _cluster(vec, n, k, restarts).select("ticker", "sector", *cl.TICKER_FEATURES, "cluster")
+    """The group of each ticker, and how many groups there are."""
+    points = training_layout(cl.scaled_vectors(ticker_points(spark, data_dir), cl.TICKER_FEATURES))
+    return cl.group_points(points, k, restarts).select("ticker", "cluster", "k")
 
 
 def cluster_days(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 20) -> DataFrame:
-    vec, n = _points(day_profiles(spark, data_dir), cl.DAY_FEATURES)
-    assigned = _cluster(vec, n, k, restarts)
-    named = cl.name_by_rank(assigned, "ret_mean", cl.DAY_NAMES)
+    points = training_layout(cl.scaled_vectors(day_profiles(spark, data_dir), cl.DAY_FEATURES))
+    named = cl.name_by_rank(cl.group_points(points, k, restarts), "ret_mean", cl.DAY_NAMES)
     return named.select("date", *cl.DAY_FEATURES, "cluster", "name")
 
 

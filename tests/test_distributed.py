@@ -105,15 +105,39 @@ def test_planted_clusters_are_recovered(spark):
     truth = np.repeat([0, 1, 2], 40)
     df = spark.createDataFrame(pd.DataFrame({"x": pts[:, 0], "y": pts[:, 1], "truth": truth}))
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(df).cache()
-    best = cl.kmeans_grid(vec, [3], restarts=5).first()
-    assigned = cl.assign_nearest(vec, best["centers"], 3).toPandas()
+    assigned = cl.group_points(vec, 3, restarts=5)
+    found = assigned.toPandas()
     # Every planted group maps to exactly one cluster.
-    assert assigned.groupby("truth")["cluster"].nunique().max() == 1
-    assert assigned["cluster"].nunique() == 3
-    sil = cl.silhouette(cl.assign_nearest(vec, best["centers"], 3)).first()
+    assert found.groupby("truth")["cluster"].nunique().max() == 1
+    assert sorted(found["cluster"].unique()) == [0, 1, 2] and set(found["k"]) == {3}
+    sil = cl.silhouette(assigned).first()
     assert sil["silhouette"] > 0.8 and sil["n"] == 120
 
 
+def test_few_distinct_points_are_clusters_of_their_own(spark):
+    df = spark.createDataFrame([(i % 3 * 1.5, -1.0 * (i % 3)) for i in range(9)], "x double, y double")
+    found = cl.group_points(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(df), 5, 2).toPandas()
+    assert sorted(found.groupby("x")["cluster"].unique().map(tuple)) == [(0,), (1,), (2,)] and set(found["k"]) == {3}
+
+
+@pytest.mark.parametrize("block", [7, 2048])
+def test_silhouette_equals_its_definition(spark, monkeypatch, block):
+    monkeypatch.setattr(cl, "BLOCK_POINTS", block)
+    rng = np.random.default_rng(1)
+    x, c = np.vstack([rng.normal(size=(40, 3)), np.zeros((3, 3))]), np.append(rng.integers(0, 3, 42), 9)
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    want = []
+    for i in range(len(x)):
+        own = c == c[i]
+        a, b = d[i, own].sum() / max(own.sum() - 1, 1), min(d[i, c == k].mean() for k in set(c) - {c[i]})
+        want.append((b - a) / max(a, b) if own.sum() > 1 else 0)
+    rows = [(*map(float, p), int(k)) for p, k in zip(x, c)]
+    vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(spark.createDataFrame(rows, "x double, y double, z double, cluster int"))
+    found = cl.silhouette(vec).first()
+    assert found["n"] == len(x) and found["silhouette"] == pytest.approx(np.mean(want), abs=1e-12)
+    assert tuple(cl.silhouette(vec.limit(0)).first()) == (None, 0)
+
+
 def test_shapley_contributions_add_up(spark):
     train = _frame(spark, 600, True, 7).withColumns({"date": F.lit("2020-01-01").cast("date"), "ticker": F.col("a").cast("string")})
     model = md.decision_tree(3).fit(train)
