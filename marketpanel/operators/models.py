@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -30,6 +31,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketpanel.functions.joins import broadcast_if_small
 from marketpanel.operators.frames import expanding_folds, standardize
 from marketpanel.sources.tables import output_root
 
@@ -84,10 +86,16 @@ def standardized(frame: DataFrame, features: list[str], cutoff: str) -> DataFram
 # ---------------------------------------------------------------- estimators
 
 
+# MLlib numbers nodes in 32 bits, so its trees go no deeper.
+DEEPEST_TREE = 30
+
+
 def decision_tree(depth: int = 19, min_leaf: int = 1, seed: int = 42) -> DecisionTreeClassifier:
-    """Gini tree; MLlib caps depth at 30."""
+    """Gini tree of at most ``depth`` levels below the root."""
+    if depth > DEEPEST_TREE:
+        raise ValueError(f"trees can be at most {DEEPEST_TREE} levels deep, not {depth}")
     return DecisionTreeClassifier(
-        maxDepth=min(depth, 30), minInstancesPerNode=min_leaf, impurity="gini", seed=seed, maxBins=64,
+        maxDepth=depth, minInstancesPerNode=min_leaf, impurity="gini", seed=seed, maxBins=64,
         cacheNodeIds=True,
     )
 
@@ -190,27 +198,26 @@ def truncated_accuracy(model, df: DataFrame, depths: list[int], workdir: str) ->
     A tree grown greedily level by level chooses each node's split from the
     node's rows alone, so the tree fitted with ``maxDepth = d`` is the deep
     tree cut at depth ``d``, every node predicting its majority class.  Rows
-    walk the deep tree one level per broadcast join against its node table;
-    the node reached at each depth gives that depth's prediction, and one
-    aggregate scores all depths.
+    are counted once per leaf and label; these counts, summed up the tree,
+    give what each node predicts rightly.  They are no more than the model's
+    own nodes, which the driver holds anyway.
     """
-    nodes = F.broadcast(node_table(model, workdir))
-    rows = df.select(vector_to_array("features").alias("_x"), F.col("label"), F.lit(0).alias("_node"))
-    preds = []
-    for d in range(max(depths) + 1):
-        n = nodes.select(
-            F.col("id").alias("_node"), F.col("prediction").alias(f"_p{d}"), F.col("feature").alias("_f"),
-            F.col("threshold").alias("_t"), F.col("left").alias("_l"), F.col("right").alias("_r"),
-        )
-        rows = rows.join(n, "_node", "left")
-        step = F.when(F.col("_l") < 0, F.col("_node")).when(
-            F.try_element_at("_x", F.col("_f") + 1) <= F.col("_t"), F.col("_l")
-        ).otherwise(F.col("_r"))
-        rows = rows.withColumn("_node", step).drop("_f", "_t", "_l", "_r")
-        preds.append(f"_p{d}")
-    aggs = [F.avg((F.col(f"_p{d}") == F.col("label")).cast("double")).alias(f"a{d}") for d in depths]
-    row = rows.agg(*aggs).first()
-    return {d: float(row[f"a{d}"]) for d in depths}
+    nodes = node_table(model, workdir).toPandas().sort_values("id", ignore_index=True)
+    left, right = nodes["left"].to_numpy(), nodes["right"].to_numpy()
+    parent, depth = np.full(len(nodes), -1), np.zeros(len(nodes), dtype=int)
+    for i in np.flatnonzero(left >= 0):  # parents come before their children
+        parent[[left[i], right[i]]] = i
+        depth[[left[i], right[i]]] = depth[i] + 1
+    leaves = np.flatnonzero(left < 0)
+    counts = model.transform(df, {model.leafCol: "leaf"}).groupBy("leaf", "label").count().toPandas()
+    rows = np.zeros((len(nodes), model.numClasses), dtype=np.int64)
+    rows[leaves[counts["leaf"].to_numpy(dtype=int)], counts["label"].to_numpy(dtype=int)] = counts["count"]
+    for level in range(depth.max(), 0, -1):
+        own = np.flatnonzero(depth == level)
+        np.add.at(rows, parent[own], rows[own])
+    right_rows = rows[np.arange(len(nodes)), nodes["prediction"].to_numpy(dtype=int)]
+    reached = lambda d: (depth == d) | ((left < 0) & (depth < d))
+    return {d: float(right_rows[reached(d)].sum() / max(rows[0].sum(), 1)) for d in depths}
 
 
 def tune_tree_depth(train: DataFrame, depths: list[int], k: int = 5, workdir: str | None = None) -> DataFrame:
@@ -222,13 +229,13 @@ def tune_tree_depth(train: DataFrame, depths: list[int], k: int = 5, workdir: st
     spark = train.sparkSession
     workdir = workdir or scratch_dir(spark)
     rows = []
-    depths = sorted({min(d, 30) for d in depths})
     for fold, fit, val in expanding_fold_frames(train, k):
         fit = persist(fit)
         model = decision_tree(max(depths)).fit(fit)
         on_fit = truncated_accuracy(model, fit, depths, workdir)
         on_val = truncated_accuracy(model, val, depths, workdir)
         rows += [(d, fold, on_fit[d], on_val[d]) for d in depths]
+        fit.unpersist()
     df = spark.createDataFrame(rows, "depth int, fold int, train_acc double, valid_acc double")
     return df.groupBy("depth").agg(
         F.avg("train_acc").alias("train_accuracy"), F.avg("valid_acc").alias("valid_accuracy"),
@@ -265,6 +272,7 @@ def tune_logistic(train: DataFrame, cs: list[float], k: int = 5, seed: int = 42,
 
         with ThreadPoolExecutor(max_workers=parallel) as pool:
             rows += list(pool.map(score, cs))
+        fit.unpersist()
     df = spark.createDataFrame(rows, "c double, fold int, accuracy double")
     return df.groupBy("c").agg(F.avg("accuracy").alias("cv_accuracy"), F.count(F.lit(1)).alias("folds"))
 
@@ -376,9 +384,35 @@ def scratch_dir(spark: SparkSession) -> str:
     return os.path.join(root, f"models-{uuid.uuid4().hex}")
 
 
+def without_summary(model: LogisticRegressionModel, workdir: str) -> LogisticRegressionModel:
+    """The same model read back from storage: its coefficients only.
+
+    A freshly fitted model holds on to a summary with the training rows' plan, which would travel
+    with it into every task that predicts.
+    """
+    path = os.path.join(workdir, f"logistic-{uuid.uuid4().hex}")
+    model.write().save(path)
+    return LogisticRegressionModel.load(path)
+
+
 # ---------------------------------------------------------------- attributions
 
 
+def numbered(df: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """``df`` with its rows numbered from 0 in ``column``, and their count.
+
+    Rows are numbered within their partition, and partitions start where the one before ends.  So
+    nothing is sorted or gathered; pass a stored table, whose rows keep their places.
+    """
+    placed = df.withColumn("_at", F.monotonically_increasing_id())
+    part = F.shiftright("_at", 33)
+    sizes = placed.groupBy(part.alias("_part")).count().orderBy("_part").collect()
+    starts = np.cumsum([0, *[row["count"] for row in sizes]]).tolist()
+    offsets = df.sparkSession.createDataFrame([(row["_part"], start) for row, start in zip(sizes, starts)], "_part long, _start long")
+    rows = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return rows.withColumn(column, F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_at", "_part", "_start"), starts[-1]
+
+
 def shapley_values(
     model: Model,
     sample: DataFrame,
@@ -396,16 +430,14 @@ def shapley_values(
     and windows: rows x permutations x (features + 1) predictions, then a
     ``lag`` over each permutation's path.  Per row, contributions sum to the
     prediction minus the mean background prediction over its permutations.
+    Every permutation draws its own row from the whole of ``background``.
     """
     d = len(features)
-    bg = background.select(vector_to_array("features").alias("z")).withColumn(
-        "bg_id", F.row_number().over(Window.orderBy(F.xxhash64(F.lit(seed), "z"))) - 1
-    )
-    nb = bg.count()
+    bg, nb = numbered(background.select(vector_to_array("features").alias("z")), "bg_id")
     x = sample.select("date", "ticker", vector_to_array("features").alias("x"))
     x = x.withColumn("perm", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))))
     x = x.withColumn("bg_id", F.pmod(F.xxhash64(F.lit(seed), "date", "ticker", "perm"), F.lit(nb)))
-    x = x.join(F.broadcast(bg), "bg_id")
+    x = bg.join(broadcast_if_small(x), "bg_id")
     # A random feature order per (row, permutation): sort feature ids by a seeded hash.
     keyed = F.transform(
         F.sequence(F.lit(0), F.lit(d - 1)),

@@ -21,7 +21,7 @@ from marketpanel.sources.tables import output_path, stable_path, write_table
 
 LOGISTIC_C = 0.00163
 SWEEP_CS = [0.001, 0.01, 0.1, 1.0, 10.0]
-TREE_DEPTHS = list(range(2, 40))
+TREE_DEPTHS = list(range(2, md.DEEPEST_TREE + 1))
 TOP_FEATURES = 12
 
 
@@ -69,7 +69,8 @@ def fitted(spark: SparkSession, data_dir: str, name: str):
     key = _key(spark, data_dir, "model", name)
     if key not in _STORE:
         train, _ = prepared(spark, data_dir, name in SCALED)
-        _STORE[key] = MODELS[name](train).fit(train)
+        model = MODELS[name](train).fit(train)
+        _STORE[key] = md.without_summary(model, md.scratch_dir(spark)) if name == "logistic" else model
     return _STORE[key]
 
 
@@ -198,12 +199,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapley_attribution(spark: SparkSession, data_dir: str, n: int = 10_000, permutations: int = 8) -> DataFrame:
-    """Per-row contributions on a reproducible sample, with each feature's mean absolute value."""
+    """Per-row contributions on a reproducible sample, against the whole training set, with each feature's mean absolute value."""
     train, test = prepared(spark, data_dir)
     model = fitted(spark, data_dir, "sampled_boosting")
     sample = sample_rows(test.unionByName(train), n, 42)
-    background = sample_rows(train, 100, 7)
-    contrib = md.shapley_values(model, sample, background, STANDARD_FEATURES, permutations)
+    contrib = md.shapley_values(model, sample, train, STANDARD_FEATURES, permutations)
     return contrib.withColumn(
         "mean_abs_contribution", F.avg(F.abs("contribution")).over(Window.partitionBy("feature"))
     )

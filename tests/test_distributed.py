@@ -157,6 +157,18 @@ def test_daily_sentiment_ignores_null_tickers(spark):
     assert news.daily_sentiment(df).count() == 0
 
 
+def test_rows_are_numbered_across_uneven_partitions(spark):
+    df = spark.range(100).repartitionByRange(7, "id").where("id % 10 < 3 or id > 70").checkpoint()
+    rows, n = md.numbered(df, "row")
+    assert n == df.count() and sorted(r.row for r in rows.collect()) == list(range(n))
+    assert md.numbered(df.limit(0), "row")[1] == 0
+
+
+def test_trees_deeper_than_the_library_allows_are_refused():
+    with pytest.raises(ValueError, match="at most 30"):
+        md.decision_tree(31)
+
+
 def test_cut_deep_tree_scores_like_shallow_fits(spark):
     train = _frame(spark, 3000, False, 11).withColumn("label", (F.col("a") + 0.5 * F.col("b") > F.col("c")).cast("double"))
     deep = md.decision_tree(8).fit(train)
