@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketpanel.functions.columns import has_visible_text
+from marketpanel.functions.joins import broadcast_if_small
+from marketpanel.functions.windows import history, series
 
 log = logging.getLogger("marketpanel")
 
@@ -232,6 +234,46 @@ def daily_sentiment(scored: DataFrame) -> DataFrame:
     )
 
 
+def first_session_after(news: DataFrame, sessions: DataFrame, instant: str = "event_ts", zone: str = "America/New_York") -> DataFrame:
+    """``news`` dated by the first session that closes after its ``instant``; later rows are dropped.
+
+    Every calendar day leads to the next session, so the match is an equality join with a small
+    table.  Only on the day of a session does the time decide, by the exchange's own clock.
+    """
+    order = Window.orderBy("session_date")
+    days = sessions.select("session_date", "close_time").distinct().withColumns(
+        {"before": F.lag("session_date").over(order), "after": F.lead("session_date").over(order)})
+    days = days.select("*", F.explode(F.sequence(F.coalesce(F.date_add("before", 1), "session_date"), "session_date")).alias("_day"))
+    # Seconds since 1970 as a wall clock of UTC, then of the exchange: free of the session's time zone.
+    utc = F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({instant}))")
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    first = sessions.agg(F.min("session_date")).first()[0]
+    placed = news.withColumn("_local", local).withColumn("_day", F.greatest(F.to_date("_local"), F.lit(first).cast("date")))
+    found = placed.join(broadcast_if_small(days), "_day")
+    closed = F.to_date("_local") == F.col("session_date")
+    closed = closed & (F.date_format("_local", "HH:mm") >= F.col("close_time"))
+    dated = found.withColumn("date", F.when(closed, F.col("after")).otherwise(F.col("session_date")))
+    return dated.where("date is not null").select(*news.columns)
+
+
+def event_study(bars: DataFrame, events: DataFrame, reach: int = 5) -> DataFrame:
+    """Mean return over the market from ``reach`` bars before good and bad news to as many after.
+
+    ``bars`` has ``date, ticker, ret_1, market_ret``; ``events`` has ``date, ticker, tone``.  Each bar looks
+    up its neighbours' excess returns in its ticker's window, so events are joined once.
+    """
+    w = series()
+    offsets = range(-reach, reach + 1)
+    excess = bars.withColumn("_excess", F.col("ret_1") - F.col("market_ret"))
+    around = F.array(*[F.struct(F.lit(k).alias("offset"), F.lead("_excess", k).over(w).alias("excess")) for k in offsets])
+    near = excess.select("date", "ticker", around.alias("_around")).join(events, ["date", "ticker"])
+    means = near.select("tone", F.inline("_around")).groupBy("tone", "offset").agg(F.count("excess").alias("events"), F.avg("excess").alias("mean_excess"))
+    cells = bars.sparkSession.createDataFrame([(tone, k) for tone in ("good", "bad") for k in offsets], "tone string, offset int")
+    out = cells.join(means, ["tone", "offset"], "left").fillna(0, ["events"])
+    so_far = history(Window.partitionBy("tone").orderBy("offset"))
+    return out.withColumn("cumulative", F.coalesce(F.sum("mean_excess").over(so_far), F.lit(0.0)))
+
+
 SENTIMENT_COLUMNS = [
     "news_count", "sentiment_mean", "sentiment_sum", "positive_count",
     "negative_count", "neutral_count", "sentiment_ratio",

@@ -116,6 +116,22 @@ def bar_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     return runs.where("missing > 0")
 
 
+def survivorship_bias(returns: DataFrame, constituents: DataFrame) -> DataFrame:
+    """Per year: rows, mean return and share of rising days of today's members, overall and since they joined.
+
+    ``returns`` has ``date, ticker, daily_return``.  Members without a joining date are left out.
+    """
+    members = constituents.where(F.col("date_added").isNotNull()).select(vendor_symbol("symbol").alias("ticker"), "date_added")
+    held = returns.where(F.col("daily_return").isNotNull()).join(broadcast_if_small(members), "ticker")
+    since = F.col("date") >= F.col("date_added")
+    up = (F.col("daily_return") > 0).cast("int")
+    return held.groupBy(F.year("date").alias("year")).agg(
+        F.count("*").alias("all_rows"), F.count_if(since).alias("joined_rows"),
+        F.avg("daily_return").alias("all_return"), F.avg(F.when(since, F.col("daily_return"))).alias("joined_return"),
+        F.avg(up).alias("all_up"), F.avg(F.when(since, up)).alias("joined_up"),
+    )
+
+
 def base_panel(grid: DataFrame, window: int = 20) -> DataFrame:
     """The 12-column base panel: grid bars, padded returns and 20-row price statistics."""
     w = series()

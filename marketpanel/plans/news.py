@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.functions.joins import broadcast_if_small
 from marketpanel.operators import news
+from marketpanel.operators.indicators import simple_returns
 from marketpanel.operators.frames import CUTOFF
 from marketpanel.operators.explore import news_coverage as coverage
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources.tables import all_versions, latest_number, latest_version, output_path, write_table, write_version
-from marketpanel.plans.sql_fragments import SCORED_HEADLINES, SENTIMENT_BY_DAY
+from marketpanel.plans.sql_fragments import CLEAN_BARS, MARKET_RETURN, SCORED_HEADLINES, SENTIMENT_BY_DAY
 
 log = logging.getLogger("marketpanel")
 
@@ -85,6 +87,24 @@ def daily_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(daily, path)
 
 
+def session_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment by the session that can first react, so evening, weekend and holiday news is kept."""
+    t = Inputs(spark, data_dir)
+    raw = t.headlines.withColumn("event_ts", news.event_timestamp("date"))
+    scored = news.keyword_scores(news.clean_headlines(raw, keep=("event_ts",)))
+    return news.daily_sentiment(news.first_session_after(scored, t.sessions))
+
+
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns over the market in the days around good and bad news."""
+    t = Inputs(spark, data_dir)
+    bars = simple_returns(t.clean_bars(), horizons=(1,)).join(broadcast_if_small(t.market()), "date", "left")
+    balance = F.col("positive_count") - F.col("negative_count")
+    tone = F.when(balance > 0, "good").when(balance < 0, "bad")
+    events = session_sentiment(spark, data_dir).select("date", "ticker", tone.alias("tone")).where("tone is not null")
+    return news.event_study(bars, events)
+
+
 def score_news_sentiment(spark: SparkSession, data_dir: str, scorer_factory=None, out_dir: str | None = None) -> DataFrame:
     """Clean, score, aggregate and write daily sentiment.
 
@@ -199,3 +219,33 @@ FROM failed"""
 
 # The same aggregate as for all rows, over one row per article.
 REFRESH_SENTIMENT_SQL = f"WITH {SENTIMENT_BY_DAY.replace('FROM headlines)', 'FROM (SELECT DISTINCT ON (article_id) * FROM headlines))', 1)} SELECT * FROM daily"
+
+_BY_SESSION = f"""{SCORED_HEADLINES.replace("SELECT article_id,", "SELECT try_strptime(date, '%Y-%m-%d %H:%M:%S%z') AS ts, article_id,", 1)
+                   .replace("SELECT date, ticker, headline FROM parsed", "SELECT ts, date, ticker, headline FROM parsed", 1)},
+closes AS (SELECT DISTINCT session_date, (session_date + CAST(close_time AS TIME)) AT TIME ZONE 'America/New_York' AS closed FROM sessions),
+by_session AS (
+  SELECT c.session_date AS date, a.ticker, a.label, a.confidence * CASE a.label WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS score
+  FROM scored_conf a ASOF JOIN closes c ON a.ts < c.closed WHERE a.ticker IS NOT NULL),
+session_days AS (
+  SELECT date, ticker, count(*) AS news_count, avg(score) AS sentiment_mean, sum(score) AS sentiment_sum,
+  count(*) FILTER (label = 'positive') AS positive_count, count(*) FILTER (label = 'negative') AS negative_count,
+  count(*) FILTER (label = 'neutral') AS neutral_count,
+  (count(*) FILTER (label = 'positive') - count(*) FILTER (label = 'negative')) / count(*) AS sentiment_ratio
+  FROM by_session GROUP BY date, ticker)"""
+
+SESSION_SENTIMENT_SQL = f"WITH {_BY_SESSION} SELECT * FROM session_days"
+
+# Bars are numbered, and each event is joined with its eleven neighbours.
+NEWS_EVENT_STUDY_SQL = f"""WITH {_BY_SESSION}, {CLEAN_BARS}, {MARKET_RETURN},
+numbered AS (
+  SELECT b.date, b.ticker, row_number() OVER w AS n,
+         CASE WHEN lag(adj_close) OVER w <> 0 THEN adj_close / lag(adj_close) OVER w - 1 END - m.market_ret AS excess
+  FROM clean_bars b LEFT JOIN market m USING (date) WINDOW w AS (PARTITION BY b.ticker ORDER BY b.date)),
+events AS (
+  SELECT CASE WHEN positive_count > negative_count THEN 'good' ELSE 'bad' END AS tone, n.ticker, n.n
+  FROM session_days s JOIN numbered n USING (date, ticker) WHERE positive_count <> negative_count),
+cells AS (SELECT tone, CAST(k AS INTEGER) AS "offset" FROM (VALUES ('good'), ('bad')) t(tone), range(-5, 6) r(k)),
+means AS (
+  SELECT c.tone, c."offset", count(n.excess) AS events, avg(n.excess) AS mean_excess
+  FROM cells c LEFT JOIN events e ON e.tone = c.tone LEFT JOIN numbered n ON n.ticker = e.ticker AND n.n = e.n + c."offset" GROUP BY ALL)
+SELECT *, coalesce(sum(mean_excess) OVER (PARTITION BY tone ORDER BY "offset"), 0) AS cumulative FROM means"""

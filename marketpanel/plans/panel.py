@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import panel as pn
 from marketpanel.operators.news import SENTIMENT_COLUMNS, join_sentiment
-from marketpanel.operators.prepare import BAR_COLUMNS, null_non_finite, require_columns
+from marketpanel.operators.indicators import padded_returns
+from marketpanel.operators.models import persist
+from marketpanel.operators.prepare import BAR_COLUMNS, long_to_wide, null_non_finite, require_columns
 from marketpanel.plans.inputs import Inputs
 from marketpanel.sources import vendor_files
 from marketpanel.sources.tables import REQUIRED, latest_version, output_path, write_table, write_version
-from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION
+from marketpanel.plans.sql_fragments import CLEAN_BARS, COMPANY_DIMENSION, LABELLED_BARS
 
 log = logging.getLogger("marketpanel")
 
@@ -58,6 +60,30 @@ def refresh_bars(spark: SparkSession, data_dir: str, table: str | None = None) -
     return write_version(merged, table or output_path(spark, "refreshed_bars", data_dir))
 
 
+def export_wide_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the bars as one wide CSV file per year, and list the files with what they hold."""
+    bars = Inputs(spark, data_dir).bars
+    unfit = bars.where(F.col("ticker").rlike(r'[,"|\r\n]')).select("ticker").first()
+    if unfit:
+        raise ValueError(f"ticker {unfit[0]!r} cannot stand in a header without quotes")
+    path = out_dir or output_path(spark, "wide_files", data_dir)
+    # One text column, parted by a character that it can't hold, is written as it is.
+    lines = persist(long_to_wide(bars))
+    ordered = lines.repartition("year").sortWithinPartitions("year", "line").select("year", "text")
+    plain = {"sep": "\x01", "quote": "\x02", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    ordered.write.mode("overwrite").partitionBy("year").options(**plain).csv(path)
+    files = spark.read.format("binaryFile").load(f"{path}/year=*").select(
+        F.regexp_extract("path", r"year=(\d+)", 1).cast("int").alias("year"), F.substring_index("path", "/", -1).alias("file_name"))
+    held = lines.groupBy("year").agg((F.count("*") - 1).alias("lines"), F.max("tickers").alias("tickers"), F.sum("cells").alias("cells"))
+    return held.join(files, "year").select("year", "file_name", "lines", "tickers", "cells")
+
+
+def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of today's index members by year, with and without the years before they joined."""
+    t = Inputs(spark, data_dir)
+    return pn.survivorship_bias(padded_returns(t.clean_bars()), t.constituents)
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return pn.bar_gaps(t.bars, t.sessions)
@@ -284,3 +310,12 @@ spans AS (SELECT ticker, min(n) AS lo, max(n) AS hi FROM held GROUP BY ticker),
 absent AS (SELECT s.ticker, d.date, d.n FROM spans s JOIN numbered d ON d.n BETWEEN s.lo AND s.hi ANTI JOIN held h ON h.ticker = s.ticker AND h.n = d.n),
 ranked AS (SELECT *, n - row_number() OVER (PARTITION BY ticker ORDER BY n) AS run FROM absent)
 SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing FROM ranked GROUP BY ticker, run"""
+
+SURVIVORSHIP_BIAS_SQL = f"""WITH {LABELLED_BARS},
+held AS (
+  SELECT year(l.date) AS year, l.daily_return AS r, l.date >= c.date_added AS joined
+  FROM labelled l JOIN constituents c ON l.ticker = replace(c.symbol, '.', '-')
+  WHERE l.daily_return IS NOT NULL AND c.date_added IS NOT NULL)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS all_rows, count(*) FILTER (joined) AS joined_rows, avg(r) AS all_return, avg(r) FILTER (joined) AS joined_return,
+  avg(CAST(r > 0 AS INTEGER)) AS all_up, avg(CAST(r > 0 AS INTEGER)) FILTER (joined) AS joined_up
+FROM held GROUP BY year"""

@@ -72,3 +72,24 @@ def test_known_articles_are_not_scored_and_a_stopped_run_is_completed(spark, sf0
 def test_an_empty_delivery_gives_an_empty_table(spark, sf0001, store):
     raw = spark.read.parquet(f"{sf0001}/headlines.parquet").limit(0)
     assert fold_articles(raw, store).count() == 0
+
+
+def test_articles_belong_to_the_first_session_that_closes_after_them(spark):
+    # Thursday, an early close on Friday, a holiday on Monday, Tuesday.
+    sessions = spark.createDataFrame([(dt.date(2019, 7, d), c) for d, c in ((4, "16:00"), (5, "13:00"), (9, "16:00"))], "session_date date, close_time string")
+    cases = {"2019-07-04 15:59:59-04:00": 4, "2019-07-04 16:00:00-04:00": 5, "2019-07-05 12:59:00-04:00": 5, "2019-07-05 13:00:00-04:00": 9,
+             "2019-07-05 12:30:00-05:00": 9, "2019-07-07 10:00:00-04:00": 9, "2019-07-09 20:00:00+00:00": None, "2016-01-01 23:00:00+00:00": 4}
+    raw = spark.createDataFrame([(t,) for t in cases], "written string").withColumn("event_ts", news.event_timestamp("written")).withColumn("date", F.current_date())
+    found = {r.written: r.date.day for r in news.first_session_after(raw, sessions).collect()}
+    assert found == {t: d for t, d in cases.items() if d}
+
+
+def test_event_study_averages_neighbouring_bars(spark):
+    days = [dt.date(2025, 5, d) for d in range(1, 8)]
+    bars = spark.createDataFrame([(d, "A", 0.1 * i if i else None, 0.1) for i, d in enumerate(days)], "date date, ticker string, ret_1 double, market_ret double")
+    events = spark.createDataFrame([(days[1], "A", "good"), (days[3], "A", "good"), (days[3], "B", "bad")], "date date, ticker string, tone string")
+    rows = {(r.tone, r.offset): r for r in news.event_study(bars, events, reach=2).collect()}
+    assert [rows["good", k].events for k in range(-2, 3)] == [1, 1, 2, 2, 2]
+    assert [round(rows["good", k].mean_excess, 9) for k in range(-2, 3)] == [0, 0.1, 0.1, 0.2, 0.3]
+    assert round(rows["good", 2].cumulative, 9) == 0.7
+    assert [tuple(rows["bad", k])[2:] for k in range(-2, 3)] == [(0, None, 0.0)] * 5

@@ -49,6 +49,9 @@ CASES = [
     ("backtest_rules", evaluate.backtest_rules, evaluate.BACKTEST_RULES_SQL, ["model", "date"]),
     ("classify_headlines", news.classify_headlines, news.CLASSIFY_HEADLINES_SQL, None),
     ("refresh_sentiment", news.refresh_sentiment, news.REFRESH_SENTIMENT_SQL, ["date", "ticker"]),
+    ("session_sentiment", news.session_sentiment, news.SESSION_SENTIMENT_SQL, ["date", "ticker"]),
+    ("news_event_study", news.news_event_study, news.NEWS_EVENT_STUDY_SQL, ["tone", "offset"]),
+    ("survivorship_bias", panel.survivorship_bias, panel.SURVIVORSHIP_BIAS_SQL, ["year"]),
     ("ingest_bars", panel.ingest_bars, panel.INGEST_BARS_SQL, ["date", "ticker"]),
     ("build_base_panel", panel.build_base_panel, panel.BUILD_BASE_PANEL_SQL, ["date", "ticker"]),
     ("impute_macro_median", panel.impute_macro_median, panel.IMPUTE_MACRO_MEDIAN_SQL, ["date", "ticker"]),

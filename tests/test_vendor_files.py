@@ -106,3 +106,24 @@ def test_runs_of_missing_sessions(spark):
     rows = [(days[i], t) for t, own in held.items() for i in own] + [(dt.date(2025, 5, 3), "full"), (dt.date(2025, 5, 10), "one")]
     found = {(r.ticker, r.first_missing.day, r.last_missing.day, r.missing) for r in bar_gaps(spark.createDataFrame(rows, "date date, ticker string"), sessions).collect()}
     assert found == {("gap", 2, 5, 2), ("two", 2, 2, 1), ("two", 6, 6, 1), ("repeated", 5, 5, 1)}
+
+
+def test_exported_files_load_back_as_the_same_bars(spark, sf0001, folder):
+    found = panel.export_wide_files(spark, sf0001, f"{folder}/wide").collect()
+    again = panel.export_wide_files(spark, sf0001, f"{folder}/wide").orderBy("year").collect()
+    assert [tuple(r)[::2] for r in sorted(found)] == [tuple(r)[::2] for r in again]
+    files = read_csv_dir(spark, f"{folder}/wide/*")
+    assert sorted(r.file_name for r in files.collect()) == sorted(r.file_name for r in again)
+    bars = merge_deliveries(spark.read.parquet(f"{sf0001}/bars.parquet"), normalize_bars(files).limit(0))
+    filled = bars.where("coalesce(open, high, low, close, adj_close, volume) is not null")
+    assert values(normalize_bars(files)) == values(filled)
+    assert sum(r.cells for r in again) == sum(v is not None for row in values(filled) for v in row[2:])
+    assert sum(r.lines for r in again) == bars.select("date").distinct().count()
+
+
+def test_a_ticker_that_would_break_the_header_stops_the_export(spark, folder):
+    row = (dt.date(2025, 1, 2), "A,B", *[1.0] * 6)
+    spark.createDataFrame([row], BARS).write.parquet(f"{folder}/bars.parquet")
+    with pytest.raises(ValueError, match="A,B"):
+        panel.export_wide_files(spark, folder, f"{folder}/wide")
+    assert not os.path.exists(f"{folder}/wide")
