@@ -5,7 +5,8 @@ gets a copy of the next range's first row (the last one that of the first), so a
 every row's successor while it streams its ranges in order; no window spans the table.
 
 Defined results: NULL texts count as empty.  In a table of one row the row follows itself.
-Rows that repeat an id stand in the order of their texts.  Extra columns are ignored.
+Rows that repeat an id stand in the order of their texts.  Rows with a NULL id have no place in
+that order and are left out.  Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm import order_minhash
@@ -40,15 +41,18 @@ def with_successors(rows: DataFrame) -> DataFrame:
     if least is None:
         return rows.select(F.lit(0).alias("part"), "doc_id", "text", F.lit(False).alias("copy")).limit(0)
     cuts = ids.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
-    starts = np.array(sorted({least, *map(int, cuts)}), dtype=np.int64)
+    largest = np.iinfo(np.int64).max
+    bounds = np.array(sorted({least, *(min(int(cut), largest) for cut in cuts)}), dtype=np.int64)
 
-    @F.pandas_udf("int")
-    def part_of(doc_id: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(starts, doc_id.to_numpy(), side="right") - 1)
+    def part_of(starts: np.ndarray) -> Column:
+        return F.pandas_udf(lambda ids: pd.Series(np.searchsorted(starts, ids.to_numpy(), side="right") - 1), "int")("doc_id")
 
+    # Quantiles are doubles, which long ids don't survive: each range starts at the least id found in it.
+    found = ids.groupBy(part_of(bounds).alias("part")).agg(F.min("doc_id").alias("start")).collect()
+    starts = np.array(sorted(row["start"] for row in found), dtype=np.int64)
     heads = spark.createDataFrame([(int(s), (i - 1) % len(starts)) for i, s in enumerate(starts)], "doc_id long, part int")
     copies = rows.join(F.broadcast(heads), "doc_id").groupBy("part", "doc_id").agg(F.min("text").alias("text"))
-    own = rows.select(part_of("doc_id").alias("part"), "doc_id", "text", F.lit(False).alias("copy"))
+    own = rows.select(part_of(starts).alias("part"), "doc_id", "text", F.lit(False).alias("copy"))
     return (
         own.union(copies.select("part", "doc_id", "text", F.lit(True).alias("copy")))
         .repartition(partitions, "part").sortWithinPartitions("part", "copy", "doc_id", "text")

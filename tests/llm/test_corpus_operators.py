@@ -1,5 +1,6 @@
 """Corpus operators against the tokenizer libraries, brute force and plain definitions."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -198,3 +199,12 @@ def test_empty_tables(nothing, tokenizers):
         url_filter.judge_urls(nothing, ["net/"], [], "doc_id", "text"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_fingerprints_keep_rows_with_very_large_ids(spark):
+    ids = [2**53 + 3 * i for i in range(300)] + [-(2**63), 2**63 - 1, 2**63 - 2]
+    rows = spark.createDataFrame([(i, f"text number {i} of many words") for i in ids], "doc_id long, text string")
+    found = {r.doc_id: r.edited_sha256 for r in neighbours.fingerprint_with_edit(rows).collect()}
+    ordered = sorted(ids)
+    texts = [f"text number {i} of many words" for i in ordered]
+    assert found == {i: hashlib.sha256(neighbours.splice(a, b).encode()).hexdigest() for i, a, b in zip(ordered, texts, texts[1:] + texts[:1])}
