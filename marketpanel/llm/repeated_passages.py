@@ -1,50 +1,57 @@
 """Remove passages that already occur earlier in the corpus, with suffix automata of reference shards.
 
-The reference is the first occurrence of every window of words that occurs again.  It is
-divided into shards, and each shard becomes a suffix automaton.  Documents are not sent to
-all shards: the hash of a window says which shard holds its first occurrence, and only
-stretches with such windows are streamed through that shard's automaton.  The matching
-statistics give the maximal spans to remove.  A shard whose passages very many documents
-share is replicated, and those documents are spread over the replicas.
-
-Before that, a thin sample of word runs (each window's run of smallest hash) shows which
-windows can occur twice at all, so most of the corpus is never shuffled.
+A window of words can only occur twice if its anchor does: the smallest hash of a short run of
+words inside it.  Neighbouring windows with the same anchor form a stretch, and every stretch
+goes to the shard of its anchor, so equal windows meet there.  A shard is one suffix automaton
+over its stretches in corpus order.  Each state knows where its words first ended, so the
+matching statistics tell for each window whether it also starts earlier.
+
+Most repeated text is a copy of whole stretches.  Only the first document with a stretch sends
+its words to the shard; in every later document that stretch is covered whole.  So what is
+shuffled grows with the different texts around repeated passages, not with the number of copies.
+A run of words that very many documents share with different text around it would fill one
+shard.  Its windows are spread by another run inside them instead.
 
 Defined results: a NULL or empty text has no words and loses none.  A text shorter than a
-window is left alone.  Rows with the same id and text count as one document, not as copies of
-each other; rows that share only the id are documents of their own, in the order of a hash.
+window is left alone.  Rows without an id count as the last documents.  Rows with the same id and
+text count as one document, not as copies of each other; rows that share only the id are
+documents of their own, in the order of a hash.  Other columns are kept as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.slot_filter import bit_table, contains, slot_of
+from marketpanel.llm.slot_filter import bit_table, bit_words, contains, filled_table, slot_of
 from marketpanel.llm.suffix_automaton import SuffixAutomaton
-from marketpanel.llm.words import hash_runs, hash_words, slices
+from marketpanel.llm.words import hash_runs, hash_words, mix, slices
 from marketpanel.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 
-# Bits of the filters for repeated anchors and for documents with spans.
+# Bits of the filters for repeated anchors, first stretches and documents with spans.  Fuller filters
+# let more stretches through to the automata, which decide all the same.
 ANCHOR_BITS = 1 << 25
+STRETCH_BITS = 1 << 25
 DOCUMENT_BITS = 1 << 23
 
-# Reference anchors per shard (an anchor stands for about eight words), and documents that
-# may stream through one replica for the same window.
-SHARD_ANCHORS = 8_000
-REPLICA_DOCUMENTS = 500
+# Windows in one stretch at most, stretches in one automaton on average, and the occurrences from
+# which an anchor counts as crowded.
+STRETCH_WINDOWS = 64
+SHARD_STRETCHES = 4_000
+CROWDED = 10_000
 
 
-def window_anchors(words: np.ndarray) -> np.ndarray:
-    """For each window its anchor: the smallest hash of a run of ``ANCHOR_WORDS`` words inside."""
-    runs, width = hash_runs(words, ANCHOR_WORDS), WINDOW_WORDS - ANCHOR_WORDS + 1
+def window_least(runs: np.ndarray) -> np.ndarray:
+    """For each window the smallest of the hashes of its runs of ``ANCHOR_WORDS`` words."""
+    width = WINDOW_WORDS - ANCHOR_WORDS + 1
     if len(runs) < width:
         return runs[:0]
     least, span = runs, 1
@@ -53,138 +60,137 @@ def window_anchors(words: np.ndarray) -> np.ndarray:
     return np.minimum(least[: len(runs) - width + 1], least[width - span :])
 
 
-def _each(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, int, np.ndarray]]:
-    """Every row's batch, index and word hashes."""
+def _whole_windows(firsts: np.ndarray, windows: int) -> np.ndarray:
+    """Starts of the windows that lie within one text; ``firsts`` tells where texts begin."""
+    starts = np.arange(windows)
+    return starts[starts + WINDOW_WORDS <= np.repeat(firsts[1:], np.diff(firsts))[:windows]]
+
+
+def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct anchors of each slice of texts, and how often their words occur in it."""
     for batch in batches:
         texts = batch["text"].tolist()
         for start, stop in slices(texts):
             words, firsts = hash_words(texts[start:stop])
-            for i in range(stop - start):
-                yield batch, start + i, words[firsts[i] : firsts[i + 1]]
-
+            runs = hash_runs(words, ANCHOR_WORDS)
+            least = window_least(runs)
+            anchors = np.unique(least[_whole_windows(firsts, len(least))])
+            found, counts = np.unique(runs, return_counts=True)
+            yield pd.DataFrame({"anchor": anchors.view(np.int64), "times": counts[np.searchsorted(found, anchors)]})
 
-def _in_chunks(parts: Iterator[pd.DataFrame], rows: int = 200_000) -> Iterator[pd.DataFrame]:
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part)
-        if size >= rows:
-            yield pd.concat(held, ignore_index=True)
-            held, size = [], 0
-    if held:
-        yield pd.concat(held, ignore_index=True)
 
+class Stretches(NamedTuple):
+    """Stretches of a slice of texts: the text, the first word and window count, a hash of all windows, the shard's key."""
 
-def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct anchors of each document, and how often their words occur in it."""
-    def own() -> Iterator[pd.DataFrame]:
-        for _, _, words in _each(batches):
-            anchors = np.unique(window_anchors(words))
-            if len(anchors):
-                runs, counts = np.unique(hash_runs(words, ANCHOR_WORDS), return_counts=True)
-                yield pd.DataFrame({"anchor": anchors.view(np.int64), "times": counts[np.searchsorted(runs, anchors)]})
+    text: np.ndarray
+    begin: np.ndarray
+    windows: np.ndarray
+    content: np.ndarray
+    route: np.ndarray
 
-    return _in_chunks(own())
 
+def find_stretches(words: np.ndarray, firsts: np.ndarray, repeated: np.ndarray, crowded: np.ndarray) -> Stretches:
+    """Stretches whose anchor may occur again, by the bit table ``repeated``; ``begin`` counts from the slice's first word.
 
-def _replicas(count: str) -> F.Column:
-    return F.ceil(F.col(count) / REPLICA_DOCUMENTS).cast("int")
+    Windows with an anchor in ``crowded`` (sorted) are routed by their largest run hash.
+    """
+    runs = hash_runs(words, ANCHOR_WORDS)
+    least = window_least(runs)
+    at = _whole_windows(firsts, len(least))
+    at = at[contains(repeated, least[at].view(np.int64) % ANCHOR_BITS)]
+    if not len(at):
+        none = np.empty(0, dtype=np.int64)
+        return Stretches(none, none, none, none, none)
+    anchor = least[at]
+    route = anchor
+    if len(crowded):
+        full = crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)] == anchor
+        if full.any():
+            route = np.where(full, ~window_least(~runs)[at], anchor)
+    breaks = np.flatnonzero((np.diff(at) != 1) | (anchor[1:] != anchor[:-1]) | (route[1:] != route[:-1])) + 1
+    heads = np.concatenate([[0], breaks])
+    offset = np.arange(len(at)) - np.repeat(heads, np.diff(np.append(heads, len(at))))
+    heads = np.flatnonzero(offset % STRETCH_WINDOWS == 0)
+    offset %= STRETCH_WINDOWS
+    content = np.add.reduceat(mix(hash_runs(words, WINDOW_WORDS)[at] + mix(offset.astype(np.uint64))), heads)
+    begin = at[heads]
+    return Stretches(np.searchsorted(firsts, begin, "right") - 1, begin, np.diff(np.append(heads, len(at))), content.view(np.int64), route[heads].view(np.int64))
+
+
+def _document_order(id_col: str) -> Column:
+    return F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
 
 
 def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, version, begin, end``: word positions covered by a window that also starts earlier in the corpus.
 
-    ``version`` is a hash of the text, which tells rows apart that share an id.
+    ``version`` is a hash of the text, which tells rows apart that share an id.  A missing id is
+    returned as the largest long.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    documents = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
+    documents = df.select(_document_order(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     anchors = documents.select("text").mapInPandas(_anchor_rows, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
-    slots = anchors.where("times > 1").select(F.pmod("anchor", F.lit(ANCHOR_BITS)).alias("slot"))
-    table = bit_table(slots, ANCHOR_BITS)
-    known = spark.sparkContext.broadcast(table)
-    shards = int(np.bitwise_count(table.view(np.uint64)).sum()) // SHARD_ANCHORS + 1
-
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def own() -> Iterator[pd.DataFrame]:
-            for batch, i, words in _each(batches):
-                maybe = contains(known.value, (window_anchors(words).view(np.int64) % ANCHOR_BITS))
-                if maybe.any():
-                    at = np.flatnonzero(maybe)
-                    windows, first, times = np.unique(hash_runs(words, WINDOW_WORDS)[at], return_index=True, return_counts=True)
-                    yield pd.DataFrame({"window": windows.view(np.int64), "doc_id": batch["doc_id"].iat[i], "version": batch["version"].iat[i], "start": at[first].astype(np.int32), "again": times > 1})
-
-        return _in_chunks(own())
-
-    same = Window.partitionBy("window")
-    placed = (
-        documents.mapInPandas(candidates, "window long, doc_id long, version long, start int, again boolean")
-        .withColumn("owner", F.min(F.struct("doc_id", "version", "start")).over(same)).withColumn("documents", F.count("*").over(same))
-        .where("documents > 1 or again")
-        .select("doc_id", "version", "start", F.pmod(F.xxhash64("owner.doc_id"), F.lit(shards)).cast("int").alias("shard"),
-                (F.struct("doc_id", "version", "start") == F.col("owner")).alias("first"),
-                _replicas("documents").alias("replicas"))
-        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "shard", "first", "replicas")).alias("windows"))
-        .select("doc_id", "version", *[F.col(f"windows.{c}").alias(c) for c in ("start", "shard", "first", "replicas")])
-    )
-
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def own() -> Iterator[pd.DataFrame]:
-            for batch, i, words in _each(batches):
-                rows = _passages(words, *(np.asarray(batch[c].iat[i]) for c in ("start", "shard", "first", "replicas")), int(batch["doc_id"].iat[i]))
-                if rows:
-                    yield pd.DataFrame(rows, columns=["shard", "replica", "first", "begin", "words"]).assign(doc_id=batch["doc_id"].iat[i], version=batch["version"].iat[i])
-
-        for chunk in _in_chunks(own(), 2_000):
-            yield chunk
-
-    schema = "shard int, replica int, first boolean, begin int, words array<long>, doc_id long, version long"
-    return documents.join(placed, ["doc_id", "version"]).mapInPandas(passages, schema).groupBy("shard", "replica").applyInPandas(
+    # The most frequent anchor of each word of the table is enough to find the crowded ones, and bounds their number.
+    seen = bit_words(anchors.where("times > 1").withColumn("slot", F.pmod("anchor", F.lit(ANCHOR_BITS))),
+                     F.max_by("anchor", "times").alias("top"), F.max("times").alias("times")).toPandas()
+    crowded = np.sort(seen.loc[seen["times"] > CROWDED, "top"].to_numpy(dtype=np.int64).view(np.uint64))
+    known = spark.sparkContext.broadcast((filled_table(seen, ANCHOR_BITS), crowded))
+
+    def stretches_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, Stretches]]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for start, stop in slices(texts):
+                words, firsts = hash_words(texts[start:stop])
+                found = find_stretches(words, firsts, *known.value)
+                if len(found.begin):
+                    yield batch[["doc_id", "version"]].iloc[start + found.text].reset_index(drop=True), words, firsts, found
+
+    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, _, _, found in stretches_of(batches):
+            yield pd.DataFrame({"content": found.content, "doc_id": rows["doc_id"]})
+
+    first = documents.mapInPandas(contents, "content long, doc_id long").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    owners = bit_words(first.select(F.pmod(F.col("content").bitwiseXOR(F.col("doc_id")), F.lit(STRETCH_BITS)).alias("slot")), F.count("*").alias("stretches")).toPandas()
+    shards = int(owners["stretches"].sum()) // SHARD_STRETCHES + 1
+    owned = spark.sparkContext.broadcast(filled_table(owners, STRETCH_BITS))
+
+    def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, words, firsts, found in stretches_of(batches):
+            ids = rows["doc_id"].to_numpy(dtype=np.int64)
+            ends = found.begin + found.windows + WINDOW_WORDS - 1
+            streamed = contains(owned.value, (found.content ^ ids) % STRETCH_BITS)
+            text = [words[a:b].tobytes() if sent else None for a, b, sent in zip(found.begin.tolist(), ends.tolist(), streamed.tolist(), strict=True)]
+            shift = firsts[found.text]
+            out = rows.assign(shard=np.where(streamed, found.route, ids) % shards, begin=found.begin - shift, end=ends - shift, words=text)
+            # Neighbouring stretches that are covered whole become one span.
+            joins = np.zeros(len(out), dtype=bool)
+            joins[1:] = ~streamed[1:] & ~streamed[:-1] & (found.text[1:] == found.text[:-1]) & (found.begin[1:] <= ends[:-1])
+            heads = np.flatnonzero(~joins)
+            out = out.iloc[heads].assign(end=(ends - shift)[np.append(heads[1:], len(joins)) - 1])
+            yield out[["shard", "doc_id", "version", "begin", "end", "words"]]
+
+    return documents.mapInPandas(routed, "shard long, doc_id long, version long, begin long, end long, words binary").groupBy("shard").applyInPandas(
         _match, "doc_id long, version long, begin long, end long")
 
 
-def _passages(words: np.ndarray, start: np.ndarray, shard: np.ndarray, first: np.ndarray, replicas: np.ndarray, doc_id: int) -> list[tuple]:
-    """Stretches of one document for the shards: reference where it owns the windows, else to be matched."""
-    windows = hash_runs(words, WINDOW_WORDS)
-    if not len(windows):
-        return []
-    info = np.full((len(windows), 3), -1, dtype=np.int64)
-    info[start] = np.column_stack([shard, first, replicas])
-    _, head, which = np.unique(windows, return_index=True, return_inverse=True)
-    head = head[which]
-    own = info[:, 1] == 1
-    # Later windows of the same document follow their first one, as text to be matched.
-    query = info[head]
-    query[own, 0] = -1
-    rows = []
-    for kind, part in ((True, np.where(own[:, None], info, -1)), (False, query)):
-        used = np.flatnonzero(part[:, 0] >= 0)
-        if not len(used):
-            continue
-        breaks = np.flatnonzero((np.diff(used) > 1) | (np.diff(part[used, 0]) != 0) | (np.diff(part[used, 2]) != 0)) + 1
-        for run in np.split(used, breaks):
-            goal, _, count = part[run[0]].tolist()
-            stretch = words[run[0] : run[-1] + WINDOW_WORDS].view(np.int64)
-            targets = range(count) if kind else [doc_id % count]
-            rows += [(goal, replica, kind, int(run[0]), stretch) for replica in targets]
-    return rows
-
-
 def _match(rows: pd.DataFrame) -> pd.DataFrame:
-    """Stream the stretches of one shard's replica through the automaton of its reference."""
+    """Stream the stretches of one shard through its automaton in corpus order; spans without words are already decided."""
+    place, columns = ["doc_id", "version", "begin"], ["doc_id", "version", "begin", "end"]
+    streamed = rows["words"].notna()
     automaton = SuffixAutomaton()
-    for words in rows.loc[rows["first"], "words"]:
-        automaton.add(words.tolist())
     found = [
         (doc_id, version, begin + start, begin + end)
-        for doc_id, version, begin, words in rows.loc[~rows["first"], ["doc_id", "version", "begin", "words"]].itertuples(index=False)
-        for start, end in automaton.spans(words.tolist(), WINDOW_WORDS)
+        for doc_id, version, begin, words in rows.loc[streamed, [*place, "words"]].drop_duplicates(place).sort_values(place).itertuples(index=False)
+        for start, end in automaton.add(np.frombuffer(words, dtype=np.int64).tolist(), WINDOW_WORDS)
     ]
-    return pd.DataFrame(found, columns=["doc_id", "version", "begin", "end"], dtype="int64")
+    return pd.concat([rows.loc[~streamed, columns], pd.DataFrame(found, columns=columns, dtype="int64")], ignore_index=True)
+
 
+def remove_spans(df: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 counts: Sequence[str] = ("n_words", "n_removed")) -> DataFrame:
+    """``df`` without the words in ``spans``; columns named in ``counts`` tell the words before and those removed.
 
-def remove_spans(df: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` without the words in ``spans``, with ``n_words`` before and ``n_removed``.
+    Columns of ``df`` with these names are replaced; with ``counts=()`` none are added.
 
     A text that loses words is rebuilt from the rest with single spaces; others stay as they are.
     Only documents that can have spans are shuffled to meet them.  ``spans`` is read twice.
@@ -213,15 +219,17 @@ def remove_spans(df: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_c
 
     key, version, none = "__spans_of", "__version", F.array().cast("array<bigint>")
     lists = spans.groupBy(F.col("doc_id").alias(key), F.col("version").alias(version)).agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
-    marked = df.withColumn("__maybe", F.coalesce(touched(slot_of(id_col, DOCUMENT_BITS)), F.lit(False)))
-    met = marked.where("__maybe").join(lists, (F.col(id_col) == F.col(key)) & (F.xxhash64(text_col) == F.col(version)), "left").withColumns(
+    marked = df.withColumn("__id", _document_order(id_col)).withColumn("__maybe", touched(slot_of("__id", DOCUMENT_BITS)))
+    met = marked.where("__maybe").join(lists, (F.col("__id") == F.col(key)) & (F.xxhash64(text_col) == F.col(version)), "left").withColumns(
         {"__begin": F.coalesce("__spans.begin", none), "__end": F.coalesce("__spans.end", none)}).drop(key, version, "__spans")
     whole = marked.where("not __maybe").withColumns({"__begin": none, "__end": none})
     result = met.unionByName(whole).withColumn("__clean", clean(F.col(text_col), F.col("__begin"), F.col("__end")))
-    return result.withColumns({text_col: F.col("__clean.text"), "n_words": F.col("__clean.n_words"), "n_removed": F.col("__clean.n_removed")}).drop(
-        "__maybe", "__begin", "__end", "__clean")
+    sizes = {name: F.col(f"__clean.{size}") for name, size in zip(counts, ("n_words", "n_removed"), strict=False)}
+    return result.withColumns({text_col: F.col("__clean.text"), **sizes}).drop("__id", "__maybe", "__begin", "__end", "__clean")
 
 
-def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                             counts: Sequence[str] = ("n_words", "n_removed")) -> DataFrame:
     """``df`` without passages that occur earlier, by ascending id and position; see ``remove_spans``."""
-    return remove_spans(df, repeated_spans(df, id_col, text_col).checkpoint(), id_col, text_col)
+    ensure_checkpoint_dir(df.sparkSession)
+    return remove_spans(df, repeated_spans(df, id_col, text_col).checkpoint(), id_col, text_col, counts)

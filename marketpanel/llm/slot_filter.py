@@ -17,15 +17,24 @@ def slot_of(column: str, bits: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(bits)).cast("long")
 
 
-def bit_table(slots: DataFrame, bits: int) -> np.ndarray:
-    """Bits set for the values of column ``slot``; at most ``bits / 64`` rows reach the driver."""
+def bit_words(slots: DataFrame, *more: Column) -> DataFrame:
+    """The set bits for the values of column ``slot``, 64 to a row, with aggregates of other columns for each row."""
     one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", F.lit(64)).cast("int"))
-    filled = slots.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
+    return slots.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(one).alias("bits"), *more)
+
+
+def filled_table(filled: pd.DataFrame, bits: int) -> np.ndarray:
+    """The bit table of the collected rows of ``bit_words``."""
     table = np.zeros(bits // 64, dtype=np.int64)
     table[filled["word"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
     return table
 
 
+def bit_table(slots: DataFrame, bits: int) -> np.ndarray:
+    """Bits set for the values of column ``slot``; at most ``bits / 64`` rows reach the driver."""
+    return filled_table(bit_words(slots).toPandas(), bits)
+
+
 def contains(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
     """Whether each slot's bit is set."""
     return (table[slot // 64] >> (slot % 64)) & 1 == 1

@@ -114,6 +114,35 @@ def test_repeated_windows_equal_a_scan_in_order(documents, texts):
     assert {r.doc_id: ((r.text or "").encode().split(), r.n_removed) for r in rows} == want
 
 
+@pytest.mark.parametrize("crowded", [10_000, 3])
+def test_passages_shared_in_parts_equal_a_scan_in_order(spark, monkeypatch, crowded):
+    """Made-up texts: shifted and edited quotes, repeats within a text, few different words, and a row without an id."""
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 5)
+    draw = np.random.default_rng(4)
+    source = [f"w{i}" for i in draw.integers(0, 500, 400)]
+    texts = [["no"] * 21, ["no"] * 90, ["a", "b"] * 40, source[:150] + source[20:90], source]
+    for _ in range(60):
+        start, size = draw.integers(0, 340), draw.integers(15, 60)
+        quote = source[start : start + size]
+        if draw.random() < 0.5:
+            quote[draw.integers(0, size) % len(quote)] = "edited"
+        texts.append([f"o{i}" for i in draw.integers(0, 9, 12)] + quote + [f"o{i}" for i in draw.integers(0, 9, 30)])
+    ids = [*draw.permutation(len(texts) - 1).tolist(), None]
+    seen, want = set(), {}
+    for doc_id, words in sorted(zip(ids, texts, strict=True), key=lambda row: (row[0] is None, row[0])):
+        gone = set()
+        for i in range(len(words) - 19):
+            window = tuple(words[i : i + 20])
+            gone |= set(range(i, i + 20)) if window in seen else set()
+            seen.add(window)
+        want[doc_id] = " ".join(w for i, w in enumerate(words) if i not in gone), len(gone)
+    df = spark.createDataFrame([(i, " ".join(t), "kept") for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, n_words string")
+    rows = repeated_passages.remove_repeated_passages(df.repartition(3), counts=("before", "removed")).collect()
+    assert {r.doc_id: (r.text, r.removed) for r in rows} == want
+    assert {r.n_words for r in rows} == {"kept"}
+
+
 def test_rows_that_repeat_an_id(spark):
     """Made-up texts: a row delivered twice, and two texts of different lengths under one id."""
     words = [f"w{i}" for i in range(400)]
