@@ -45,7 +45,7 @@ DOCUMENT_BITS = 1 << 23
 # Windows in one stretch at most, stretches in one automaton on average, and the occurrences from
 # which an anchor counts as crowded.
 STRETCH_WINDOWS = 64
-SHARD_STRETCHES = 4_000
+SHARD_STRETCHES = 1_000
 CROWDED = 10_000
 
 
@@ -132,7 +132,7 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     anchors = documents.select("text").mapInPandas(_anchor_rows, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
     # The most frequent anchor of each word of the table is enough to find the crowded ones, and bounds their number.
     seen = bit_words(anchors.where("times > 1").withColumn("slot", F.pmod("anchor", F.lit(ANCHOR_BITS))),
-                     F.max_by("anchor", "times").alias("top"), F.max("times").alias("times")).toPandas()
+                     F.max_by("anchor", "times").alias("top"), F.max("times").alias("times")).toArrow().to_pandas()
     crowded = np.sort(seen.loc[seen["times"] > CROWDED, "top"].to_numpy(dtype=np.int64).view(np.uint64))
     known = spark.sparkContext.broadcast((filled_table(seen, ANCHOR_BITS), crowded))
 
@@ -150,7 +150,7 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pd.DataFrame({"content": found.content, "doc_id": rows["doc_id"]})
 
     first = documents.mapInPandas(contents, "content long, doc_id long").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    owners = bit_words(first.select(F.pmod(F.col("content").bitwiseXOR(F.col("doc_id")), F.lit(STRETCH_BITS)).alias("slot")), F.count("*").alias("stretches")).toPandas()
+    owners = bit_words(first.select(F.pmod(F.col("content").bitwiseXOR(F.col("doc_id")), F.lit(STRETCH_BITS)).alias("slot")), F.count("*").alias("stretches")).toArrow().to_pandas()
     shards = int(owners["stretches"].sum()) // SHARD_STRETCHES + 1
     owned = spark.sparkContext.broadcast(filled_table(owners, STRETCH_BITS))
 

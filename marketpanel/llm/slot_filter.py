@@ -32,7 +32,7 @@ def filled_table(filled: pd.DataFrame, bits: int) -> np.ndarray:
 
 def bit_table(slots: DataFrame, bits: int) -> np.ndarray:
     """Bits set for the values of column ``slot``; at most ``bits / 64`` rows reach the driver."""
-    return filled_table(bit_words(slots).toPandas(), bits)
+    return filled_table(bit_words(slots).toArrow().to_pandas(), bits)
 
 
 def contains(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
