@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.llm.components import connected_components
-from marketpanel.llm.slot_filter import bit_table, contains, slot_of
+from marketpanel.llm.slot_filter import bit_table, bit_words, contains, filled_table, slot_of
 from marketpanel.llm.words import hash_runs, hash_words, mix, slices
 from marketpanel.session import ensure_checkpoint_dir
 
@@ -55,6 +55,11 @@ SKETCH = ("w0", "w1", "w2", "w3")
 # Bits of the filter that spares documents without candidates; more documents only weaken it.
 FILTER_BITS = 1 << 23
 
+# Bits of the filter that keeps tokens of a single document out of the index, and the frequent tokens
+# told apart for each 64 of them.
+TOKEN_BITS = 1 << 25
+FREQUENT_IN_WORD = 4
+
 
 def shingle_sets(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
@@ -132,29 +137,55 @@ def _outlines_allow(n: pd.Series, m: pd.Series, a: pd.Series, b: pd.Series) -> p
     return shared * 100 >= (n + m - shared) * SIMILARITY_PERCENT
 
 
-def _group_tokens(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
-    """Prefix tokens, each with one of 64 bits set: similar documents mostly share it, as it is drawn from their smallest hash.
+def counted_tokens(size: int) -> int:
+    """How many tokens of a set of this size are counted: a third more than its prefix, and 128 at least.
 
-    A third more tokens are counted, and 128 at least, since prefixes grow by the frequent tokens
-    they pass over, and short texts may consist of little else.
+    Prefixes grow by the frequent tokens they pass over, and short texts may consist of little else.
     """
-    kept = [s[: max(missing_allowed(len(s)) * 4 // 3 + 8, 128)] for s in sets if len(s)]
+    return max(missing_allowed(size) * 4 // 3 + 8, 128)
+
+
+def _group_tokens(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
+    """Counted tokens, each with one of 64 bits set: similar documents mostly share it, as it is drawn from their smallest hash."""
+    kept = [s[: counted_tokens(len(s))] for s in sets if len(s)]
     if not kept:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     near = np.array([np.uint64(1) << (mix(s[:1])[0] >> np.uint64(58)) for s in kept], dtype=np.uint64)
     return np.concatenate(kept).view(np.int64), np.repeat(near, [len(s) for s in kept]).view(np.int64)
 
 
-def frequent_tokens(documents: DataFrame) -> np.ndarray:
-    """Sorted hashes of the tokens that lie in the prefixes of many unlike documents.
+def count_tokens(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the tokens in the prefixes of many unlike documents, and a bit table of those counted twice or more.
 
     Groups are estimated by the bits they set, so one small state for each token is shuffled once.
     """
     counts = _map_sets(documents, "token long, near long", _group_tokens).groupBy("token").agg(
         F.bit_count(F.bit_or("near")).alias("groups"), F.count("*").alias("documents"))
     bits = 64 * (1 - (63 / 64) ** FREQUENT_GROUPS)  # expected of that many groups
-    top = counts.where(F.col("groups") > bits).orderBy(F.desc("groups"), F.desc("documents"), "token").limit(FREQUENT_TOKENS)
-    return np.sort(top.toPandas()["token"].to_numpy(dtype=np.int64).view(np.uint64))
+    top = F.collect_list(F.when(F.col("groups") > bits, F.struct("groups", "documents", "token")))
+    filled = bit_words(counts.where("documents > 1").withColumn("slot", F.pmod("token", F.lit(TOKEN_BITS))),
+                       F.slice(F.sort_array(top, asc=False), 1, FREQUENT_IN_WORD).alias("top")).toArrow()
+    frequent = pd.DataFrame(filled["top"].combine_chunks().flatten().to_pylist(), columns=["groups", "documents", "token"], dtype="int64")
+    frequent = frequent.sort_values(["groups", "documents", "token"], ascending=[False, False, True])["token"].head(FREQUENT_TOKENS)
+    return np.sort(frequent.to_numpy(dtype=np.int64).view(np.uint64)), filled_table(filled.select(["word", "bits"]).to_pandas(), TOKEN_BITS)
+
+
+def uncounted(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Single tokens under which a set is indexed although they were not counted in it."""
+    most = counted_tokens(len(tokens))
+    rare = signatures(tokens, frequent)[0] if len(tokens) > most else tokens[:0]
+    return rare[rare > tokens[most - 1]] if len(rare) else rare
+
+
+def _maybe_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without most of those whose ``doc_id`` is not in ``ids``."""
+    shared = ids.sparkSession.sparkContext.broadcast(bit_table(ids.select(slot_of("doc_id", FILTER_BITS).alias("slot")), FILTER_BITS))
+
+    @F.pandas_udf("boolean")
+    def wanted(slot: pd.Series) -> pd.Series:
+        return pd.Series(contains(shared.value, slot.to_numpy(dtype=np.int64)))
+
+    return documents.where(wanted(slot_of("doc_id", FILTER_BITS)))
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -163,13 +194,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, outlines: DataFrame) -> Dat
     of = lambda c, n: outlines.select(F.col("doc_id").alias(c), F.col("n").alias(n), F.col("outline").alias(f"{c}_outline"))
     pairs = pairs.join(of("a", "n"), "a").join(of("b", "m"), "b").where(allow("n", "m", "a_outline", "b_outline")).select("a", "b").checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    shared = pairs.sparkSession.sparkContext.broadcast(bit_table(ids.select(slot_of("doc_id", FILTER_BITS).alias("slot")), FILTER_BITS))
-
-    @F.pandas_udf("boolean")
-    def wanted(slot: pd.Series) -> pd.Series:
-        return pd.Series(contains(shared.value, slot.to_numpy(dtype=np.int64)))
-
-    sets = _map_sets(documents.where(wanted(slot_of("doc_id", FILTER_BITS))), "doc_id long, tokens array<long>",
+    sets = _map_sets(_maybe_in(documents, ids), "doc_id long, tokens array<long>",
                      lambda ids, found: (ids, [s.view(np.int64) for s in found])).dropDuplicates(["doc_id"])
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("a_tokens").alias("n"), F.size("b_tokens").alias("m"),
@@ -202,14 +227,15 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     ensure_checkpoint_dir(df.sparkSession)
     documents = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    frequent = df.sparkSession.sparkContext.broadcast(frequent_tokens(documents))
+    common, repeated = count_tokens(documents)
+    frequent = df.sparkSession.sparkContext.broadcast(common)
 
     def describe(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
         parts = [frequent_part(s, frequent.value) for s in sets]
         outlines = [outline(s) for s in sets]
-        return ids, [len(s) for s in sets], [_key(s, 1) for s in sets], [_key(s, 2) for s in sets], parts, outlines, *sketch(outlines)
+        return ids, [len(s) for s in sets], [_key(s, 1) for s in sets], [_key(s, 2) for s in sets], parts, outlines, [uncounted(s, frequent.value).view(np.int64) for s in sets], *sketch(outlines)
 
-    columns = "doc_id long, n long, key long, key2 long, part long, outline binary, " + ", ".join(f"{w} long" for w in SKETCH)
+    columns = "doc_id long, n long, key long, key2 long, part long, outline binary, uncounted array<long>, " + ", ".join(f"{w} long" for w in SKETCH)
     described = _map_sets(documents, columns, describe).withColumn("set", F.struct("n", *SKETCH)).drop(*SKETCH).checkpoint()
     # Equal sets: only the smallest id of each goes on.
     filled = described.where("n > 0")
@@ -218,20 +244,27 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     outlines = first.where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "n", "outline")
     copies = first.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
+    # Tokens of a single document link nothing, so they stay out of the index; so do copies.
+    more = described.select(F.explode("uncounted").alias("token")).select(F.pmod("token", F.lit(TOKEN_BITS)).alias("slot"))
+    shared = df.sparkSession.sparkContext.broadcast(repeated | bit_table(more, TOKEN_BITS))
+
     parts = first.where("doc_id = first and part <> 0").dropDuplicates(["doc_id"]).select("part", "doc_id", "set")
     smallest = parts.groupBy("part").agg(F.min_by(F.struct("doc_id", "set"), F.struct("set.n", "doc_id")).alias("smallest"))
     parts = parts.join(smallest, "part").checkpoint()
     stands_for_part = parts.where("doc_id = smallest.doc_id").select("doc_id", F.lit(True).alias("stands"))
 
     def index(ids: np.ndarray, sets: list[np.ndarray]) -> tuple:
-        keys = [signatures(s, frequent.value) for s in sets]
+        keys = []
+        for rare, pairs, before in (signatures(s, frequent.value) for s in sets):
+            kept = contains(shared.value, rare.view(np.int64) % TOKEN_BITS)
+            keys.append((rare[kept], pairs, np.concatenate([before[: len(rare)][kept], before[len(rare) :]])))
         sizes = [(len(rare), len(pairs)) for rare, pairs, _ in keys]
         return (np.concatenate([k for rare, pairs, _ in keys for k in (rare, pairs)]).view(np.int64), np.repeat(ids, [a + b for a, b in sizes]),
                 np.repeat(np.tile([False, True], len(sizes)), np.ravel(sizes)), np.concatenate([before for *_, before in keys]))
 
     together = Window.partitionBy("signature")
     groups = (
-        _map_sets(documents, "signature long, doc_id long, paired boolean, before int", index)
+        _map_sets(_maybe_in(documents, first.where("doc_id = first").select("doc_id")), "signature long, doc_id long, paired boolean, before int", index)
         .withColumn("least", F.min("doc_id").over(together)).withColumn("most", F.max("doc_id").over(together)).where("least <> most")
         .join(first.where("doc_id = first").select("doc_id", "set").distinct(), "doc_id").join(stands_for_part, "doc_id", "left")
         .where("not paired or stands").select("signature", "doc_id", "before", "set").distinct().checkpoint()
