@@ -33,3 +33,10 @@ def test_fitted_models_predict_after_a_query_was_observed(spark, rows, name, mon
     monkeypatch.setitem(plans.MODELS, "random_forest", lambda train: md.random_forest(trees=3, min_leaf=5))
     monkeypatch.setattr(plans, "_key", lambda spark, data_dir, *parts: (uuid.uuid4(), *parts))
     assert plans.model_predictions(spark, "", name).where("label = prediction").count() > 900
+
+
+def test_regularization_sweep_after_a_query_was_observed(spark, rows, monkeypatch):
+    observe_something(spark)
+    monkeypatch.setattr(plans, "prepared", lambda *_, **__: (rows, rows))
+    found = {row["c"]: row["test_accuracy"] for row in plans.regularization_sweep(spark, "").collect()}
+    assert sorted(found) == plans.SWEEP_CS and min(found.values()) > 0.75
