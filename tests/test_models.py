@@ -40,3 +40,9 @@ def test_regularization_sweep_after_a_query_was_observed(spark, rows, monkeypatc
     monkeypatch.setattr(plans, "prepared", lambda *_, **__: (rows, rows))
     found = {row["c"]: row["test_accuracy"] for row in plans.regularization_sweep(spark, "").collect()}
     assert sorted(found) == plans.SWEEP_CS and min(found.values()) > 0.75
+
+
+def test_small_training_frames_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    parts = [md.training_layout(spark.range(n)).rdd.getNumPartitions() for n in (0, 10_000, 60_000, 900_000)]
+    assert parts == [1, 1, 2, max(cores, 4)]
