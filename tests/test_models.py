@@ -1,5 +1,6 @@
 """Classifiers: fitted, tuned and scored in any session."""
 
+import threading
 import uuid
 
 import pytest
@@ -46,3 +47,25 @@ def test_small_training_frames_are_spread_over_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     parts = [md.training_layout(spark.range(n)).rdd.getNumPartitions() for n in (0, 10_000, 60_000, 900_000)]
     assert parts == [1, 1, 2, max(cores, 4)]
+
+
+def test_models_of_a_benchmark_are_fitted_side_by_side_and_once(spark, rows, monkeypatch):
+    together, fits = threading.Barrier(2, timeout=60), []
+
+    class Learner:
+        def __init__(self, name):
+            self.name = name
+
+        def fit(self, train):
+            together.wait()  # breaks unless the other fit runs at the same time
+            fits.append(self.name)
+            return self.name
+
+    for name in ("decision_tree", "sampled_boosting"):
+        monkeypatch.setitem(plans.MODELS, name, lambda train, name=name: Learner(name))
+    monkeypatch.setattr(plans, "prepared", lambda *_: (rows, rows))
+    folder = uuid.uuid4()
+    monkeypatch.setattr(plans, "_key", lambda spark, data_dir, *parts: (folder, *parts))
+    for _ in range(2):
+        assert plans.fitted(spark, "", "sampled_boosting", "decision_tree") == ["sampled_boosting", "decision_tree"]
+    assert sorted(fits) == ["decision_tree", "sampled_boosting"]
