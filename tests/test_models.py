@@ -21,6 +21,10 @@ def rows(spark):
     return frame.withColumn("date", F.to_date("date")).cache()
 
 
+def alone_accuracy(model, df):
+    return md.accuracy(md.without_summary(model, md.scratch_dir(df.sparkSession)), df)
+
+
 def observe_something(spark):
     seen = Observation()
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
@@ -43,12 +47,6 @@ def test_regularization_sweep_after_a_query_was_observed(spark, rows, monkeypatc
     assert sorted(found) == plans.SWEEP_CS and min(found.values()) > 0.75
 
 
-def test_small_training_frames_are_spread_over_the_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    parts = [md.training_layout(spark.range(n)).rdd.getNumPartitions() for n in (0, 10_000, 60_000, 900_000)]
-    assert parts == [1, 1, 2, max(cores, 4)]
-
-
 def test_models_of_a_benchmark_are_fitted_side_by_side_and_once(spark, rows, monkeypatch):
     together, fits = threading.Barrier(2, timeout=60), []
 
@@ -69,3 +67,29 @@ def test_models_of_a_benchmark_are_fitted_side_by_side_and_once(spark, rows, mon
     for _ in range(2):
         assert plans.fitted(spark, "", "sampled_boosting", "decision_tree") == ["sampled_boosting", "decision_tree"]
     assert sorted(fits) == ["decision_tree", "sampled_boosting"]
+
+
+def test_small_training_frames_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    parts = [md.training_layout(spark.range(n)).rdd.getNumPartitions() for n in (0, 10_000, 60_000, 900_000)]
+    assert parts == [1, 1, 2, max(cores, 4)]
+
+
+def test_logistic_models_are_scored_together_as_one_by_one(spark, rows):
+    models = [md.logistic(c, 1200).fit(rows) for c in (1e-4, 0.01, 10.0)]
+    alone = [alone_accuracy(m, rows) for m in models]
+    assert [hits / 1200 for hits in md.logistic_hits(models, rows)] == pytest.approx(alone, abs=1e-12)
+
+
+def test_tuning_scores_each_fold_in_one_pass(spark, rows, monkeypatch):
+    passes, score = [], md.logistic_hits
+    monkeypatch.setattr(md, "logistic_hits", lambda models, df: passes.append(len(models)) or score(models, df))
+    curve = {row["c"]: row for row in md.tune_logistic(rows, [0.001, 1.0], k=3).collect()}
+    assert passes == [2, 2, 2]
+    folded = md.stratified_folds(rows, 3)
+    for c, row in curve.items():
+        alone = []
+        for f in range(3):
+            fit = folded.where(F.col("fold") != f)
+            alone.append(alone_accuracy(md.logistic(c, fit.count()).fit(fit), folded.where(F.col("fold") == f)))
+        assert row["folds"] == 3 and row["cv_accuracy"] == pytest.approx(sum(alone) / 3, abs=1e-12)
