@@ -21,10 +21,6 @@ def rows(spark):
     return frame.withColumn("date", F.to_date("date")).cache()
 
 
-def alone_accuracy(model, df):
-    return md.accuracy(md.without_summary(model, md.scratch_dir(df.sparkSession)), df)
-
-
 def observe_something(spark):
     seen = Observation()
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
@@ -77,7 +73,7 @@ def test_small_training_frames_are_spread_over_the_cores(spark):
 
 def test_logistic_models_are_scored_together_as_one_by_one(spark, rows):
     models = [md.logistic(c, 1200).fit(rows) for c in (1e-4, 0.01, 10.0)]
-    alone = [alone_accuracy(m, rows) for m in models]
+    alone = [md.accuracy(m, rows) for m in models]
     assert [hits / 1200 for hits in md.logistic_hits(models, rows)] == pytest.approx(alone, abs=1e-12)
 
 
@@ -91,5 +87,5 @@ def test_tuning_scores_each_fold_in_one_pass(spark, rows, monkeypatch):
         alone = []
         for f in range(3):
             fit = folded.where(F.col("fold") != f)
-            alone.append(alone_accuracy(md.logistic(c, fit.count()).fit(fit), folded.where(F.col("fold") == f)))
+            alone.append(md.accuracy(md.logistic(c, fit.count()).fit(fit), folded.where(F.col("fold") == f)))
         assert row["folds"] == 3 and row["cv_accuracy"] == pytest.approx(sum(alone) / 3, abs=1e-12)
