@@ -100,6 +100,22 @@ def test_texts_made_mostly_of_a_frequent_line_keep_their_links(spark, monkeypatc
     assert {r.doc_id: r.component_id for r in rows} == want
 
 
+def test_a_large_group_of_nearly_similar_texts_makes_few_pairs(spark, monkeypatch):
+    """Made-up texts that share most shingles, but too few to be linked: their outlines tell them apart within the join."""
+    rng, compared = np.random.default_rng(3), []
+    monkeypatch.setattr(jaccard_join, "_similar", lambda pairs, *rest, real=jaccard_join._similar: compared.append(pairs.count()) or real(pairs, *rest))
+    made = {}
+    for i in range(120):
+        words = [f"w{n}" for n in range(150)]
+        for at in rng.choice(30, 3, replace=False) * 5:
+            words[at] = f"own{i}x{at}"
+        made[i] = " ".join(words)
+    made[120] = made[0] + " end"
+    rows = jaccard_join.near_duplicates(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == _components({i: _shingles(t) for i, t in made.items()})
+    assert sum(compared) < 20 * len(made)
+
+
 def test_repeated_windows_equal_a_scan_in_order(documents, texts):
     seen, want = set(), {}
     for doc_id in sorted(texts):
