@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -116,6 +117,19 @@ def test_a_large_group_of_nearly_similar_texts_makes_few_pairs(spark, monkeypatc
     assert sum(compared) < 20 * len(made)
 
 
+def test_passage_features_take_little_memory():
+    """Executors run several workers side by side, so encoding a text must not take a hundred times its size."""
+    text = "some made-up words " * 50_000
+    passage_attention.passage_features([text[:1000]])
+    tracemalloc.start()
+    try:
+        passage_attention.passage_features([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 * len(text)
+
+
 def test_repeated_windows_equal_a_scan_in_order(documents, texts):
     seen, want = set(), {}
     for doc_id in sorted(texts):
